@@ -86,7 +86,9 @@ def project_demand(services: DataFrame, rates: DataFrame, start: str = "2025-05-
             "service_id",
             F.col("_r.region").alias("region"),
             F.col("_t").alias("timestamp"),
-            # Casting a double to long truncates toward zero.
-            (F.col("traffic_volume_rps") * mult_col * week * F.col("_r.traffic_factor")).cast("long").alias("requests"),
+            # Round away binary noise (11070 x 0.7 is 7748.999... in doubles)
+            # before casting, which truncates toward zero.
+            F.round(F.col("traffic_volume_rps") * mult_col * week * F.col("_r.traffic_factor"), 6)
+            .cast("long").alias("requests"),
         )
     )
