@@ -28,3 +28,14 @@ def hours_between(start, end) -> Column:
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(3.6e9)
+
+
+def event_instant(ts) -> Column:
+    """A TIMESTAMP instant for a TIMESTAMP_NTZ value, independent of the session time zone.
+
+    Streaming watermarks need instants; reading the wall-clock value as UTC
+    keeps the mapping one-to-one and order-preserving everywhere.
+    """
+    c = F.col(ts) if isinstance(ts, str) else ts
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    return F.timestamp_micros(micros)

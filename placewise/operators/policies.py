@@ -34,10 +34,11 @@ def candidate_regions(latency: DataFrame) -> DataFrame:
     return latency.where(F.col("latency_ms").isNotNull()).select(F.col("region1").alias("region")).distinct()
 
 
-def _draw_regions(candidates, size, seed: int, purpose: str, *keys):
-    """``size`` distinct regions from the ``candidates`` array, seeded by keys."""
-    idx = sample_indices(F.size(candidates), size, seed, purpose, *keys)
-    return F.transform(idx, lambda i: F.element_at(candidates, i + 1))
+def _draw_regions(candidates: str, size, seed: int, purpose: str, *keys):
+    """``size`` distinct regions from the array column ``candidates``, seeded by keys."""
+    cands = F.col(candidates)
+    idx = sample_indices(F.size(cands), size, seed, purpose, *keys)
+    return F.transform(idx, lambda i: F.element_at(cands, i + 1))
 
 
 def random_placement(services: DataFrame, candidates: DataFrame, sizes=(2, 3, 4), seed: int = 42,
@@ -49,9 +50,9 @@ def random_placement(services: DataFrame, candidates: DataFrame, sizes=(2, 3, 4)
     """
     cands = bounded_array(candidates, "region")
     size = choose(list(sizes), seed, "random_placement_size", "service_id")
-    return services.select(
+    return services.select("service_id", cands.alias("_cands")).select(
         "service_id",
-        F.explode(_draw_regions(cands, size, seed, "random_placement_regions", "service_id")).alias("region"),
+        F.explode(_draw_regions("_cands", size, seed, "random_placement_regions", "service_id")).alias("region"),
         F.lit(strategy).alias("strategy"),
     )
 
@@ -94,8 +95,9 @@ def traffic_placement(services: DataFrame, profile: DataFrame, candidates: DataF
     )
     cands = bounded_array(candidates, "region")
     silent = others.join(profile.select("service_id"), "service_id", "left_anti").select(
+        "service_id", cands.alias("_cands")).select(
         "service_id",
-        F.explode(_draw_regions(cands, F.lit(k), seed, "traffic_placement_regions", "service_id")).alias("region"),
+        F.explode(_draw_regions("_cands", F.lit(k), seed, "traffic_placement_regions", "service_id")).alias("region"),
         F.lit(strategy).alias("strategy"),
         F.lit("random").alias("source"),
     )
@@ -127,10 +129,11 @@ def periodic_assignment(services: DataFrame, candidates: DataFrame, start_day: s
     size = F.when(crit, choose(list(critical_sizes), seed, "periodic_size", "service_id", "_d")).otherwise(
         choose(list(other_sizes), seed, "periodic_size", "service_id", "_d"))
     return (
-        services.select("service_id", "latency_critical", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_d"))
+        services.select("service_id", "latency_critical", cands.alias("_cands"),
+                        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_d"))
         .select(
             "service_id",
             day.alias("day"),
-            F.explode(_draw_regions(cands, size, seed, "periodic_regions", "service_id", "_d")).alias("region"),
+            F.explode(_draw_regions("_cands", size, seed, "periodic_regions", "service_id", "_d")).alias("region"),
         )
     )
