@@ -18,19 +18,47 @@ def hourly_traffic_grid(traffic: DataFrame) -> DataFrame:
 
     The hour axis runs from the earliest to the latest timestamp of the table,
     both ends included.  ``observed`` tells whether any row fell in the hour.
+
+    Rows are first summed per (service, region, hour), which combines repeats
+    and hot services map-side.  Each pair's hourly sums (at most one per hour
+    of the axis) are gathered in time order, and the dense series is built in
+    one linear pass: every observed hour is preceded by a run of zeros as long
+    as the gap before it.  The grid itself, by far the largest intermediate,
+    is generated in the task that holds the pair and is never shuffled.
     """
     cells = traffic.groupBy("service_id", "region", "timestamp").agg(
         F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("_req")
     )
     first = traffic.select(F.min("timestamp")).scalar()
     last = traffic.select(F.max("timestamp")).scalar()
-    axis = F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))
-    grid = cells.select("service_id", "region").distinct().select(
-        "service_id", "region", F.explode(axis).alias("timestamp"))
-    return grid.join(cells, ["service_id", "region", "timestamp"], "left").select(
-        "service_id", "region", "timestamp",
-        F.coalesce("_req", F.lit(0)).cast("long").alias("requests"),
-        F.col("_req").isNotNull().alias("observed"),
+    series = cells.groupBy("service_id", "region").agg(
+        F.array_sort(F.collect_list(F.struct("timestamp", "_req"))).alias("_s")
+    ).select(
+        "service_id", "region", "_s", first.alias("_t0"),
+        (F.timestamp_diff("HOUR", first, last) + 1).cast("int").alias("_h"),
+    )
+    # Hour index of each observed cell, and the number of silent hours before it.
+    idx = F.transform("_s", lambda c: F.timestamp_diff("HOUR", F.col("_t0"), c["timestamp"]).cast("int"))
+    prev = F.concat(F.array(F.lit(-1)), F.slice(idx, 1, F.size(idx) - 1))
+    gaps = F.zip_with(idx, prev, lambda k, p: k - p - 1)
+    tail = F.col("_h") - 1 - F.element_at(idx, -1)
+
+    def dense(silent, value):
+        runs = F.zip_with(gaps, F.col("_s"), lambda g, c: F.concat(F.array_repeat(silent, g), F.array(value(c))))
+        return F.concat(F.flatten(runs), F.array_repeat(silent, tail))
+
+    grid = series.select(
+        "service_id", "region", "_t0",
+        F.arrays_zip(
+            dense(F.lit(0).cast("long"), lambda c: c["_req"]).alias("requests"),
+            dense(F.lit(False), lambda c: F.lit(True)).alias("observed"),
+        ).alias("_z"),
+    )
+    return grid.select("service_id", "region", "_t0", F.posexplode("_z").alias("_pos", "_cell")).select(
+        "service_id", "region",
+        (F.col("_t0") + F.make_dt_interval(F.lit(0), F.col("_pos"))).alias("timestamp"),
+        F.col("_cell.requests").alias("requests"),
+        F.col("_cell.observed").alias("observed"),
     )
 
 

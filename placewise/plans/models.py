@@ -36,7 +36,15 @@ def _key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` in the session's checkpoint folder."""
+    """A reliable checkpoint of ``df`` in the session's checkpoint folder.
+
+    Adaptive execution may coalesce a small training set into very few
+    partitions; tree fitting runs several jobs per round, so the rows are
+    first spread over at least the cluster's default parallelism.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
     return df.checkpoint(eager=True)
 
 

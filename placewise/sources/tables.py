@@ -36,3 +36,32 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(data_dir.rstrip("/"))
     )
+
+
+def register_views(spark: SparkSession, data_dir: str, prefix: str = "") -> list:
+    """Register the normalized raw tables as temporary views named ``<prefix><table>``.
+
+    Region text is trimmed and lower-cased and NaN is NULL, as for every job.
+    Returns the view names.
+    """
+    from placewise.plans.inputs import Inputs
+
+    inp = Inputs(spark, data_dir)
+    views = {
+        "services": inp.services, "traffic_patterns": inp.traffic, "regional_latency": inp.latency,
+        "service_placement": inp.placement, "plan_assignments": inp.plans, "region_rates": inp.rates,
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in views]
+
+
+def sql_query(spark: SparkSession, data_dir: str, text: str, prefix: str = "") -> DataFrame:
+    """Run Spark SQL over the normalized tables of ``data_dir`` registered as views."""
+    register_views(spark, data_dir, prefix)
+    return spark.sql(text)
+
+
+def lookup_table(spark: SparkSession, rows: list, schema) -> DataFrame:
+    """A small table from inline values, such as a price list or a parameter table."""
+    return spark.createDataFrame(rows, schema)
