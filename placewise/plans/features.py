@@ -6,13 +6,24 @@ from pyspark.sql import functions as F
 from placewise.operators import cleaning, features, grids, sampling
 from placewise.plans.inputs import Inputs
 from placewise.plans.reports import LATENCY_CTE, PLACEMENT_CTE, RATES_CTE, TRAFFIC_CTE
+from placewise.sources import sinks
+from placewise.sources.storage import new_run_folder
 
 # --- data quality -----------------------------------------------------------
 
 
 def validate_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid traffic rows with normalized region and hour; invalid rows are set aside."""
-    valid, _ = cleaning.validate_traffic(Inputs(spark, data_dir).raw("traffic_patterns"))
+    """Valid traffic rows with normalized region and hour.
+
+    Invalid rows are written, with their original values and the reason, to
+    the run's ``quarantine`` table, and the valid and invalid counts to
+    ``counts``; the valid rows are returned.
+    """
+    raw = Inputs(spark, data_dir).raw("traffic_patterns")
+    valid, quarantined = cleaning.validate_traffic(raw)
+    folder = new_run_folder(spark, "validate_traffic")
+    sinks.write_parquet(quarantined, f"{folder}/quarantine")
+    sinks.write_parquet(cleaning.validation_counts(cleaning.traffic_checks(raw)), f"{folder}/counts")
     return valid
 
 
@@ -35,8 +46,13 @@ FROM t GROUP BY ALL"""
 
 
 def parse_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed placement snapshots; rows without a valid day are quarantined."""
-    typed, _ = cleaning.parse_placement(Inputs(spark, data_dir).raw("service_placement"))
+    """Typed placement snapshots.
+
+    Rows whose day text is missing or not a valid date are written with the
+    raw text and a reason to the run's ``quarantine`` table.
+    """
+    typed, quarantined = cleaning.parse_placement(Inputs(spark, data_dir).raw("service_placement"))
+    sinks.write_parquet(quarantined, f"{new_run_folder(spark, 'parse_placement')}/quarantine")
     return typed
 
 

@@ -36,3 +36,32 @@ def test_feature_job_matches_sql(spark, request, which, name, sql):
     data_dir = request.getfixturevalue(which)
     df = getattr(features, name)(spark, data_dir)
     assert_same_rows(df, duck(data_dir), sql, rel=1e-7)
+
+
+def test_quarantines_are_written_and_complete(spark, odd):
+    from placewise.sources.storage import output_root
+
+    raw = spark.read.parquet(f"{odd}/traffic_patterns.parquet")
+    valid = features.validate_traffic(spark, odd).count()
+    runs = sorted(spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                  .load(f"{output_root(spark)}/validate_traffic").select("path").collect())
+    assert runs
+    run = runs[-1].path.split("/validate_traffic/")[1].split("/")[0]
+    base = f"{output_root(spark)}/validate_traffic/{run}"
+    quarantined = spark.read.parquet(f"{base}/quarantine")
+    counts = spark.read.parquet(f"{base}/counts").collect()[0]
+    assert valid + quarantined.count() == raw.count()
+    assert (counts.valid_rows, counts.invalid_rows) == (valid, quarantined.count())
+    assert quarantined.where("reason IS NULL").count() == 0
+
+
+def test_scaling_applies_without_refit(spark, sf001):
+    from placewise.operators.features import LATENCY_FEATURES
+    from placewise.operators.models import apply_scaling, standard_scale_stats
+
+    rows = features.latency_features(spark, sf001)
+    stats = standard_scale_stats(rows, LATENCY_FEATURES)
+    scaled = apply_scaling(rows, stats)
+    got = standard_scale_stats(scaled, LATENCY_FEATURES).collect()
+    for r in got:
+        assert abs(r.mean) < 1e-9 and (abs(r.std - 1) < 1e-9 or r.std == 0)
