@@ -21,10 +21,11 @@ def hourly_traffic_grid(traffic: DataFrame) -> DataFrame:
 
     Rows are first summed per (service, region, hour), which combines repeats
     and hot services map-side.  Each pair's hourly sums (at most one per hour
-    of the axis) are gathered in time order, and the dense series is built in
-    one linear pass: every observed hour is preceded by a run of zeros as long
-    as the gap before it.  The grid itself, by far the largest intermediate,
-    is generated in the task that holds the pair and is never shuffled.
+    of the axis) are gathered in time order; every observed hour then expands
+    into itself and the silent hours since the previous observed one (the last
+    also into the silent hours up to the end of the axis).  The dense grid,
+    by far the largest intermediate, is generated in the task that holds the
+    pair, in time linear in its length, and is never shuffled or joined.
     """
     cells = traffic.groupBy("service_id", "region", "timestamp").agg(
         F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("_req")
@@ -35,30 +36,27 @@ def hourly_traffic_grid(traffic: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("timestamp", "_req"))).alias("_s")
     ).select(
         "service_id", "region", "_s", first.alias("_t0"),
-        (F.timestamp_diff("HOUR", first, last) + 1).cast("int").alias("_h"),
+        (F.timestamp_diff("HOUR", first, last)).cast("int").alias("_last"),
     )
-    # Hour index of each observed cell, and the number of silent hours before it.
+    # Hour index of each observed cell and of the observed cell before it.
     idx = F.transform("_s", lambda c: F.timestamp_diff("HOUR", F.col("_t0"), c["timestamp"]).cast("int"))
-    prev = F.concat(F.array(F.lit(-1)), F.slice(idx, 1, F.size(idx) - 1))
-    gaps = F.zip_with(idx, prev, lambda k, p: k - p - 1)
-    tail = F.col("_h") - 1 - F.element_at(idx, -1)
-
-    def dense(silent, value):
-        runs = F.zip_with(gaps, F.col("_s"), lambda g, c: F.concat(F.array_repeat(silent, g), F.array(value(c))))
-        return F.concat(F.flatten(runs), F.array_repeat(silent, tail))
-
-    grid = series.select(
-        "service_id", "region", "_t0",
-        F.arrays_zip(
-            dense(F.lit(0).cast("long"), lambda c: c["_req"]).alias("requests"),
-            dense(F.lit(False), lambda c: F.lit(True)).alias("observed"),
-        ).alias("_z"),
+    indexed = series.select("service_id", "region", "_t0", "_last", "_s", idx.alias("_k")).select(
+        "service_id", "region", "_t0", "_last", F.size("_k").alias("_n"),
+        F.posexplode(F.arrays_zip(
+            F.col("_s").alias("cell"),
+            F.col("_k").alias("k"),
+            F.concat(F.array(F.lit(-1)), F.slice("_k", 1, F.size("_k") - 1)).alias("prev"),
+        )).alias("_p", "_z"),
     )
-    return grid.select("service_id", "region", "_t0", F.posexplode("_z").alias("_pos", "_cell")).select(
+    end = F.when(F.col("_p") == F.col("_n") - 1, F.col("_last")).otherwise(F.col("_z.k"))
+    hit = F.col("_i") == F.col("_z.k")
+    return indexed.select(
+        "service_id", "region", "_t0", "_z", F.explode(F.sequence(F.col("_z.prev") + 1, end)).alias("_i")
+    ).select(
         "service_id", "region",
-        (F.col("_t0") + F.make_dt_interval(F.lit(0), F.col("_pos"))).alias("timestamp"),
-        F.col("_cell.requests").alias("requests"),
-        F.col("_cell.observed").alias("observed"),
+        (F.col("_t0") + F.make_dt_interval(F.lit(0), F.col("_i"))).alias("timestamp"),
+        F.when(hit, F.col("_z.cell._req")).otherwise(F.lit(0)).cast("long").alias("requests"),
+        hit.alias("observed"),
     )
 
 

@@ -36,16 +36,22 @@ def _key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` in the session's checkpoint folder.
+    """``df`` checkpointed to the shared checkpoint folder, persisted for reuse.
 
+    The rows are computed once (persisted while the checkpoint is written).
     Adaptive execution may coalesce a small training set into very few
-    partitions; tree fitting runs several jobs per round, so the rows are
-    first spread over at least the cluster's default parallelism.
+    partitions, while tree fitting runs several jobs per round, so the
+    checkpointed rows are spread over at least the default parallelism.  The
+    persisted copy serves the many passes of fitting; if an executor is lost,
+    its blocks are recomputed from the checkpoint, not from the raw tables.
     """
+    staged = df.persist()
+    rows = staged.checkpoint(eager=True)
+    staged.unpersist()
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
-    return df.checkpoint(eager=True)
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
+    return rows.persist()
 
 
 def fitted_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
