@@ -171,23 +171,24 @@ def strategy_training_set(services: DataFrame, placement: DataFrame) -> DataFram
 
     The multi-region label is used when it has both classes among placed
     services; otherwise every service with a nominal traffic value is
-    labelled by the median split.  The choice is a scalar subquery, so the
-    plan stays lazy and both branches share one scan of the inputs.
+    labelled by the median split.  Which branch applies is decided first by
+    one small job that returns a single boolean, so only that branch is
+    planned and run.
     """
     multi = multi_region_label(services, placement).where(F.col("strategy").isNotNull())
-    two_classes = multi.select(F.count_distinct("strategy") >= 2).scalar()
-    from_multi = multi.where(two_classes).select(
-        "service_id", *_as_features(multi), F.col("strategy").alias("label"), F.lit("multi_region").alias("label_source")
-    )
+    two_classes = multi.agg(F.count_distinct("strategy") >= 2).first()[0]
+    if two_classes:
+        return multi.select(
+            "service_id", *_as_features(multi), F.col("strategy").alias("label"),
+            F.lit("multi_region").alias("label_source"))
     median = exact_median(services, "traffic_volume_rps")
     with_traffic = services.where(F.col("traffic_volume_rps").isNotNull())
-    from_median = with_traffic.where(~two_classes).select(
+    return with_traffic.select(
         "service_id",
         *_as_features(with_traffic),
         (F.col("traffic_volume_rps") > median).cast("int").alias("label"),
         F.lit("median_traffic").alias("label_source"),
     )
-    return from_multi.unionByName(from_median)
 
 
 def class_distribution(training_set: DataFrame, label: str = "label") -> DataFrame:

@@ -41,21 +41,18 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "service_id
 
     per_bucket = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_c"))
     classes = per_bucket.groupBy(label).agg(F.sum("_c").alias("_nc"))
-    n = classes.select(F.sum("_nc")).scalar()
+    # The windows below run over the per-class table: one row per class.
+    everything = Window.partitionBy()
+    n = F.sum("_nc").over(everything)
     total_test = F.ceil(F.round(n.cast("double") * F.lit(float(test)), 9)).cast("long")
     base = _quota(F.col("_nc"), test)
     frac = F.col("_nc").cast("double") * F.lit(float(test)) - base
-    # The per-class table holds one row per class.
-    order = Window.orderBy(F.desc("_frac"), F.asc(label))
     quotas = (
         classes.withColumn("_base", base)
         .withColumn("_frac", frac)
-        .withColumn("_extra_rank", F.row_number().over(order))
-    )
-    remainder = quotas.select(F.sum("_base")).scalar()
-    quotas = quotas.select(
-        label,
-        (F.col("_base") + F.when(F.col("_extra_rank") <= total_test - remainder, 1).otherwise(0)).alias("_q"),
+        .withColumn("_extra_rank", F.row_number().over(Window.orderBy(F.desc("_frac"), F.asc(label))))
+        .withColumn("_remainder", total_test - F.sum("_base").over(everything))
+        .select(label, (F.col("_base") + F.when(F.col("_extra_rank") <= F.col("_remainder"), 1).otherwise(0)).alias("_q"))
     )
     cum = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bounds = (

@@ -44,3 +44,17 @@ def test_exact_median(spark, n, ties):
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "x double")
     got = df.select(features.exact_median(df, "x")).collect()[0][0]
     assert got == pytest.approx(statistics.median(vals), rel=1e-12)
+
+
+def test_training_set_falls_back_to_median_split(spark):
+    # Invented catalogue where every placed service uses two regions.
+    services = spark.createDataFrame(
+        [(i, 256, 1.0, i % 2 == 0, 100 * i, 1) for i in range(1, 8)] + [(8, None, None, None, None, None)],
+        "service_id long, memory_mb long, cpu_cores double, latency_critical boolean, "
+        "traffic_volume_rps long, dependencies long")
+    placement = spark.createDataFrame(
+        [(i, r) for i in range(1, 8) for r in ("a", "b")], "service_id long, region string")
+    rows = {r.service_id: r for r in features.strategy_training_set(services, placement).collect()}
+    assert set(rows) == set(range(1, 8))
+    assert {r.label_source for r in rows.values()} == {"median_traffic"}
+    assert [rows[i].label for i in range(1, 8)] == [0, 0, 0, 0, 1, 1, 1]
