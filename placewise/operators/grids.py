@@ -8,9 +8,9 @@ have been aggregated to at most one row per grid cell.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from placewise.functions.timeparts import daypart, is_weekend
-from placewise.operators.policies import MAX_REGIONS
 
 
 def hourly_traffic_grid(traffic: DataFrame) -> DataFrame:
@@ -83,38 +83,38 @@ def project_demand(services: DataFrame, rates: DataFrame, start: str = "2025-05-
 
     requests = trunc(rps x day-part multiplier x weekend factor x region
     traffic factor).  The default multipliers are peak 2.0, night 0.35 and
-    shoulder 1.0.  The price list is carried as one bounded array value, so
-    each service expands to regions x hours rows on its own.
+    shoulder 1.0.  Each service expands to the region numbers 0..R-1, which
+    an equi-join turns into regions and factors (the priced-region table is
+    broadcast only when its measured size allows); the hours of the horizon
+    are then generated in place.
     """
     mult = multipliers or {"peak": 2.0, "night": 0.35, "shoulder": 1.0}
-    priced = rates.where(F.col("traffic_factor").isNotNull()).select("region", "traffic_factor").limit(MAX_REGIONS + 1)
-    listing = priced.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.collect_list(F.struct("region", "traffic_factor"))).alias("a"),
-    ).select(
-        F.when(F.col("n") <= MAX_REGIONS, F.col("a")).otherwise(
-            F.raise_error(F.lit("price list too large to carry as one value"))
-            .cast("array<struct<region:string,traffic_factor:double>>"))
-    ).scalar()
+    priced = rates.where(F.col("traffic_factor").isNotNull()).select("region", "traffic_factor").withColumn(
+        "_idx", (F.row_number().over(Window.orderBy("region")) - 1).cast("int"))
+    total = priced.select(F.count(F.lit(1))).scalar()
     t0 = F.to_timestamp_ntz(F.lit(start))
     ts = F.col("_t")
     mult_col = F.element_at(F.create_map(*[x for k, v in mult.items() for x in (F.lit(k), F.lit(float(v)))]), daypart(ts))
     week = F.when(is_weekend(ts), F.lit(float(weekend_factor))).otherwise(F.lit(1.0))
-    return (
+    per_region = (
         services.where(F.col("traffic_volume_rps").isNotNull())
-        .select("service_id", "traffic_volume_rps", F.explode(listing).alias("_r"))
-        .select(
-            "service_id", "traffic_volume_rps", "_r",
+        .select("service_id", "traffic_volume_rps", F.explode(F.sequence(F.lit(0), total - 1)).alias("_idx"))
+        .where(F.col("_idx") >= 0)
+        .join(priced, "_idx")
+    )
+    return (
+        per_region.select(
+            "service_id", "region", "traffic_volume_rps", "traffic_factor",
             F.explode(F.sequence(t0, t0 + F.make_dt_interval(F.lit(0), F.lit(hours - 1)),
                                  F.expr("INTERVAL 1 HOUR"))).alias("_t"),
         )
         .select(
             "service_id",
-            F.col("_r.region").alias("region"),
+            "region",
             F.col("_t").alias("timestamp"),
             # Round away binary noise (11070 x 0.7 is 7748.999... in doubles)
             # before casting, which truncates toward zero.
-            F.round(F.col("traffic_volume_rps") * mult_col * week * F.col("_r.traffic_factor"), 6)
+            F.round(F.col("traffic_volume_rps") * mult_col * week * F.col("traffic_factor"), 6)
             .cast("long").alias("requests"),
         )
     )

@@ -1,9 +1,11 @@
 """Placement policies: rules that turn tables into (service, region) plans.
 
-Region lists are dimension-sized (a region catalogue), so they are gathered
-into one bounded array by a scalar subquery that fails the query when the
-list exceeds ``MAX_REGIONS``; every service row then picks from that array
-with seeded draws.  No service-by-region cross product is ever built.
+Random policies number the candidate regions 0..R-1 once, draw distinct
+indices per service (or per service and day) with seeded hashes, and attach
+the region names by an equi-join on the index.  No service-by-region product
+is built, nothing is carried through the driver, and the join is left to
+adaptive execution: the numbered region table is broadcast only when its
+measured size allows, and uniformly drawn indices cannot skew a shuffle join.
 """
 
 from pyspark.sql import DataFrame
@@ -12,33 +14,34 @@ from pyspark.sql.window import Window
 
 from placewise.functions.draws import choose, sample_indices
 
-# Upper bound on the number of candidate regions carried as one array value.
-MAX_REGIONS = 10000
 
+def candidate_regions(latency: DataFrame) -> DataFrame:
+    """Source regions of the probes that have at least one real measurement."""
+    return latency.where(F.col("latency_ms").isNotNull()).select(F.col("region1").alias("region")).distinct()
 
-def bounded_array(df: DataFrame, col: str, limit: int = MAX_REGIONS, what: str = "regions"):
-    """A sorted array of the distinct values of ``col`` as a scalar column.
 
-    The query fails, rather than ship an oversized value to every task, when
-    there are more than ``limit`` of them.
-    """
-    agg = df.select(col).distinct().limit(limit + 1).agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_list(col)).alias("a"))
-    checked = F.when(F.col("n") <= limit, F.col("a")).otherwise(
-        F.raise_error(F.lit(f"more than {limit} {what}; too many to carry as one value")).cast("array<string>")
-    )
-    return agg.select(checked).scalar()
+def numbered_regions(candidates: DataFrame) -> DataFrame:
+    """Distinct candidate regions numbered 0..R-1 in name order.
 
+    The ordering window covers the distinct region names only (a region
+    catalogue), not any table that grows with traffic.
+    """
+    return candidates.select("region").distinct().withColumn(
+        "_idx", (F.row_number().over(Window.orderBy("region")) - 1).cast("int"))
 
-def candidate_regions(latency: DataFrame) -> DataFrame:
-    """Source regions of the probes that have at least one real measurement."""
-    return latency.where(F.col("latency_ms").isNotNull()).select(F.col("region1").alias("region")).distinct()
 
+def draw_regions(keyed: DataFrame, numbered: DataFrame, size, seed: int, purpose: str, keys: list) -> DataFrame:
+    """For each row of ``keyed``, ``size`` distinct regions drawn uniformly (all if fewer).
 
-def _draw_regions(candidates: str, size, seed: int, purpose: str, *keys):
-    """``size`` distinct regions from the array column ``candidates``, seeded by keys."""
-    cands = F.col(candidates)
-    idx = sample_indices(F.size(cands), size, seed, purpose, *keys)
-    return F.transform(idx, lambda i: F.element_at(cands, i + 1))
+    ``keys`` (column names) seed the draw, so the same rows draw the same
+    regions under any partitioning.  Returns ``keyed``'s columns plus region.
+    """
+    total = numbered.select(F.count(F.lit(1))).scalar()
+    picks = keyed.withColumn("_n", total).withColumn("_k", size).select(
+        *keyed.columns,
+        F.explode(sample_indices(F.col("_n"), F.col("_k"), seed, purpose, *keys)).alias("_idx"),
+    )
+    return picks.join(numbered, "_idx").drop("_idx")
 
 
 def random_placement(services: DataFrame, candidates: DataFrame, sizes=(2, 3, 4), seed: int = 42,
@@ -48,13 +51,10 @@ def random_placement(services: DataFrame, candidates: DataFrame, sizes=(2, 3, 4)
     Both draws hash (seed, service id), so the plan is the same under any
     partitioning.  With fewer candidates than the size, all are used.
     """
-    cands = bounded_array(candidates, "region")
     size = choose(list(sizes), seed, "random_placement_size", "service_id")
-    return services.select("service_id", cands.alias("_cands")).select(
-        "service_id",
-        F.explode(_draw_regions("_cands", size, seed, "random_placement_regions", "service_id")).alias("region"),
-        F.lit(strategy).alias("strategy"),
-    )
+    return draw_regions(services.select("service_id"), numbered_regions(candidates), size, seed,
+                        "random_placement_regions", ["service_id"]).select(
+        "service_id", "region", F.lit(strategy).alias("strategy"))
 
 
 def lowest_latency_placement(services: DataFrame, outbound: DataFrame, k: int = 2,
@@ -93,14 +93,10 @@ def traffic_placement(services: DataFrame, profile: DataFrame, candidates: DataF
         .where(F.col("_r") <= k)
         .select("service_id", "region", F.lit(strategy).alias("strategy"), F.lit("traffic").alias("source"))
     )
-    cands = bounded_array(candidates, "region")
-    silent = others.join(profile.select("service_id"), "service_id", "left_anti").select(
-        "service_id", cands.alias("_cands")).select(
-        "service_id",
-        F.explode(_draw_regions("_cands", F.lit(k), seed, "traffic_placement_regions", "service_id")).alias("region"),
-        F.lit(strategy).alias("strategy"),
-        F.lit("random").alias("source"),
-    )
+    silent = draw_regions(
+        others.join(profile.select("service_id"), "service_id", "left_anti"),
+        numbered_regions(candidates), F.lit(k), seed, "traffic_placement_regions", ["service_id"],
+    ).select("service_id", "region", F.lit(strategy).alias("strategy"), F.lit("random").alias("source"))
     return ranked.unionByName(silent)
 
 
@@ -123,17 +119,10 @@ def periodic_assignment(services: DataFrame, candidates: DataFrame, start_day: s
     Each (service, day) draws a size from the set for its class (critical or
     not) and that many distinct candidate regions.
     """
-    cands = bounded_array(candidates, "region")
     crit = F.coalesce(F.col("latency_critical"), F.lit(False))
-    day = F.date_add(F.to_date(F.lit(start_day)), F.col("_d"))
     size = F.when(crit, choose(list(critical_sizes), seed, "periodic_size", "service_id", "_d")).otherwise(
         choose(list(other_sizes), seed, "periodic_size", "service_id", "_d"))
-    return (
-        services.select("service_id", "latency_critical", cands.alias("_cands"),
-                        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_d"))
-        .select(
-            "service_id",
-            day.alias("day"),
-            F.explode(_draw_regions("_cands", size, seed, "periodic_regions", "service_id", "_d")).alias("region"),
-        )
-    )
+    days_of = services.select("service_id", "latency_critical",
+                              F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_d"))
+    drawn = draw_regions(days_of, numbered_regions(candidates), size, seed, "periodic_regions", ["service_id", "_d"])
+    return drawn.select("service_id", F.date_add(F.to_date(F.lit(start_day)), F.col("_d")).alias("day"), "region")
