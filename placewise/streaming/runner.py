@@ -2,7 +2,9 @@
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -17,45 +19,35 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise RuntimeError(f"stream {name or checkpoint} failed: {query.exception()}")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _committed_versions(spark: SparkSession, root: str) -> dict:
-    """version -> first committed attempt folder, for a batch-versioned table."""
-    fs, p = _fs(spark, root)
-    if not fs.exists(p):
-        return {}
-    found = {}
-    for vstat in fs.listStatus(p):
-        vname = vstat.getPath().getName()
-        if not vname.startswith("version="):
-            continue
-        version = int(vname.split("=", 1)[1])
-        attempts = sorted(
-            a.getPath().toString() for a in fs.listStatus(vstat.getPath())
-            if a.getPath().getName().startswith("attempt=")
-            and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        )
-        if attempts:
-            found[version] = attempts[0]
-    return found
+COMMITS_SCHEMA = "version bigint, path string"
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    """Folder of the newest committed version (strictly below ``below`` if given)."""
-    versions = _committed_versions(spark, root)
-    keys = [v for v in versions if below is None or v < below]
-    return versions[max(keys)] if keys else None
+    """Folder of the newest committed version (strictly below ``below`` if given).
+
+    Versions are listed in the ``commits`` table beside them, which gets a
+    row only after a version's folder is completely written.  A replayed
+    batch may commit the same version twice; both folders hold the same rows
+    and the first path in name order is used.
+    """
+    try:
+        commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/commits")
+        if below is not None:
+            commits = commits.where(F.col("version") < below)
+        row = commits.orderBy(F.desc("version"), "path").select("path").first()
+    except AnalysisException:
+        return None
+    return row[0] if row else None
 
 
 def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one version of a table into a fresh attempt folder.
+    """Write one version of a table into a fresh folder, then record it in ``commits``.
 
-    A replayed micro-batch writes the same version again into a new attempt;
-    readers take the first committed attempt of the newest version, so
+    A replayed micro-batch writes the same version again into a new folder;
     nothing is overwritten or removed.
     """
-    df.write.mode("errorifexists").parquet(f"{root}/version={version}/attempt={uuid.uuid4().hex}")
+    path = f"{root}/version={version}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    spark = df.sparkSession
+    spark.createDataFrame([(version, path)], COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{root}/commits")
