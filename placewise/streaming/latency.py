@@ -1,5 +1,7 @@
 """Streaming alerts on daily mean latency per region pair."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +43,14 @@ def latency_alerts(spark: SparkSession, data_dir: str, folder: str, threshold: f
     run_available(days.writeStream.outputMode("append").format("parquet").option("path", closed_path),
                   f"{folder}/checkpoint")
     closed = spark.read.schema(CLOSED_SCHEMA).parquet(closed_path)
-    newest_closed = closed.select(F.max("day")).scalar()
+    # Read as a value first so the bound reaches the Parquet scan as a pushed filter.
+    newest_closed = closed.agg(F.max("day")).first()[0]
+    tail = read_table(spark, data_dir, "regional_latency")
+    if newest_closed is not None:
+        tail = tail.where(F.col("timestamp") >= F.lit(newest_closed + datetime.timedelta(days=1)).cast("timestamp_ntz"))
     still_open = (
-        _daily(normalize_latency(read_table(spark, data_dir, "regional_latency")))
+        _daily(normalize_latency(tail))
         .withColumn("day", F.to_date("timestamp"))
-        .where(newest_closed.isNull() | (F.col("day") > newest_closed))
         .groupBy("day", "region1", "region2")
         .agg(F.avg("latency_ms").alias("avg_latency_ms"), F.count(F.lit(1)).alias("samples"))
     )

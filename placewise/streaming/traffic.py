@@ -85,10 +85,15 @@ def hourly_region_requests(spark: SparkSession, data_dir: str, folder: str, allo
 
     closed = spark.read.schema(
         "region string, timestamp timestamp_ntz, total_requests bigint, num_rows bigint").parquet(closed_path)
-    newest_closed = closed.select(F.max("timestamp")).scalar()
+    # Read as a value first so the bound reaches the Parquet scan as a pushed
+    # filter and only row groups with newer hours are read.
+    newest_closed = closed.agg(F.max("timestamp")).first()[0]
+    tail = read_table(spark, data_dir, "traffic_patterns")
+    if newest_closed is not None:
+        tail = tail.where(F.col("timestamp") > F.lit(newest_closed).cast("timestamp_ntz"))
     still_open = (
-        normalize_traffic(read_table(spark, data_dir, "traffic_patterns"))
-        .where(on_time & (newest_closed.isNull() | (F.col("timestamp") > newest_closed)))
+        normalize_traffic(tail)
+        .where(on_time)
         .groupBy("region", "timestamp")
         .agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests"),
              F.count(F.lit(1)).alias("num_rows"))
