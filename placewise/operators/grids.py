@@ -13,6 +13,21 @@ from pyspark.sql.window import Window
 from placewise.functions.timeparts import daypart, is_weekend
 
 
+def time_grid(keys: DataFrame, start: str, periods: int, step_seconds: int = 3600,
+              name: str = "timestamp") -> DataFrame:
+    """Every row of ``keys`` at ``periods`` times from ``start``, ``step_seconds`` apart.
+
+    The times are generated per key row in place (no join), so the grid is as
+    parallel as the key table.
+    """
+    t0 = F.to_timestamp_ntz(F.lit(start))
+    return (
+        keys.select("*", F.explode(F.sequence(F.lit(0), F.lit(periods - 1))).alias("_step"))
+        .withColumn(name, F.timestamp_add("SECOND", F.col("_step") * F.lit(int(step_seconds)), t0))
+        .drop("_step")
+    )
+
+
 def hourly_traffic_grid(traffic: DataFrame) -> DataFrame:
     """Hourly requests for every (service, region) with traffic, missing hours as 0.
 
@@ -92,7 +107,6 @@ def project_demand(services: DataFrame, rates: DataFrame, start: str = "2025-05-
     priced = rates.where(F.col("traffic_factor").isNotNull()).select("region", "traffic_factor").withColumn(
         "_idx", (F.row_number().over(Window.orderBy("region")) - 1).cast("int"))
     total = priced.select(F.count(F.lit(1))).scalar()
-    t0 = F.to_timestamp_ntz(F.lit(start))
     ts = F.col("_t")
     mult_col = F.element_at(F.create_map(*[x for k, v in mult.items() for x in (F.lit(k), F.lit(float(v)))]), daypart(ts))
     week = F.when(is_weekend(ts), F.lit(float(weekend_factor))).otherwise(F.lit(1.0))
@@ -102,12 +116,9 @@ def project_demand(services: DataFrame, rates: DataFrame, start: str = "2025-05-
         .where(F.col("_idx") >= 0)
         .join(priced, "_idx")
     )
+    keyed = per_region.select("service_id", "region", "traffic_volume_rps", "traffic_factor")
     return (
-        per_region.select(
-            "service_id", "region", "traffic_volume_rps", "traffic_factor",
-            F.explode(F.sequence(t0, t0 + F.make_dt_interval(F.lit(0), F.lit(hours - 1)),
-                                 F.expr("INTERVAL 1 HOUR"))).alias("_t"),
-        )
+        time_grid(keyed, start, hours, 3600, "_t")
         .select(
             "service_id",
             "region",

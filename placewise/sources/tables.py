@@ -24,11 +24,12 @@ def csv_scan(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 32) -> DataFrame:
     """Read one raw table as a stream of its files, oldest file first.
 
     New files landing beside the table under the same name pattern are picked
-    up by later micro-batches; progress is kept in the query checkpoint.
+    up by later micro-batches of at most ``files_per_trigger`` files each;
+    progress is kept in the query checkpoint.
     """
     return (
         spark.readStream.schema(RAW_TABLES[name])

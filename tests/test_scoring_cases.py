@@ -109,3 +109,13 @@ def test_ttest_zero_variance_is_null(spark):
     card = spark.createDataFrame([("control", 0.0), ("treatment", 0.0)], "strategy string, avg_latency_ms double")
     r = experiment.ttest_from_summary(card).collect()[0]
     assert r.t_statistic is None and r.p_value is None and r.df == 1998
+
+
+def test_time_grid(spark):
+    from placewise.operators.grids import time_grid
+
+    keys = spark.createDataFrame([(1,), (2,)], "k long")
+    grid = time_grid(keys, "2025-03-29 22:00:00", 4, 3600).orderBy("k", "timestamp").collect()
+    assert len(grid) == 8
+    assert [str(r.timestamp) for r in grid[:4]] == [
+        "2025-03-29 22:00:00", "2025-03-29 23:00:00", "2025-03-30 00:00:00", "2025-03-30 01:00:00"]
