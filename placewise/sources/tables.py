@@ -24,16 +24,31 @@ def csv_scan(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
 
 
+def stream_file_pattern(name: str) -> str:
+    """File names a streamed table is read from: ``<name>.parquet`` and later
+    files dropped beside it, such as ``<name>-0002.parquet``."""
+    return f"{name}*.parquet"
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Batch read of every file a stream of the table reads."""
+    return (
+        spark.read.schema(RAW_TABLES[name])
+        .option("pathGlobFilter", stream_file_pattern(name))
+        .parquet(data_dir.rstrip("/"))
+    )
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 32) -> DataFrame:
     """Read one raw table as a stream of its files, oldest file first.
 
-    New files landing beside the table under the same name pattern are picked
-    up by later micro-batches of at most ``files_per_trigger`` files each;
+    Files landing beside it (``stream_file_pattern``) are picked up by later
+    micro-batches of at most ``files_per_trigger`` files each;
     progress is kept in the query checkpoint.
     """
     return (
         spark.readStream.schema(RAW_TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", stream_file_pattern(name))
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(data_dir.rstrip("/"))
     )

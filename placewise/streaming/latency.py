@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.timeparts import event_instant
 from placewise.operators.cleaning import normalize_latency
-from placewise.sources.tables import read_table, stream_table
+from placewise.sources.tables import stream_table, table_files
 from placewise.streaming.runner import run_available
 
 CLOSED_SCHEMA = "day date, region1 string, region2 string, avg_latency_ms double, samples bigint"
@@ -45,7 +45,7 @@ def latency_alerts(spark: SparkSession, data_dir: str, folder: str, threshold: f
     closed = spark.read.schema(CLOSED_SCHEMA).parquet(closed_path)
     # Read as a value first so the bound reaches the Parquet scan as a pushed filter.
     newest_closed = closed.agg(F.max("day")).first()[0]
-    tail = read_table(spark, data_dir, "regional_latency")
+    tail = table_files(spark, data_dir, "regional_latency")
     if newest_closed is not None:
         tail = tail.where(F.col("timestamp") >= F.lit(newest_closed + datetime.timedelta(days=1)).cast("timestamp_ntz"))
     still_open = (

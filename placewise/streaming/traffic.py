@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewise.functions.timeparts import event_instant
 from placewise.operators.cleaning import normalize_traffic
-from placewise.sources.tables import read_table, stream_table
+from placewise.sources.tables import stream_table, table_files
 from placewise.streaming.runner import run_available
 
 
@@ -88,7 +88,7 @@ def hourly_region_requests(spark: SparkSession, data_dir: str, folder: str, allo
     # Read as a value first so the bound reaches the Parquet scan as a pushed
     # filter and only row groups with newer hours are read.
     newest_closed = closed.agg(F.max("timestamp")).first()[0]
-    tail = read_table(spark, data_dir, "traffic_patterns")
+    tail = table_files(spark, data_dir, "traffic_patterns")
     if newest_closed is not None:
         tail = tail.where(F.col("timestamp") > F.lit(newest_closed).cast("timestamp_ntz"))
     still_open = (

@@ -42,3 +42,31 @@ def test_placement_merge_is_order_independent(spark):
     got = {r.service_id: r for r in whole.collect()}
     assert str(got[1].last_day) == "2025-01-02" and got[1].instances == 5 and got[1].reports == 2
     assert got[1].lat_sum == 10.0 and got[1].lat_n == 1
+
+
+@pytest.mark.parametrize("name,table,sql", [
+    ("stream_traffic_by_region", "traffic_patterns", streams.STREAM_TRAFFIC_BY_REGION_SQL),
+    ("stream_hourly_region_requests", "traffic_patterns", streams.STREAM_HOURLY_REGION_REQUESTS_SQL),
+    ("latest_placement_state", "service_placement", streams.LATEST_PLACEMENT_STATE_SQL),
+])
+def test_stream_resumes_when_new_files_arrive(spark, odd, tmp_path, name, table, sql):
+    import shutil
+
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(f"{odd}/{table}.parquet")
+    if "received_at" in rows.column_names:
+        rows = rows.sort_by("received_at")
+    half = rows.num_rows // 2
+    data_dir = tmp_path / "data"
+    data_dir.mkdir()
+    for other in ("services", "traffic_patterns", "regional_latency", "service_placement", "plan_assignments",
+                  "region_rates"):
+        if other != table:
+            shutil.copy(f"{odd}/{other}.parquet", data_dir / f"{other}.parquet")
+    # The table arrives in two files, in arrival order where it has one.
+    pq.write_table(rows.slice(0, half), data_dir / f"{table}.parquet")
+    job = getattr(streams, name)
+    job(spark, str(data_dir)).collect()
+    pq.write_table(rows.slice(half), data_dir / f"{table}-0002.parquet")
+    assert_same_rows(job(spark, str(data_dir)), duck(odd), sql, rel=1e-7)
