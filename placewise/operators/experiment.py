@@ -93,44 +93,53 @@ def strategy_scorecard(pairs: DataFrame, services: DataFrame, profile: DataFrame
     )
 
 
-def _metric(scorecard: DataFrame, strategy: str, col: str):
+def _metric(strategy: str, col: str):
+    """Aggregate picking ``col`` of one strategy's scorecard row (NULL if absent)."""
     return F.max(F.when(F.col("strategy") == strategy, F.col(col)))
 
 
-def strategy_uplift(scorecard: DataFrame, control: str = "control", treatment: str = "treatment") -> DataFrame:
-    """Percentage reductions of the treatment plan against the control plan.
-
-    100 (c - t) / c for latency and cost, 100 (c - t) / (c + 1) for critical
-    latency; NULL for a zero denominator or a missing plan.
-    """
+def _uplift_columns(control: str, treatment: str) -> list:
     def c(m):
-        return _metric(scorecard, control, m)
+        return _metric(control, m)
 
     def t(m):
-        return _metric(scorecard, treatment, m)
+        return _metric(treatment, m)
 
     def pct(num, den):
         return F.try_divide(F.lit(100.0) * num, den)
 
-    return scorecard.agg(
-        c("total_placement_pairs").alias("control_pairs"),
-        t("total_placement_pairs").alias("treatment_pairs"),
+    return [
         pct(c("avg_latency_ms") - t("avg_latency_ms"), c("avg_latency_ms")).alias("latency_reduction_pct"),
         pct(c("total_cost") - t("total_cost"), c("total_cost")).alias("cost_reduction_pct"),
         pct(c("critical_services_latency_ms") - t("critical_services_latency_ms"),
             c("critical_services_latency_ms") + F.lit(1.0)).alias("critical_latency_reduction_pct"),
+    ]
+
+
+def _summary_test_columns(control: str, treatment: str, n: int, sd_share: float, alpha: float) -> tuple:
+    m1 = _metric(control, "avg_latency_ms")
+    m2 = _metric(treatment, "avg_latency_ms")
+    nn = F.lit(int(n)).cast("long")
+    return pooled_t_test(nn, m1, (F.lit(sd_share) * m1) ** 2, nn, m2, (F.lit(sd_share) * m2) ** 2, alpha)
+
+
+def strategy_uplift(scorecard: DataFrame, control: str = "control", treatment: str = "treatment") -> DataFrame:
+    """Percentage reductions of the treatment plan against the control plan.
+
+    100 (c - t) / c for latency and cost, 100 (c - t) / (c + 1) for critical
+    latency; NULL for a zero denominator or a missing plan.
+    """
+    return scorecard.agg(
+        _metric(control, "total_placement_pairs").alias("control_pairs"),
+        _metric(treatment, "total_placement_pairs").alias("treatment_pairs"),
+        *_uplift_columns(control, treatment),
     )
 
 
 def ttest_from_summary(scorecard: DataFrame, control: str = "control", treatment: str = "treatment",
                        n: int = 1000, sd_share: float = 0.15, alpha: float = 0.05) -> DataFrame:
     """Pooled t test from per-arm summaries: n samples, mean latency, sd = share x mean."""
-    m1 = _metric(scorecard, control, "avg_latency_ms")
-    m2 = _metric(scorecard, treatment, "avg_latency_ms")
-    v1 = (F.lit(sd_share) * m1) ** 2
-    v2 = (F.lit(sd_share) * m2) ** 2
-    nn = F.lit(int(n)).cast("long")
-    return scorecard.agg(*pooled_t_test(nn, m1, v1, nn, m2, v2, alpha))
+    return scorecard.agg(*_summary_test_columns(control, treatment, n, sd_share, alpha))
 
 
 def two_sample_ttest(pairs: DataFrame, outbound: DataFrame, control: str = "control",
@@ -159,18 +168,22 @@ def two_sample_ttest(pairs: DataFrame, outbound: DataFrame, control: str = "cont
     return agg.select("n_control", "n_treatment", "mean_control", "mean_treatment", *test)
 
 
-def experiment_report(scorecard: DataFrame, uplift: DataFrame, test: DataFrame, control: str = "control",
-                      treatment: str = "treatment") -> DataFrame:
-    """One nested row: both scorecards, the reductions and the significance test."""
+def experiment_report(scorecard: DataFrame, control: str = "control", treatment: str = "treatment",
+                      n: int = 1000, sd_share: float = 0.15, alpha: float = 0.05) -> DataFrame:
+    """One nested row: both scorecards, the reductions and the significance test.
+
+    Everything is one aggregate over the scorecard rows (one per plan), so the
+    scorecard is computed once.
+    """
     def arm(name):
-        return scorecard.where(F.col("strategy") == name).select(F.struct(*SCORE_COLUMNS)).scalar()
+        return F.first(F.when(F.col("strategy") == name, F.struct(*SCORE_COLUMNS)), ignorenulls=True)
 
-    sig = test.select(F.struct("t_statistic", "p_value", "is_significant")).scalar()
-    return uplift.select(
+    t_statistic, _, p_value, is_significant = _summary_test_columns(control, treatment, n, sd_share, alpha)
+    return scorecard.agg(
         arm(control).alias("control_metrics"),
         arm(treatment).alias("treatment_metrics"),
-        F.struct("latency_reduction_pct", "cost_reduction_pct", "critical_latency_reduction_pct").alias("improvements"),
-        sig.alias("statistical_significance"),
+        F.struct(*_uplift_columns(control, treatment)).alias("improvements"),
+        F.struct(t_statistic, p_value, is_significant).alias("statistical_significance"),
     )
 
 

@@ -145,8 +145,7 @@ def two_sample_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested row with both scorecards, the reductions and the significance test."""
     scorecard = strategy_scorecard(spark, data_dir)
-    return experiment.experiment_report(
-        scorecard, experiment.strategy_uplift(scorecard), experiment.ttest_from_summary(scorecard))
+    return experiment.experiment_report(scorecard)
 
 
 def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

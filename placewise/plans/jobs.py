@@ -153,8 +153,7 @@ REPORT_SCHEMA = T.StructType([
 
 
 def _report_parts(scorecard: DataFrame) -> DataFrame:
-    return experiment.experiment_report(
-        scorecard, experiment.strategy_uplift(scorecard), experiment.ttest_from_summary(scorecard))
+    return experiment.experiment_report(scorecard)
 
 
 def experiment_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
