@@ -8,6 +8,7 @@ costs no more memory than any other.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 QUANTILES = [0.5, 0.95, 0.99]
 
@@ -19,27 +20,57 @@ def approx_distinct_services_by_region(traffic: DataFrame, rsd: float = 0.01) ->
     ).orderBy("region")
 
 
+# Groups up to this many values get exact nearest-rank quantiles; above it
+# the sketch's rank error (about n / accuracy plus one) is far inside 1% of n.
+EXACT_GROUP_LIMIT = 1000
+
+
+def grouped_quantiles(df: DataFrame, keys: list, col: str, quantiles=QUANTILES, names=("p50", "p95", "p99"),
+                      accuracy: int = 10000) -> DataFrame:
+    """Per group: ``num_values`` and, for each quantile q, a value of ``col`` at a rank close to q n.
+
+    Large groups use ``percentile_approx`` (mergeable sketches, combined
+    map-side, so a hot group costs no more memory than any other).  For small
+    groups the sketch's convention (rank ceil(q n)) can be a whole rank off,
+    which is more than 1% of n, so groups of at most ``EXACT_GROUP_LIMIT``
+    values take the exact nearest rank instead, ranked inside each small
+    group only.
+    """
+    rows = df.where(F.col(col).isNotNull())
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_values"))
+    small = counts.where(F.col("num_values") <= EXACT_GROUP_LIMIT)
+    large = counts.where(F.col("num_values") > EXACT_GROUP_LIMIT).select(*keys)
+
+    sketched = (
+        rows.join(large, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("num_values"), F.percentile_approx(col, list(quantiles), accuracy).alias("_q"))
+        .select(*keys, "num_values", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    )
+
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(col))
+    ranked = rows.join(small, keys).withColumn("_r", rank)
+
+    def nearest(q):
+        target = F.least(F.greatest(F.floor(F.col("num_values") * F.lit(float(q)) + F.lit(0.5)), F.lit(1)),
+                         F.col("num_values"))
+        return F.max(F.when(F.col("_r") == target, F.col(col)))
+
+    exact = ranked.groupBy(*keys, "num_values").agg(*[nearest(q).alias(n) for q, n in zip(quantiles, names)])
+    return sketched.unionByName(exact)
+
+
 def approx_request_percentiles(traffic: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median, p95 and p99 of hourly requests per region, rank error about 1/accuracy."""
-    return (
-        traffic.where(F.col("requests").isNotNull())
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("num_values"), F.percentile_approx("requests", QUANTILES, accuracy).alias("q"))
-        .select("region", "num_values", *[F.col("q")[i].cast("long").alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
+    """Median, p95 and p99 of hourly requests per region, within 1% of n in rank."""
+    out = grouped_quantiles(traffic, ["region"], "requests", accuracy=accuracy)
+    return out.select("region", "num_values", *[F.col(n).cast("long").alias(n) for n in ("p50", "p95", "p99")]) \
         .orderBy("region")
-    )
 
 
 def approx_latency_percentiles(latency: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Median, p95 and p99 of probed latency per ordered pair, spikes included."""
-    return (
-        latency.where(F.col("latency_ms").isNotNull())
-        .groupBy("region1", "region2")
-        .agg(F.count(F.lit(1)).alias("num_values"), F.percentile_approx("latency_ms", QUANTILES, accuracy).alias("q"))
-        .select("region1", "region2", "num_values",
-                *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p95", "p99"])])
-        .orderBy("region1", "region2")
-    )
+    out = grouped_quantiles(latency, ["region1", "region2"], "latency_ms", accuracy=accuracy)
+    return out.select("region1", "region2", "num_values", "p50", "p95", "p99").orderBy("region1", "region2")
 
 
 def approx_service_request_median(traffic: DataFrame, accuracy: int = 10000) -> DataFrame:
