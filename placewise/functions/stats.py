@@ -29,7 +29,7 @@ def pooled_t_test(n1: Column, m1: Column, v1: Column, n2: Column, m2: Column, v2
     """Pooled-variance two-sample t test from counts, means and sample variances.
 
     Returns columns (t_statistic, df, p_value, is_significant).  t, p and the
-    verdict are NULL when the pooled variance is 0 or df < 1.
+    significance flag are NULL when the pooled variance is 0 or df < 1.
     """
     n1d, n2d = n1.cast("double"), n2.cast("double")
     df = (n1 + n2 - 2).cast("long")
