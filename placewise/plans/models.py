@@ -70,6 +70,8 @@ def fitted_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) ->
         folder = new_run_folder(spark, "latency_model")
         model.write().save(f"{folder}/model")
         models.feature_importance(model, LATENCY_FEATURES, "latency", spark).write.parquet(f"{folder}/importances")
+        # Later reads of the split come from the checkpoint, not from memory.
+        rows.unpersist()
         _FITTED[key] = Fitted(model, train, test, folder)
     return _FITTED[key]
 
@@ -91,6 +93,7 @@ def fitted_strategy_model(spark: SparkSession, data_dir: str, seed: int = 42) ->
         model = models.fit_strategy_model(train, seed)
         model.write().save(f"{folder}/model")
         models.feature_importance(model, STRATEGY_FEATURES, "strategy", spark).write.parquet(f"{folder}/importances")
+        split.unpersist()
         _FITTED[key] = Fitted(model, train, test, folder)
     return _FITTED[key]
 
