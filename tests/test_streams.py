@@ -70,3 +70,26 @@ def test_stream_resumes_when_new_files_arrive(spark, odd, tmp_path, name, table,
     job(spark, str(data_dir)).collect()
     pq.write_table(rows.slice(half), data_dir / f"{table}-0002.parquet")
     assert_same_rows(job(spark, str(data_dir)), duck(odd), sql, rel=1e-7)
+
+
+def test_side_tables_hold_the_set_aside_rows(spark, odd):
+    import duckdb
+    from pyspark.sql import functions as F
+
+    streams.stream_hourly_region_requests(spark, odd).collect()
+    streams.latest_placement_state(spark, odd).collect()
+    hourly = streams._folder(spark, "hourly_region_requests", odd)
+    state = streams._folder(spark, "latest_placement_state", odd)
+    late = spark.read.parquet(f"{hourly}/late_rows")
+    quarantine = spark.read.parquet(f"{state}/quarantine")
+    con = duckdb.connect()
+    n_late = con.execute(f"""SELECT count(*) FROM read_parquet('{odd}/traffic_patterns.parquet')
+                             WHERE received_at > "timestamp" + INTERVAL 6 HOUR""").fetchone()[0]
+    assert late.count() == n_late
+    assert late.where("received_at <= timestamp + INTERVAL 6 HOURS").count() == 0
+    raw = spark.read.parquet(f"{odd}/service_placement.parquet").count()
+    kept = duck(odd).execute(f"SELECT count(*) FROM ({streams.PARSE_PLACEMENT_SQL})").fetchone()[0]
+    # The odd table arrives as one file, so one batch quarantines all rows without a valid day.
+    first = quarantine.agg(F.min("batch_id")).first()[0]
+    assert quarantine.where(F.col("batch_id") == first).count() == raw - kept
+    assert quarantine.where("reason IS NULL").count() == 0
