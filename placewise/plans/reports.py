@@ -141,6 +141,12 @@ def latency_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latency_pivot(Inputs(spark, data_dir).latency)
 
 
+LATENCY_PIVOT_SQL = f"""
+WITH {LATENCY_CTE}
+PIVOT (SELECT region1, region2, latency_ms FROM l) ON region2 USING avg(latency_ms) GROUP BY region1
+ORDER BY region1"""
+
+
 def placement_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per catalogued service: regions ever used and mean placement latency and errors."""
     inp = Inputs(spark, data_dir)

@@ -28,6 +28,7 @@ CASES = [
     ("late_arrivals", reports.LATE_ARRIVALS_SQL, False),
     ("placement_health_by_region", reports.PLACEMENT_HEALTH_BY_REGION_SQL, False),
     ("table_row_counts", reports.TABLE_ROW_COUNTS_SQL, False),
+    ("latency_pivot", reports.LATENCY_PIVOT_SQL, False),
 ]
 
 
