@@ -11,17 +11,25 @@ rows are printed.
 
 import argparse
 import importlib
+import inspect
 
 from placewise.session import build_session
 
 MODULES = ["reports", "features", "experiment", "models", "jobs", "streams"]
 
 
+def is_job(fn) -> bool:
+    """A job is a public function taking exactly (spark, data_dir)."""
+    if not inspect.isfunction(fn) or fn.__name__.startswith("_"):
+        return False
+    return list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+
+
 def find_job(name: str):
     for module in MODULES:
         mod = importlib.import_module(f"placewise.plans.{module}")
         fn = getattr(mod, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if fn is not None and is_job(fn):
             return fn
     raise SystemExit(f"unknown job: {name}")
 
