@@ -34,3 +34,13 @@ def test_sql_over_named_tables(spark, sf001):
                      prefix="t_").collect()
     assert all(r.region == r.region.strip().lower() for r in rows)
     assert sum(r.n for r in rows) == spark.read.parquet(f"{sf001}/traffic_patterns.parquet").count()
+
+
+def test_command_line_finds_only_jobs():
+    from placewise.__main__ import find_job
+
+    assert find_job("strategy_scorecard") is experiment.strategy_scorecard
+    with pytest.raises(SystemExit):
+        find_job("scorecard_sql")
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
