@@ -16,13 +16,15 @@ OUTPUT_DIR_KEY = "placewise.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the session names."""
-    path = None
-    try:
-        path = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        path = None
-    path = path or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the session names, the same in every session that names it.
+
+    ``SparkContext.getCheckpointDir()`` ends in a folder of its own for each
+    session, so only its parent serves when no setting names the folder.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        own = spark.sparkContext.getCheckpointDir()
+        path = own.rstrip("/").rpartition("/")[0] if own else None
     if not path:
         raise RuntimeError(
             "No shared folder configured: set spark.checkpoint.dir (or "
