@@ -1,8 +1,9 @@
 """Helpers shared by the text operators: saved tables, byte views of Arrow columns, word hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -94,3 +95,52 @@ def word_hashes(data: np.ndarray, window: int = 1 << 20) -> np.ndarray:
         found.append(span_hashes(part, edges[::2], edges[1::2]))
         at += len(part)
     return np.concatenate(found)
+
+
+def text_blocks(df: pd.DataFrame, chars: int = 1 << 20) -> Iterator[pd.DataFrame]:
+    """Runs of rows whose ``text`` holds about ``chars`` characters, or one longer text."""
+    blocks = np.cumsum(df["text"].str.len().to_numpy(dtype=np.int64)) // chars
+    edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(df)]
+    for a, b in zip(edges, edges[1:]):
+        if b > a:
+            yield df.iloc[a:b]
+
+
+class WordIds:
+    """Token ids of whole texts, where the ids of a text are those of its words in order.
+
+    ``words`` parts a text and ``encode_words`` gives the ids of new words.  The
+    ids of each distinct word are found once and kept, until there are more
+    than ``limit`` words.
+    """
+
+    def __init__(self, words: Callable[[str], list[str]], encode_words: Callable[[list[str]], list], limit: int = 300_000):
+        self.words, self.encode_words, self.limit = words, encode_words, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.places, self.ids, self.sizes, self.starts, self.used = {}, np.empty(1 << 20, np.uint32), [], [], 0
+
+    def _learn(self, words: set[str]) -> None:
+        new = [w for w in words if w not in self.places]
+        for word, ids in zip(new, self.encode_words(new) if new else []):
+            while self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.places[word] = len(self.sizes)
+            self.starts.append(self.used)
+            self.sizes.append(len(ids))
+            self.used += len(ids)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.places) > self.limit:
+            self._clear()
+        words = [self.words(t) for t in texts]
+        self._learn(set().union(*words))
+        starts, sizes, out = np.array(self.starts, dtype=np.int64), np.array(self.sizes, dtype=np.int64), []
+        for each in words:
+            at = np.fromiter(map(self.places.__getitem__, each), np.int64, len(each))
+            size = sizes[at]
+            ends = np.cumsum(size)
+            out.append(self.ids[np.repeat(starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
+        return out
