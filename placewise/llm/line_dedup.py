@@ -46,12 +46,13 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .where("chunk.lines > 1").select("id", "key", "pos", F.xxhash64("chunk.text").alias("hash"), F.col("chunk.lines").alias("lines"), F.col("chunk.text").alias("text")))
     place = F.struct("id", "key", "pos")
     repeated = saved(chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1").select("hash", "first_id"), "repeated-chunks")
-    found = saved(chunks.join(repeated, "hash"), "repeated-texts")
+    # Repeated chunks grow with the corpus, so both joins with the texts merge, never broadcast.
+    found = saved(chunks.join(repeated.hint("merge"), "hash"), "repeated-texts")
     first = found.where("id = first_id").groupBy("hash").agg(F.min(F.struct(place.alias("place"), "text")).alias("first"))
     removed = found.join(first, "hash").where((F.col("text") == F.col("first.text")) & (place != F.col("first.place")))
     removed = removed.groupBy("key").agg(F.collect_set("pos").alias("gone"), F.sum("lines").alias("removed_lines"))
 
-    rows = base.join(removed.withColumnRenamed("key", "_key"), F.col("_d.key") == F.col("_key"), "left")
+    rows = base.join(removed.withColumnRenamed("key", "_key").hint("merge"), F.col("_d.key") == F.col("_key"), "left")
     kept = F.filter(_chunk_texts(F.col("_l.lines"), lines_per_chunk), lambda c, i: ~F.array_contains("gone", i))
     text = F.when(F.col("gone").isNull(), F.col("_d.text")).otherwise(F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
     return lined(rows).select(

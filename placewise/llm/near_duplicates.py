@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         shared.join(hubs, "key").where("id != v").groupBy(F.col("id").alias("u"), "v").agg(F.max("v_score").alias("v_score")), "pairs")
 
     wanted = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
-    texts = saved(docs.join(wanted, "id", "left_semi"), "candidate-texts")
+    # The candidates grow with the corpus, so their ids are merged with the texts, never broadcast.
+    texts = saved(docs.join(wanted.hint("merge"), "id", "left_semi"), "candidate-texts")
 
     # First each document against its best-connected partner; then only pairs that are still apart.
     best = pairs.groupBy("u").agg(F.max(F.struct("v_score", (-F.col("v")).alias("minus_v"))).alias("b")).select("u", (-F.col("b.minus_v")).alias("v"))
