@@ -114,22 +114,23 @@ class WordIds:
     than ``limit`` words.
     """
 
-    def __init__(self, words: Callable[[str], list[str]], encode_words: Callable[[list[str]], list], limit: int = 300_000):
+    def __init__(self, words: Callable[[str], list[str]], encode_words: Callable[[list[str]], list], limit: int = 800_000):
         self.words, self.encode_words, self.limit = words, encode_words, limit
         self._clear()
 
     def _clear(self) -> None:
-        self.places, self.ids, self.sizes, self.starts, self.used = {}, np.empty(1 << 20, np.uint32), [], [], 0
+        self.places, self.ids, self.used = {}, np.empty(1 << 20, np.uint32), 0
+        self.starts, self.sizes = np.empty(1 << 16, np.int64), np.empty(1 << 16, np.int64)
 
     def _learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.places]
-        for word, ids in zip(new, self.encode_words(new) if new else []):
+        while len(self.places) + len(new) > len(self.sizes):
+            self.starts, self.sizes = (np.concatenate([a, np.empty_like(a)]) for a in (self.starts, self.sizes))
+        for n, (word, ids) in enumerate(zip(new, self.encode_words(new) if new else []), len(self.places)):
             while self.used + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
             self.ids[self.used : self.used + len(ids)] = ids
-            self.places[word] = len(self.sizes)
-            self.starts.append(self.used)
-            self.sizes.append(len(ids))
+            self.places[word], self.starts[n], self.sizes[n] = n, self.used, len(ids)
             self.used += len(ids)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -137,10 +138,10 @@ class WordIds:
             self._clear()
         words = [self.words(t) for t in texts]
         self._learn(set().union(*words))
-        starts, sizes, out = np.array(self.starts, dtype=np.int64), np.array(self.sizes, dtype=np.int64), []
+        out = []
         for each in words:
             at = np.fromiter(map(self.places.__getitem__, each), np.int64, len(each))
-            size = sizes[at]
+            size = self.sizes[at]
             ends = np.cumsum(size)
-            out.append(self.ids[np.repeat(starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
+            out.append(self.ids[np.repeat(self.starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
         return out
