@@ -15,6 +15,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,9 @@ SEQUENCE_LENGTH = 2048
 GROUPS, LARGE = 400, 0.4
 
 
+@cache
 def word_ids(path: str) -> WordIds:
-    """Token ids of whole texts from a tokenizer whose tokens never span white space."""
+    """Token ids of whole texts from a tokenizer whose tokens never span white space; one for all tasks of a process."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -15,6 +15,7 @@ alone, each distinct one once.
 
 import os
 import re
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -100,7 +101,7 @@ class PieceModel:
                 end += 1
             found += self._encode_block(words[at:end])
             at = end
-        if len(self.checked) > 2_000_000:
+        if len(self.checked) > 300_000:
             self.checked.clear()
         return found
 
@@ -159,6 +160,7 @@ class PieceModel:
     def _spelled(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode("utf-8", "replace")]
 
+    @cached_property
     def encoder(self) -> WordIds:
         """Encoder of whole texts; a space is put before each text that is not empty."""
         pattern = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
@@ -166,17 +168,23 @@ class PieceModel:
         def words(text: str) -> list[str]:
             return pattern.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
-        return WordIds(words, self.encode_words)
+        return WordIds(words, self.encode_words, limit=300_000)
 
     def decode(self, ids) -> str:
         """The text of token ids, without the space put before it."""
         return b"".join(map(self.text.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
 
 
+@cache
+def piece_model(path: str) -> PieceModel:
+    """The model of a file, one for all tasks of a process."""
+    return PieceModel(path)
+
+
 def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, ids``: the token ids of every text; none for null and empty texts. ``model`` is a model file's path."""
     def run(frames):
-        encoder = PieceModel(model).encoder()
+        encoder = piece_model(model).encoder
         for df in frames:
             for block in text_blocks(df):
                 yield pd.DataFrame({"id": block["id"], "ids": [x.astype(np.int32) for x in encoder.encode(block["text"].tolist())]})
@@ -190,9 +198,11 @@ def decode_texts(tokens: DataFrame, model: str) -> DataFrame:
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema if f.name != "ids")
 
     def run(frames):
-        pieces = PieceModel(model)
+        pieces = piece_model(model)
         for df in frames:
-            yield df.drop(columns="ids").assign(text=[pieces.decode(x.tolist()) if x is not None else "" for x in df["ids"]])
+            for at in range(0, len(df), 1000):
+                part = df.iloc[at : at + 1000]
+                yield part.drop(columns="ids").assign(text=[pieces.decode(x.tolist()) if x is not None else "" for x in part["ids"]])
 
     return tokens.mapInPandas(run, f"{fields}, text string")
 
