@@ -19,38 +19,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def csv_scan(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV files that carry a header line, with a declared schema."""
-    return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def stream_file_pattern(name: str) -> str:
-    """File names a streamed table is read from: ``<name>.parquet`` and later
-    files dropped beside it, such as ``<name>-0002.parquet``."""
-    return f"{name}*.parquet"
-
-
-def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Batch read of every file a stream of the table reads."""
-    return (
-        spark.read.schema(RAW_TABLES[name])
-        .option("pathGlobFilter", stream_file_pattern(name))
-        .parquet(data_dir.rstrip("/"))
-    )
+def table_pattern(data_dir: str, name: str) -> str:
+    """``<name>.parquet``, a file or a folder, and later ones dropped beside it, such as ``<name>-0002.parquet``."""
+    return f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 32) -> DataFrame:
-    """Read one raw table as a stream of its files, oldest file first.
+    """Read one raw table as a stream of its files (``table_pattern``).
 
-    Files landing beside it (``stream_file_pattern``) are picked up by later
-    micro-batches of at most ``files_per_trigger`` files each;
-    progress is kept in the query checkpoint.
+    A micro-batch takes at most ``files_per_trigger`` files; progress is kept
+    in the query checkpoint.  Files may come in any order.
     """
     return (
         spark.readStream.schema(RAW_TABLES[name])
-        .option("pathGlobFilter", stream_file_pattern(name))
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(data_dir.rstrip("/"))
+        .parquet(table_pattern(data_dir, name))
     )
 
 
@@ -76,8 +59,3 @@ def sql_query(spark: SparkSession, data_dir: str, text: str, prefix: str = "") -
     """Run Spark SQL over the normalized tables of ``data_dir`` registered as views."""
     register_views(spark, data_dir, prefix)
     return spark.sql(text)
-
-
-def lookup_table(spark: SparkSession, rows: list, schema) -> DataFrame:
-    """A small table from inline values, such as a price list or a parameter table."""
-    return spark.createDataFrame(rows, schema)

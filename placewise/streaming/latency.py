@@ -1,57 +1,23 @@
 """Streaming alerts on daily mean latency per region pair."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.functions.timeparts import event_instant
 from placewise.operators.cleaning import normalize_latency
-from placewise.sources.tables import stream_table, table_files
-from placewise.streaming.runner import run_available
-
-CLOSED_SCHEMA = "day date, region1 string, region2 string, avg_latency_ms double, samples bigint"
-
-
-def _daily(df: DataFrame) -> DataFrame:
-    return df.where(F.col("latency_ms").isNotNull())
+from placewise.sources.tables import stream_table
+from placewise.streaming.runner import running_totals
 
 
-def latency_alerts(spark: SparkSession, data_dir: str, folder: str, threshold: float = 100.0,
-                   lateness: str = "1 day") -> DataFrame:
+def latency_alerts(spark: SparkSession, data_dir: str, folder: str, threshold: float = 100.0) -> DataFrame:
     """Alert for each ordered pair and day whose mean probed latency exceeds ``threshold``.
 
-    Probes are aggregated per pair and calendar day under an event-time
-    watermark (probes more than ``lateness`` behind the newest probe seen are
-    too late to count).  When a day closes, every pair's mean for it is
-    appended once to ``closed_days``, an exactly-once file sink, and the
-    alerts are the closed days above the threshold, so each alert is emitted
-    once and a restart resumes from the checkpoint without repeating any.
-    Days still open at the end of the available input are reported from
-    their probes so far.
+    Probes may arrive in any order: sums per pair and calendar day are kept
+    for good (pairs are few), and the alerts follow from all probes received
+    by the end of the run.  A restart resumes without reading a probe twice.
     """
-    closed_path = f"{folder}/closed_days"
-    probes = _daily(normalize_latency(stream_table(spark, data_dir, "regional_latency")))
-    days = (
-        probes.withColumn("event_time", event_instant("timestamp"))
-        .withWatermark("event_time", lateness)
-        # The window and the calendar day of the wall-clock time are the same day.
-        .groupBy(F.window("event_time", "1 day"), F.to_date("timestamp").alias("day"), "region1", "region2")
-        .agg(F.avg("latency_ms").alias("avg_latency_ms"), F.count(F.lit(1)).alias("samples"))
-        .select("day", "region1", "region2", "avg_latency_ms", "samples")
-    )
-    run_available(days.writeStream.outputMode("append").format("parquet").option("path", closed_path),
-                  f"{folder}/checkpoint")
-    closed = spark.read.schema(CLOSED_SCHEMA).parquet(closed_path)
-    # Read as a value first so the bound reaches the Parquet scan as a pushed filter.
-    newest_closed = closed.agg(F.max("day")).first()[0]
-    tail = table_files(spark, data_dir, "regional_latency")
-    if newest_closed is not None:
-        tail = tail.where(F.col("timestamp") >= F.lit(newest_closed + datetime.timedelta(days=1)).cast("timestamp_ntz"))
-    still_open = (
-        _daily(normalize_latency(tail))
-        .withColumn("day", F.to_date("timestamp"))
-        .groupBy("day", "region1", "region2")
-        .agg(F.avg("latency_ms").alias("avg_latency_ms"), F.count(F.lit(1)).alias("samples"))
-    )
-    return closed.unionByName(still_open).where(F.col("avg_latency_ms") > F.lit(float(threshold)))
+    probes = normalize_latency(stream_table(spark, data_dir, "regional_latency")).where("latency_ms IS NOT NULL")
+    days = probes.groupBy(F.to_date("timestamp").alias("day"), "region1", "region2").agg(
+        F.sum("latency_ms").alias("total_ms"), F.count(F.lit(1)).alias("samples"))
+    totals = running_totals(days, ["day", "region1", "region2"], folder)
+    mean = F.col("total_ms") / F.col("samples")
+    return totals.where(mean > threshold).select("day", "region1", "region2", mean.alias("avg_latency_ms"), "samples")

@@ -19,6 +19,26 @@ def run_available(writer: DataStreamWriter, checkpoint: str, name: str | None =
         raise RuntimeError(f"stream {name or checkpoint} failed: {query.exception()}")
 
 
+def running_totals(running: DataFrame, keys: list[str], folder: str) -> DataFrame:
+    """Run a streaming aggregation over all available input and return the newest total of every key.
+
+    The state store under ``folder`` keeps one row per key.  Each micro-batch
+    appends the keys it changed, with their new totals and the batch id, to
+    the ``updates`` table; a batch replayed after a failure appends identical
+    rows, which the read collapses.  No row is ever too late to count.
+    """
+    updates, spark = f"{folder}/updates", running.sparkSession
+    values = [c for c in running.columns if c not in keys]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in running.schema) + ", batch_id bigint"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(updates)
+
+    run_available(running.writeStream.outputMode("update").foreachBatch(append), f"{folder}/checkpoint")
+    log = spark.read.schema(schema).parquet(updates)
+    return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("t")).select(*keys, "t.*")
+
+
 COMMITS_SCHEMA = "version bigint, path string"
 
 
@@ -35,7 +55,9 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
         if below is not None:
             commits = commits.where(F.col("version") < below)
         row = commits.orderBy(F.desc("version"), "path").select("path").first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0] if row else None
 

@@ -1,12 +1,11 @@
-"""Streaming jobs over traffic rows arriving in order of ``received_at``."""
+"""Streaming jobs over traffic rows, in whatever order their files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.functions.timeparts import event_instant
 from placewise.operators.cleaning import normalize_traffic
-from placewise.sources.tables import stream_table, table_files
-from placewise.streaming.runner import run_available
+from placewise.sources.tables import stream_table
+from placewise.streaming.runner import run_available, running_totals
 
 
 def _on_time(allowed_hours: float):
@@ -17,85 +16,32 @@ def _on_time(allowed_hours: float):
 def running_region_totals(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """Keep running request totals and service counts per region as traffic streams in.
 
-    The streaming aggregation keeps one state row per (region, service) in
-    the checkpointed state store (combined map-side, so a hot service costs
-    one row per task, not its rows).  Each micro-batch appends the keys it
-    changed, with their new running totals and the batch id, to the
-    ``updates`` table.  The result reads the newest total of every key and
-    sums per region; a batch replayed after a failure appends identical rows,
-    which the read collapses, so every row counts once.
+    Totals are kept per region and service (combined map-side, so a hot
+    service costs one row per task, not its rows) and summed per region.
     """
-    updates = f"{folder}/updates"
-
-    def append_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(updates)
-
     running = (
         normalize_traffic(stream_table(spark, data_dir, "traffic_patterns"))
         .groupBy("region", "service_id")
         .agg(F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("rows"))
     )
-    run_available(running.writeStream.outputMode("update").foreachBatch(append_updates), f"{folder}/checkpoint")
-    return region_totals_from_updates(spark, updates)
-
-
-def region_totals_from_updates(spark: SparkSession, updates: str) -> DataFrame:
-    """Per region totals from the newest running total of each (region, service)."""
-    log = spark.read.schema(
-        "region string, service_id bigint, requests bigint, rows bigint, batch_id bigint").parquet(updates)
-    latest = log.groupBy("region", "service_id").agg(
-        F.max_by(F.struct("requests", "rows"), "batch_id").alias("t"))
-    return latest.groupBy("region").agg(
-        F.coalesce(F.sum("t.requests"), F.lit(0)).cast("long").alias("total_requests"),
-        F.sum("t.rows").cast("long").alias("num_rows"),
+    return running_totals(running, ["region", "service_id"], folder).groupBy("region").agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests"),
+        F.sum("rows").cast("long").alias("num_rows"),
         F.count(F.lit(1)).alias("num_services"),
     ).orderBy("region")
 
 
 def hourly_region_requests(spark: SparkSession, data_dir: str, folder: str, allowed_hours: float = 6.0) -> DataFrame:
-    """Hourly request totals per region from on-time rows, closing each hour after it.
+    """Hourly request totals per region from on-time rows.
 
-    A row is on time when it arrives within ``allowed_hours`` of its hour.
-    On-time rows feed an event-time aggregation with a watermark of
-    ``allowed_hours``: once the stream has seen measurements that far past an
-    hour, the hour is closed, appended once to ``closed_hours`` (an
-    exactly-once file sink) and dropped from state.  Late rows go unchanged
-    to the ``late_rows`` side table.  The result is the closed hours plus,
-    for hours still open at the end of the available input, totals of their
-    on-time rows.
+    A row is on time when it was received within ``allowed_hours`` of its hour,
+    in whichever file and order it is read.  Totals per region and hour are
+    kept for good; late rows go unchanged to the ``late_rows`` side table.
     """
-    closed_path = f"{folder}/closed_hours"
-    late_path = f"{folder}/late_rows"
     source = stream_table(spark, data_dir, "traffic_patterns")
     on_time = _on_time(allowed_hours)
-
-    hours = (
-        normalize_traffic(source).where(on_time)
-        .withColumn("event_time", event_instant("timestamp"))
-        .withWatermark("event_time", f"{int(allowed_hours * 3600)} seconds")
-        .groupBy("region", "event_time", "timestamp")
-        .agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests"),
-             F.count(F.lit(1)).alias("num_rows"))
-        .drop("event_time")
-    )
-    run_available(hours.writeStream.outputMode("append").format("parquet").option("path", closed_path),
-                  f"{folder}/checkpoint_hours")
-    run_available(source.where(~on_time).writeStream.outputMode("append").format("parquet").option("path", late_path),
-                  f"{folder}/checkpoint_late")
-
-    closed = spark.read.schema(
-        "region string, timestamp timestamp_ntz, total_requests bigint, num_rows bigint").parquet(closed_path)
-    # Read as a value first so the bound reaches the Parquet scan as a pushed
-    # filter and only row groups with newer hours are read.
-    newest_closed = closed.agg(F.max("timestamp")).first()[0]
-    tail = table_files(spark, data_dir, "traffic_patterns")
-    if newest_closed is not None:
-        tail = tail.where(F.col("timestamp") > F.lit(newest_closed).cast("timestamp_ntz"))
-    still_open = (
-        normalize_traffic(tail)
-        .where(on_time)
-        .groupBy("region", "timestamp")
-        .agg(F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests"),
-             F.count(F.lit(1)).alias("num_rows"))
-    )
-    return closed.unionByName(still_open)
+    hours = normalize_traffic(source).where(on_time).groupBy("region", "timestamp").agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests"), F.count(F.lit(1)).alias("num_rows"))
+    late = source.where(~on_time).writeStream.outputMode("append").format("parquet").option("path", f"{folder}/late_rows")
+    run_available(late, f"{folder}/checkpoint_late")
+    return running_totals(hours, ["region", "timestamp"], folder)
