@@ -86,10 +86,10 @@ def latency_training_set(placement: DataFrame, services: DataFrame, profile: Dat
     return joined.select(*[cols.get(c, F.col(c)) for c in order])
 
 
-def latency_features(training_set: DataFrame) -> DataFrame:
-    """The nine features and the label as doubles, finite rows only."""
+def latency_features(training_set: DataFrame, keep: tuple = ()) -> DataFrame:
+    """The nine features and the label as doubles, finite rows only; ``keep`` names columns to pass on."""
     cols = LATENCY_FEATURES + [LATENCY_LABEL]
-    out = training_set.select("service_id", "region", *[F.col(c).cast("double").alias(c) for c in cols])
+    out = training_set.select("service_id", "region", *[F.col(c).cast("double").alias(c) for c in cols], *keep)
     cond = finite(cols[0])
     for c in cols[1:]:
         cond = cond & finite(c)

@@ -278,7 +278,10 @@ SELECT label, label_source, count(*) AS num_rows FROM st GROUP BY label, label_s
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latency feature rows with a seeded, partition-independent 80/20 assignment."""
-    return sampling.train_test_split(latency_features(spark, data_dir), test=0.2, seed=42)
+    # Drawn from raw placement values: means and deviations may differ in their last bit with the partitioning.
+    raw = ["service_id", "region", "timestamp", "instances", "avg_latency_ms", "error_rate"]
+    rows = sampling.train_test_split(latency_training_set(spark, data_dir), test=0.2, seed=42, keys=raw)
+    return features.latency_features(rows, keep=("is_test",))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def test_train_test_split_laws(spark, sf001):
     share = split.where("is_test").count() / n
     assert n >= 10000 and abs(share - 0.2) <= 0.015
     shuffled = sampling.train_test_split(rows.repartition(11).orderBy(F.rand(3)), test=0.2, seed=42)
-    assert split.exceptAll(shuffled).count() == 0
+    assert sampling.train_test_split(rows, test=0.2, seed=42).exceptAll(shuffled).count() == 0
     other = sampling.train_test_split(rows, test=0.2, seed=7)
     assert split.exceptAll(other).count() > 0
 
@@ -58,3 +58,15 @@ def test_training_set_falls_back_to_median_split(spark):
     assert set(rows) == set(range(1, 8))
     assert {r.label_source for r in rows.values()} == {"median_traffic"}
     assert [rows[i].label for i in range(1, 8)] == [0, 0, 0, 0, 1, 1, 1]
+
+
+def test_split_ignores_how_the_tables_are_stored(spark, odd, tmp_path):
+    from placewise.plans import features as jobs
+    from placewise.schemas import RAW_TABLES
+
+    for n, name in enumerate(RAW_TABLES):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(5 + n, F.rand(n)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    sides = [
+        sorted(map(str, jobs.train_test_split(spark, folder).select("service_id", "region", "avg_latency_ms", "is_test").collect()))
+        for folder in (odd, str(tmp_path))]
+    assert sides[0] == sides[1]
