@@ -92,7 +92,7 @@ class PieceModel:
         self.known[slots[missing]], self.fits[slots[missing]] = keys[missing], out[missing]
         return out
 
-    def encode_words(self, words: list[str], chars: int = 1 << 18) -> list[list[int]]:
+    def encode_words(self, words: list[str], chars: int = 1 << 17) -> list[list[int]]:
         found, at = [], 0
         while at < len(words):
             end, size = at, 0
