@@ -13,7 +13,8 @@ Sketches are cut into bands, and documents that share a band become candidates:
 documents with equal sets first collapse to one, then the members of a shared
 band are compared with one well-connected member, a different one in each band,
 so candidates grow with the rows and not with the square of a group.  Only
-candidates whose full sets are similar enough are linked.
+candidates whose full sets are similar enough are linked.  Bands left with
+several components are compared again with other members until no link is new.
 """
 
 import numpy as np
@@ -119,20 +120,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketches = saved(docs.mapInArrow(_sketches(width, bands, band_rows), "id long, n_shingles long, digest binary, keys array<long>"), "sketches")
     classes = saved(sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")), "classes")
 
-    rows = sketches.select("id", "digest", "keys").join(classes, "digest").where("id = first").select("id", F.explode("keys").alias("key"))
+    rows = (
+        sketches.select("id", "digest", "keys", F.col("n_shingles").alias("size")).join(classes, "digest").where("id = first")
+        .select("id", "size", F.explode("keys").alias("key")))
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(rows.join(shared, "key"), "shared-bands")
     score = shared.groupBy("id").agg(F.sum("n").alias("score"))
     scored = shared.join(score, "id")
+    # Sets of too different sizes cannot be similar enough, whatever they hold.
+    alike = F.least("size", "v_size") * 100 >= F.greatest("size", "v_size") * percent
     # In each band a different quarter of the members is preferred as hub.
-    rank = F.struct((F.pmod(F.xxhash64("id", "key"), F.lit(4)) == 0).alias("own"), "score", (-F.col("id")).alias("minus_id"))
-    hubs = scored.groupBy("key").agg(F.max(rank).alias("hub")).select("key", (-F.col("hub.minus_id")).alias("v"), F.col("hub.score").alias("v_score"))
+    rank = F.struct((F.pmod(F.xxhash64("id", "key"), F.lit(4)) == 0).alias("own"), "score", (-F.col("id")).alias("minus_id"), "size")
+    hubs = scored.groupBy("key").agg(F.max(rank).alias("hub")).select(
+        "key", (-F.col("hub.minus_id")).alias("v"), F.col("hub.score").alias("v_score"), F.col("hub.size").alias("v_size"))
     pairs = saved(
-        shared.join(hubs, "key").where("id != v").groupBy(F.col("id").alias("u"), "v").agg(F.max("v_score").alias("v_score")), "pairs")
+        shared.join(hubs, "key").where("id != v").where(alike).groupBy(F.col("id").alias("u"), "v").agg(F.max("v_score").alias("v_score")), "pairs")
 
-    wanted = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
     # The candidates grow with the corpus, so their ids are merged with the texts, never broadcast.
-    texts = saved(docs.join(wanted.hint("merge"), "id", "left_semi"), "candidate-texts")
+    texts = saved(docs.join(shared.select("id").distinct().hint("merge"), "id", "left_semi"), "candidate-texts")
 
     # First each document against its best-connected partner; then only pairs that are still apart.
     best = pairs.groupBy("u").agg(F.max(F.struct("v_score", (-F.col("v")).alias("minus_v"))).alias("b")).select("u", (-F.col("b.minus_v")).alias("v"))
@@ -143,8 +148,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .join(labels.select(F.col("node").alias("u"), F.col("component").alias("cu")), "u", "left")
         .join(labels.select(F.col("node").alias("v"), F.col("component").alias("cv")), "v", "left")
         .where("coalesce(cu, u) != coalesce(cv, v)").select("u", "v"))
-    more = _links(apart, texts, width, percent)
-    labels = connected_components(links.unionByName(more))
+    labels = connected_components(links.unionByName(_links(apart, texts, width, percent)))
+
+    # Bands may still hold several components.  A member of the smallest one becomes the hub of the
+    # others, which finds links between documents that are both far from the hubs before; this is
+    # repeated until it finds none.
+    compared = pairs.select("u", "v")
+    while True:
+        members = shared.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", "key").alias("draw"), "id", "size")).alias("pick"))
+        hubs = parts.groupBy("key").agg(F.count("*").alias("parts"), F.min(F.struct("n", "pick", "component")).alias("hub")).where("parts > 1").select(
+            "key", F.col("hub.pick.id").alias("v"), F.col("hub.pick.size").alias("v_size"), F.col("hub.component").alias("v_component"))
+        new = members.join(hubs, "key").where("component != v_component").where(alike).select(F.col("id").alias("u"), "v").distinct()
+        new = saved(
+            new.join(compared, ["u", "v"], "left_anti").join(compared.select(F.col("v").alias("u"), F.col("u").alias("v")), ["u", "v"], "left_anti"),
+            "pairs-apart")
+        found = saved(_links(new, texts, width, percent), "links-apart")
+        if found.isEmpty():
+            break
+        compared = compared.unionByName(new)
+        labels = connected_components(labels.select(F.col("node").alias("u"), F.col("component").alias("v")).unionByName(found))
 
     component = F.coalesce("component", "first", "id")
     return (
