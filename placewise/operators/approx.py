@@ -8,7 +8,6 @@ costs no more memory than any other.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 QUANTILES = [0.5, 0.95, 0.99]
 
@@ -20,44 +19,28 @@ def approx_distinct_services_by_region(traffic: DataFrame, rsd: float = 0.01) ->
     ).orderBy("region")
 
 
-# Groups up to this many values get exact nearest-rank quantiles; above it
-# the sketch's rank error (about n / accuracy plus one) is far inside 1% of n.
-EXACT_GROUP_LIMIT = 1000
+# The sketch is read at this many evenly spaced shares, to pick from.
+GRID_STEPS = 2000
 
 
 def grouped_quantiles(df: DataFrame, keys: list, col: str, quantiles=QUANTILES, names=("p50", "p95", "p99"),
                       accuracy: int = 10000) -> DataFrame:
     """Per group: ``num_values`` and, for each quantile q, a value of ``col`` at a rank close to q n.
 
-    Large groups use ``percentile_approx`` (mergeable sketches, combined
-    map-side, so a hot group costs no more memory than any other).  For small
-    groups the sketch's convention (rank ceil(q n)) can be a whole rank off,
-    which is more than 1% of n, so groups of at most ``EXACT_GROUP_LIMIT``
-    values take the exact nearest rank instead, ranked inside each small
-    group only.
+    One mergeable sketch per group, combined before the shuffle, so a hot
+    group costs no more memory than any other.  The share asked of it is the
+    middle of the nearest rank r, (r - 0.5) / n, which gives that very rank in
+    small groups and one within 1% of n in all others.
     """
-    rows = df.where(F.col(col).isNotNull())
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_values"))
-    small = counts.where(F.col("num_values") <= EXACT_GROUP_LIMIT)
-    large = counts.where(F.col("num_values") > EXACT_GROUP_LIMIT).select(*keys)
-
-    sketched = (
-        rows.join(large, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("num_values"), F.percentile_approx(col, list(quantiles), accuracy).alias("_q"))
-        .select(*keys, "num_values", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-    )
-
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(col))
-    ranked = rows.join(small, keys).withColumn("_r", rank)
+    grid = F.percentile_approx(col, [i / GRID_STEPS for i in range(GRID_STEPS + 1)], accuracy)
+    n = F.col("num_values")
 
     def nearest(q):
-        target = F.least(F.greatest(F.floor(F.col("num_values") * F.lit(float(q)) + F.lit(0.5)), F.lit(1)),
-                         F.col("num_values"))
-        return F.max(F.when(F.col("_r") == target, F.col(col)))
+        rank = F.least(F.greatest(F.floor(n * F.lit(float(q)) + 0.5), F.lit(1)), n)
+        return F.col("_grid")[F.round((rank - 0.5) / n * GRID_STEPS).cast("int")]
 
-    exact = ranked.groupBy(*keys, "num_values").agg(*[nearest(q).alias(n) for q, n in zip(quantiles, names)])
-    return sketched.unionByName(exact)
+    return df.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("num_values"), grid.alias("_grid")).select(
+        *keys, "num_values", *[nearest(q).alias(name) for q, name in zip(quantiles, names)])
 
 
 def approx_request_percentiles(traffic: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -92,6 +92,16 @@ def complete_pair_matrix(pair_profile: DataFrame) -> DataFrame:
     return measured.unionByName(missing).orderBy("region1", "region2")
 
 
+def projected_requests(ts: str, multipliers: dict | None = None, weekend_factor: float = 0.7):
+    """Demand at hour ``ts`` from ``traffic_volume_rps`` and ``traffic_factor``, truncated."""
+    mult = multipliers or {"peak": 2.0, "night": 0.35, "shoulder": 1.0}
+    mult_col = F.element_at(F.create_map(*[x for k, v in mult.items() for x in (F.lit(k), F.lit(float(v)))]), daypart(ts))
+    week = F.when(is_weekend(ts), F.lit(float(weekend_factor))).otherwise(F.lit(1.0))
+    # Round away binary noise (11070 x 0.7 is 7748.999... in doubles)
+    # before casting, which truncates toward zero.
+    return F.round(F.col("traffic_volume_rps") * mult_col * week * F.col("traffic_factor"), 6).cast("long")
+
+
 def project_demand(services: DataFrame, rates: DataFrame, start: str = "2025-05-05 00:00:00", hours: int = 168,
                    multipliers: dict | None = None, weekend_factor: float = 0.7) -> DataFrame:
     """Hourly demand per service and priced region over a future horizon.
@@ -103,13 +113,9 @@ def project_demand(services: DataFrame, rates: DataFrame, start: str = "2025-05-
     broadcast only when its measured size allows); the hours of the horizon
     are then generated in place.
     """
-    mult = multipliers or {"peak": 2.0, "night": 0.35, "shoulder": 1.0}
     priced = rates.where(F.col("traffic_factor").isNotNull()).select("region", "traffic_factor").withColumn(
         "_idx", (F.row_number().over(Window.orderBy("region")) - 1).cast("int"))
     total = priced.select(F.count(F.lit(1))).scalar()
-    ts = F.col("_t")
-    mult_col = F.element_at(F.create_map(*[x for k, v in mult.items() for x in (F.lit(k), F.lit(float(v)))]), daypart(ts))
-    week = F.when(is_weekend(ts), F.lit(float(weekend_factor))).otherwise(F.lit(1.0))
     per_region = (
         services.where(F.col("traffic_volume_rps").isNotNull())
         .select("service_id", "traffic_volume_rps", F.explode(F.sequence(F.lit(0), total - 1)).alias("_idx"))
@@ -123,9 +129,6 @@ def project_demand(services: DataFrame, rates: DataFrame, start: str = "2025-05-
             "service_id",
             "region",
             F.col("_t").alias("timestamp"),
-            # Round away binary noise (11070 x 0.7 is 7748.999... in doubles)
-            # before casting, which truncates toward zero.
-            F.round(F.col("traffic_volume_rps") * mult_col * week * F.col("traffic_factor"), 6)
-            .cast("long").alias("requests"),
+            projected_requests("_t", multipliers, weekend_factor).alias("requests"),
         )
     )
