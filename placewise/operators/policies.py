@@ -3,9 +3,9 @@
 Random policies number the candidate regions 0..R-1 once, draw distinct
 indices per service (or per service and day) with seeded hashes, and attach
 the region names by an equi-join on the index.  No service-by-region product
-is built, nothing is carried through the driver, and the join is left to
-adaptive execution: the numbered region table is broadcast only when its
-measured size allows, and uniformly drawn indices cannot skew a shuffle join.
+is built.  The regions are counted first: a short list is broadcast, so the
+drawn rows stay where they are, and a longer one is joined by shuffle, with the
+same rows as result.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,10 @@ from pyspark.sql.window import Window
 from placewise.functions.draws import choose, sample_indices
 
 
+#: Regions up to this number are broadcast to the drawn rows.
+BROADCAST_REGIONS = 100_000
+
+
 def candidate_regions(latency: DataFrame) -> DataFrame:
     """Source regions of the probes that have at least one real measurement."""
     return latency.where(F.col("latency_ms").isNotNull()).select(F.col("region1").alias("region")).distinct()
@@ -36,8 +40,10 @@ def draw_regions(keyed: DataFrame, numbered: DataFrame, size, seed: int, purpose
     ``keys`` (column names) seed the draw, so the same rows draw the same
     regions under any partitioning.  Returns ``keyed``'s columns plus region.
     """
-    total = numbered.select(F.count(F.lit(1))).scalar()
-    picks = keyed.withColumn("_n", total).withColumn("_k", size).select(
+    total = numbered.count()
+    if total <= BROADCAST_REGIONS:
+        numbered = F.broadcast(numbered)
+    picks = keyed.withColumn("_n", F.lit(total)).withColumn("_k", size).select(
         *keyed.columns,
         F.explode(sample_indices(F.col("_n"), F.col("_k"), seed, purpose, *keys)).alias("_idx"),
     )

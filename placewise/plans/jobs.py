@@ -15,7 +15,7 @@ from placewise.plans.features import PARSE_PLACEMENT_SQL
 from placewise.plans.inputs import Inputs
 from placewise.schemas import RAW_TABLES, REGION_COLUMNS
 from placewise.sources import sinks
-from placewise.sources.storage import new_run_folder
+from placewise.sources.storage import latest_run, new_run_folder, record_run
 
 # --- load -------------------------------------------------------------------
 
@@ -38,8 +38,8 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each load writes a new run folder with one table per input (and the
     rejected placement rows, with their raw day text, under ``quarantine``)
-    and points the session views ``placewise_<table>`` at it, replacing any
-    earlier load.  Only placement rows without a valid day are rejected.
+    and points the session views ``placewise_<table>`` at it.  From then on
+    ``loaded_table`` reads this load instead of any earlier one.  Only placement rows without a valid day are rejected.
     """
     inp = Inputs(spark, data_dir)
     folder = new_run_folder(spark, "load_tables")
@@ -55,12 +55,21 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         rows_in = raw.select(F.count(F.lit(1))).scalar()
         parts.append(loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
             F.lit(name).alias("table_name"), rows_in.alias("rows_in"), "rows_loaded"))
+    record_run(spark, "load_tables", data_dir, folder)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("rows_rejected", F.col("rows_in") - F.col("rows_loaded"))
 
 
+def loaded_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One typed table of the last finished load of ``data_dir``, in this or an earlier session."""
+    folder = latest_run(spark, "load_tables", data_dir)
+    if folder is None:
+        raise LookupError(f"the tables of {data_dir} have not been loaded")
+    return spark.read.parquet(f"{folder}/tables/{name}")
+
+
 LOAD_TABLES_SQL = f"""
 WITH parsed AS ({PARSE_PLACEMENT_SQL})
 SELECT 'services' AS table_name, count(*) AS rows_in, count(*) AS rows_loaded, 0::BIGINT AS rows_rejected FROM services

@@ -1,8 +1,8 @@
 """Model jobs: fit, evaluate, persist, reload and score the two MLlib models.
 
-Fitting 100 boosting rounds is the slowest step of the whole library, so each
-session fits a model once per data folder and reuses it for scoring,
-importances and the reload check.  Training rows are checkpointed to the
+Training jobs always fit anew and save the model.  Scoring, importances and the
+reload check load the model saved last, in this or an earlier session, and fit
+one only if there is none.  Training rows are checkpointed to the
 shared checkpoint folder first, which cuts their lineage (the joins and
 aggregates that built them) so a lost executor recomputes from the
 checkpoint, not from the raw tables.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from placewise.operators import models, sampling
 from placewise.operators.features import LATENCY_FEATURES, LATENCY_LABEL, STRATEGY_FEATURES
 from placewise.plans import features as feature_jobs
-from placewise.sources.storage import new_run_folder
+from placewise.sources.storage import latest_run, new_run_folder, record_run
 
 
 @dataclass
@@ -25,14 +25,15 @@ class Fitted:
     model: PipelineModel
     train: DataFrame
     test: DataFrame
-    folder: str
 
 
-_FITTED: dict = {}
-
-
-def _key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), kind)
+def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
+    """The ``latency`` or ``strategy`` model saved last for these tables, fitted now if there is none."""
+    folder = latest_run(spark, f"{kind}_model", data_dir)
+    if folder:
+        return PipelineModel.load(f"{folder}/model")
+    fit = {"latency": fit_latency_model, "strategy": fit_strategy_model}[kind]
+    return fit(spark, data_dir, 42).model
 
 
 def _stable(df: DataFrame) -> DataFrame:
@@ -54,53 +55,46 @@ def _stable(df: DataFrame) -> DataFrame:
     return rows.persist()
 
 
-def fitted_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
-    """Fit (once per session and folder) the boosted-tree latency regressor.
+def fit_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
+    """Fit and save the boosted-tree latency regressor.
 
     Rows of ``latency_features`` are split 80/20 by a seeded per-row draw;
     the scaler and the trees are fitted on the 80% part only.  The fitted
     pipeline and its feature importances are written to a fresh run folder.
     """
-    key = _key(spark, data_dir, f"latency:{seed}")
-    if key not in _FITTED:
-        rows = _stable(feature_jobs.train_test_split(spark, data_dir))
-        train = rows.where(~F.col("is_test"))
-        test = rows.where(F.col("is_test"))
-        model = models.fit_latency_model(train, seed)
-        folder = new_run_folder(spark, "latency_model")
-        model.write().save(f"{folder}/model")
-        models.feature_importance(model, LATENCY_FEATURES, "latency", spark).write.parquet(f"{folder}/importances")
-        # Later reads of the split come from the checkpoint, not from memory.
-        rows.unpersist()
-        _FITTED[key] = Fitted(model, train, test, folder)
-    return _FITTED[key]
-
-
-def fitted_strategy_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
-    """Fit (once per session and folder) the class-weighted strategy forest.
+    rows = _stable(feature_jobs.train_test_split(spark, data_dir))
+    train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+    model = models.fit_latency_model(train, seed)
+    folder = new_run_folder(spark, "latency_model")
+    model.write().save(f"{folder}/model")
+    models.feature_importance(model, LATENCY_FEATURES, "latency", spark).write.parquet(f"{folder}/importances")
+    record_run(spark, "latency_model", data_dir, folder)
+    # Later reads of the split come from the checkpoint, not from memory.
+    rows.unpersist()
+    return Fitted(model, train, test)
+
+
+def fit_strategy_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
+    """Fit and save the class-weighted strategy forest.
 
     Class counts are written before training; the split is stratified 80/20.
     """
-    key = _key(spark, data_dir, f"strategy:{seed}")
-    if key not in _FITTED:
-        rows = feature_jobs.strategy_training_set(spark, data_dir)
-        split = _stable(sampling.stratified_split(rows, "label", "service_id", test=0.2, seed=seed))
-        folder = new_run_folder(spark, "strategy_model")
-        split.groupBy("label", "label_source").agg(F.count(F.lit(1)).alias("num_rows")).write.parquet(
-            f"{folder}/class_counts")
-        train = split.where(~F.col("is_test"))
-        test = split.where(F.col("is_test"))
-        model = models.fit_strategy_model(train, seed)
-        model.write().save(f"{folder}/model")
-        models.feature_importance(model, STRATEGY_FEATURES, "strategy", spark).write.parquet(f"{folder}/importances")
-        split.unpersist()
-        _FITTED[key] = Fitted(model, train, test, folder)
-    return _FITTED[key]
+    rows = feature_jobs.strategy_training_set(spark, data_dir)
+    split = _stable(sampling.stratified_split(rows, "label", "service_id", test=0.2, seed=seed))
+    folder = new_run_folder(spark, "strategy_model")
+    split.groupBy("label", "label_source").agg(F.count(F.lit(1)).alias("num_rows")).write.parquet(f"{folder}/class_counts")
+    train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
+    model = models.fit_strategy_model(train, seed)
+    model.write().save(f"{folder}/model")
+    models.feature_importance(model, STRATEGY_FEATURES, "strategy", spark).write.parquet(f"{folder}/importances")
+    record_run(spark, "strategy_model", data_dir, folder)
+    split.unpersist()
+    return Fitted(model, train, test)
 
 
 def train_latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the latency regressor and report held-out error: n_train, n_test, mse, rmse, mae, r2."""
-    fit = fitted_latency_model(spark, data_dir)
+    fit = fit_latency_model(spark, data_dir)
     scored = fit.model.transform(fit.test)
     metrics = models.regression_metrics(scored, LATENCY_LABEL, "prediction")
     n_train = fit.train.select(F.count(F.lit(1))).scalar()
@@ -109,30 +103,24 @@ def train_latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latency feature row scored by the trained regressor."""
-    fit = fitted_latency_model(spark, data_dir)
-    return models.predict_latency(fit.model, feature_jobs.latency_features(spark, data_dir))
+    return models.predict_latency(saved_model(spark, data_dir, "latency"), feature_jobs.latency_features(spark, data_dir))
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the in-memory model beside those of its saved-and-reloaded copy."""
-    fit = fitted_latency_model(spark, data_dir)
+    model = saved_model(spark, data_dir, "latency")
     folder = new_run_folder(spark, "latency_model_roundtrip")
-    fit.model.write().save(folder)
-    reloaded = PipelineModel.load(folder)
+    model.write().save(folder)
     rows = feature_jobs.latency_features(spark, data_dir).select("service_id", "region", *LATENCY_FEATURES)
-    # Tag rows so both scorings can be lined up without a sort.
-    rows = _stable(rows.withColumn("_row", F.monotonically_increasing_id()))
-    before = fit.model.transform(rows).select("_row", "service_id", "region", F.col("prediction").alias("prediction_before"))
-    after = reloaded.transform(rows).select("_row", F.col("prediction").alias("prediction_after"))
-    return before.join(after, "_row").select(
-        "service_id", "region", "prediction_before", "prediction_after",
-        (F.col("prediction_before") == F.col("prediction_after")).alias("same"),
-    )
+    before = model.transform(rows).select(*rows.columns, F.col("prediction").alias("prediction_before"))
+    return PipelineModel.load(folder).transform(before).select(
+        "service_id", "region", "prediction_before", F.col("prediction").alias("prediction_after"),
+        (F.col("prediction_before") == F.col("prediction")).alias("same"))
 
 
 def train_strategy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the strategy forest and report per-class metrics on the stratified test part."""
-    fit = fitted_strategy_model(spark, data_dir)
+    fit = fit_strategy_model(spark, data_dir)
     scored = models.predict_strategy(fit.model, fit.test)
     present = [r[0] for r in fit.test.select("label").distinct().orderBy("label").collect()]
     return models.classification_report(scored, "label", "prediction", labels=tuple(present))
@@ -140,13 +128,10 @@ def train_strategy_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every strategy training row scored by the forest: class and probability of class 1."""
-    fit = fitted_strategy_model(spark, data_dir)
-    return models.predict_strategy(fit.model, feature_jobs.strategy_training_set(spark, data_dir))
+    return models.predict_strategy(saved_model(spark, data_dir, "strategy"), feature_jobs.strategy_training_set(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of both models, ranked within each model."""
-    lat = fitted_latency_model(spark, data_dir)
-    strat = fitted_strategy_model(spark, data_dir)
-    return models.feature_importance(lat.model, LATENCY_FEATURES, "latency", spark).unionByName(
-        models.feature_importance(strat.model, STRATEGY_FEATURES, "strategy", spark))
+    return models.feature_importance(saved_model(spark, data_dir, "latency"), LATENCY_FEATURES, "latency", spark).unionByName(
+        models.feature_importance(saved_model(spark, data_dir, "strategy"), STRATEGY_FEATURES, "strategy", spark))

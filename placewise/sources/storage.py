@@ -4,13 +4,16 @@ Everything goes under one shared root: the ``placewise.output.dir`` setting
 when it is given, else the cluster's checkpoint folder
 (``spark.checkpoint.dir``).  Each run writes into a fresh folder of its own, so
 a job never deletes or overwrites files it did not create in the same run;
-readers pick the newest complete run.
+finished runs are listed in a table, where
+later sessions find the newest (``latest_run``).
 """
 
 import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_KEY = "placewise.output.dir"
 
@@ -51,3 +54,21 @@ def stream_folder(spark: SparkSession, job: str, name: str = "default") -> str:
     so the path depends only on the job and a caller-chosen name.
     """
     return f"{output_root(spark)}/streams/{job}/{name}"
+
+
+def record_run(spark: SparkSession, job: str, data_dir: str, folder: str) -> None:
+    """Note that ``folder`` holds the finished output of ``job`` over ``data_dir``, for later sessions to find."""
+    row = [(data_dir.rstrip("/"), folder, datetime.datetime.now(datetime.timezone.utc))]
+    runs = spark.createDataFrame(row, "data_dir string, folder string, finished_at timestamp")
+    runs.coalesce(1).write.mode("append").parquet(f"{output_root(spark)}/{job}/finished")
+
+
+def latest_run(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """The folder of the last finished run of ``job`` over ``data_dir``, of this or an earlier session."""
+    try:
+        runs = spark.read.parquet(f"{output_root(spark)}/{job}/finished")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return runs.where(F.col("data_dir") == data_dir.rstrip("/")).agg(F.max_by("folder", "finished_at")).first()[0]

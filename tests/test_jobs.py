@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from placewise.plans import experiment, jobs
@@ -46,3 +47,11 @@ def test_ab_experiment(spark, sf001):
     c, t = r.control_avg_latency_ms, r.treatment_avg_latency_ms
     assert math.isclose(r.latency_reduction_pct, 100 * (c - t) / c, rel_tol=1e-12)
     assert r.is_significant == (r.p_value < 0.05)
+
+
+def test_later_readers_find_the_last_load(spark, odd):
+    for _ in range(2):
+        report = {r.table_name: r.rows_loaded for r in jobs.load_tables(spark, odd).collect()}
+    assert {name: jobs.loaded_table(spark, odd, name).count() for name in report} == report
+    with pytest.raises(LookupError):
+        jobs.loaded_table(spark, odd + "-other", "services")

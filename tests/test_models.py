@@ -37,8 +37,7 @@ def test_latency_model_job_laws(spark, sf001):
     n = feature_jobs.latency_features(spark, sf001).count()
     assert r.n_train + r.n_test == n and abs(r.n_test / n - 0.2) <= 0.015
     assert math.isclose(r.rmse, math.sqrt(r.mse))
-    fit = model_jobs.fitted_latency_model(spark, sf001)
-    test_sd = fit.test.select(F.stddev_pop("avg_latency_ms")).collect()[0][0]
+    test_sd = feature_jobs.train_test_split(spark, sf001).where("is_test").select(F.stddev_pop("avg_latency_ms")).collect()[0][0]
     assert r.rmse < test_sd and r.r2 > 0
     imp = {(x.model, x.feature): x.importance for x in model_jobs.feature_importance(spark, sf001).collect()}
     assert imp[("latency", "avg_outbound_latency")] + imp[("latency", "instances")] > 0.5
@@ -46,7 +45,11 @@ def test_latency_model_job_laws(spark, sf001):
         assert math.isclose(sum(v for (m, _), v in imp.items() if m == name), 1.0, rel_tol=1e-9)
 
 
-def test_predictions_and_roundtrip(spark, sf001):
+def test_predictions_and_roundtrip(spark, sf001, monkeypatch):
+    def refit(*args):
+        raise AssertionError("fitted although a model is saved")
+
+    monkeypatch.setattr(model_jobs, "fit_latency_model", refit)
     pred = model_jobs.predict_latency(spark, sf001)
     assert pred.count() == feature_jobs.latency_features(spark, sf001).count()
     assert pred.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
@@ -56,8 +59,8 @@ def test_predictions_and_roundtrip(spark, sf001):
 
 def test_strategy_model_laws(spark, sf001):
     report = {r.label: r for r in model_jobs.train_strategy_model(spark, sf001).collect()}
-    fit = model_jobs.fitted_strategy_model(spark, sf001)
-    test_counts = {r.label: r["count"] for r in fit.test.groupBy("label").count().collect()}
+    test = feature_jobs.stratified_split(spark, sf001).where("is_test")
+    test_counts = {r.label: r["count"] for r in test.groupBy("label").count().collect()}
     for label, count in test_counts.items():
         row = report[str(label)]
         assert row.support == count

@@ -70,3 +70,10 @@ def test_periodic_assignment_laws(spark, sf001):
         allowed = {1, 2} if r.latency_critical else {2, 3, 4}
         assert r["count"] in allowed
     assert plan.groupBy("service_id", "day", "region").count().where("count > 1").count() == 0
+
+
+def test_drawn_rows_are_not_shuffled_on_the_region_number(spark):
+    services = spark.range(1000).withColumnRenamed("id", "service_id")
+    candidates = spark.createDataFrame([(f"r{i}",) for i in range(9)], "region string")
+    plan = policies.random_placement(services, candidates)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_idx" not in plan and "BroadcastHashJoin" in plan
