@@ -5,58 +5,40 @@ from pyspark.sql import functions as F
 
 from placewise.operators.cleaning import parse_placement
 from placewise.sources.tables import stream_table
-from placewise.streaming.runner import latest_version, run_available, write_version
+from placewise.streaming.runner import run_available
 
-STATE_SCHEMA = (
+KEYS = ["service_id", "region"]
+VALUES = ["last_day", "instances", "lat_sum", "lat_n", "err_sum", "err_n", "reports"]
+SUMMARY_SCHEMA = (
     "service_id bigint, region string, last_day date, instances bigint, lat_sum double, lat_n bigint, "
-    "err_sum double, err_n bigint, reports bigint"
+    "err_sum double, err_n bigint, reports bigint, batch_id bigint"
 )
-KEYS = ["service_id", "region"]
+
+
+def _newest(days: DataFrame) -> DataFrame:
+    return days.groupBy(*KEYS).agg(F.max_by(F.struct(*VALUES), "last_day").alias("s")).select(*KEYS, "s.*")
 
 
 def day_summaries(typed: DataFrame) -> DataFrame:
     """Per (service, region), the latest day of ``typed`` rows and that day's sums."""
-    per_day = typed.groupBy("service_id", "region", "day").agg(
+    return _newest(typed.groupBy(*KEYS, F.col("day").alias("last_day")).agg(
         F.max("instances").alias("instances"),
         F.sum("avg_latency_ms").alias("lat_sum"), F.count("avg_latency_ms").alias("lat_n"),
         F.sum("error_rate").alias("err_sum"), F.count("error_rate").alias("err_n"),
         F.count(F.lit(1)).alias("reports"),
-    )
-    latest = per_day.groupBy(*KEYS).agg(F.max_by(F.struct(
-        "day", "instances", "lat_sum", "lat_n", "err_sum", "err_n", "reports"), "day").alias("s"))
-    return latest.select(*KEYS, F.col("s.day").alias("last_day"), "s.instances", "s.lat_sum", "s.lat_n",
-                         "s.err_sum", "s.err_n", "s.reports")
+    ))
 
 
-def merge_state(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Upsert per key: a newer day replaces, the same day combines, an older day is ignored."""
-    s, u = state.alias("s"), update.alias("u")
-    j = s.join(u, KEYS, "full_outer")
-    newer = F.col("s.last_day").isNull() | (F.col("u.last_day") > F.col("s.last_day"))
-    same = F.col("u.last_day") == F.col("s.last_day")
-    keep_state = F.col("u.last_day").isNull() | (F.col("u.last_day") < F.col("s.last_day"))
+def current_state(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries of all batches: the newest day of each key, with the sums of all batches that saw it.
 
-    def pick(c, combine):
-        return (F.when(keep_state, F.col(f"s.{c}"))
-                .when(newer, F.col(f"u.{c}"))
-                .when(same, combine(F.col(f"s.{c}"), F.col(f"u.{c}"))))
-
-    def add(a, b):
-        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
-
-    def add_or_null(a, b):
-        return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(add(a, b))
-
-    return j.select(
-        *KEYS,
-        pick("last_day", lambda a, b: a).alias("last_day"),
-        pick("instances", lambda a, b: F.greatest(a, b)).alias("instances"),
-        pick("lat_sum", add_or_null).alias("lat_sum"),
-        pick("lat_n", add).alias("lat_n"),
-        pick("err_sum", add_or_null).alias("err_sum"),
-        pick("err_n", add).alias("err_n"),
-        pick("reports", add).alias("reports"),
-    )
+    The order of the batches does not matter, and a batch that was written
+    twice counts once.  A key has one summary per batch at most, so one shuffle
+    by key serves all three steps.
+    """
+    once = summaries.repartition(*KEYS).groupBy(*KEYS, "batch_id").agg(F.max(F.struct(*VALUES)).alias("s")).select(*KEYS, "s.*")
+    return _newest(once.groupBy(*KEYS, "last_day").agg(
+        F.max("instances").alias("instances"), *[F.sum(c).alias(c) for c in VALUES[2:]]))
 
 
 def latest_placement(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
@@ -64,27 +46,21 @@ def latest_placement(spark: SparkSession, data_dir: str, folder: str) -> DataFra
 
     Each micro-batch parses its rows (rows without a valid day go to the
     ``quarantine`` table with their raw text), reduces them to one latest-day
-    summary per key, and merges that into the keyed ``state`` table, writing
-    a new version named after the batch.  The merge is order-independent (an
-    older day never replaces a newer one), and a replayed batch rebuilds the
-    same version from the same previous version, so each row applies once.
+    summary per key, and appends those to the ``summaries`` table, so a batch
+    writes no more than it changes.  They are combined when read.
     """
-    state_root = f"{folder}/state"
-    quarantine = f"{folder}/quarantine"
+    summaries, quarantine = f"{folder}/summaries", f"{folder}/quarantine"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch, number = batch.persist(), F.lit(batch_id).cast("long")
         typed, rejected = parse_placement(batch)
-        rejected.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(quarantine)
-        prev_path = latest_version(spark, state_root, below=batch_id)
-        prev = spark.read.schema(STATE_SCHEMA).parquet(prev_path) if prev_path else spark.createDataFrame([], STATE_SCHEMA)
-        write_version(merge_state(prev, day_summaries(typed)), state_root, batch_id)
+        rejected.withColumn("batch_id", number).write.mode("append").parquet(quarantine)
+        day_summaries(typed).withColumn("batch_id", number).write.mode("append").parquet(summaries)
         batch.unpersist()
 
     run_available(stream_table(spark, data_dir, "service_placement").writeStream.foreachBatch(apply),
                   f"{folder}/checkpoint")
-    current = latest_version(spark, state_root)
-    state = spark.read.schema(STATE_SCHEMA).parquet(current) if current else spark.createDataFrame([], STATE_SCHEMA)
+    state = current_state(spark.read.schema(SUMMARY_SCHEMA).parquet(summaries))
     return state.select(
         *KEYS, "last_day", "instances",
         F.try_divide(F.col("lat_sum"), F.nullif(F.col("lat_n"), F.lit(0)).cast("double")).alias("avg_latency_ms"),

@@ -1,9 +1,6 @@
-"""Running streams to the end of their available input, and batch-versioned tables."""
+"""Running streams to the end of their available input."""
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,39 +34,3 @@ def running_totals(running: DataFrame, keys: list[str], folder: str) -> DataFram
     run_available(running.writeStream.outputMode("update").foreachBatch(append), f"{folder}/checkpoint")
     log = spark.read.schema(schema).parquet(updates)
     return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("t")).select(*keys, "t.*")
-
-
-COMMITS_SCHEMA = "version bigint, path string"
-
-
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> str | None:
-    """Folder of the newest committed version (strictly below ``below`` if given).
-
-    Versions are listed in the ``commits`` table beside them, which gets a
-    row only after a version's folder is completely written.  A replayed
-    batch may commit the same version twice; both folders hold the same rows
-    and the first path in name order is used.
-    """
-    try:
-        commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{root}/commits")
-        if below is not None:
-            commits = commits.where(F.col("version") < below)
-        row = commits.orderBy(F.desc("version"), "path").select("path").first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return row[0] if row else None
-
-
-def write_version(df: DataFrame, root: str, version: int) -> None:
-    """Write one version of a table into a fresh folder, then record it in ``commits``.
-
-    A replayed micro-batch writes the same version again into a new folder;
-    nothing is overwritten or removed.
-    """
-    path = f"{root}/version={version}/attempt={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    spark = df.sparkSession
-    spark.createDataFrame([(version, path)], COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(
-        f"{root}/commits")

@@ -1,6 +1,7 @@
 """Streaming jobs: final results equal their batch statements, and reruns resume."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from placewise.plans import streams
 from tests.conftest import assert_same_rows, duck
@@ -24,7 +25,7 @@ def test_stream_matches_batch_and_resumes(spark, request, which, name, sql):
 
 
 def test_placement_merge_is_order_independent(spark):
-    from placewise.streaming.placement import STATE_SCHEMA, day_summaries, merge_state
+    from placewise.streaming.placement import current_state, day_summaries
 
     # Invented placement rows for two keys over three days.
     rows = [
@@ -34,10 +35,14 @@ def test_placement_merge_is_order_independent(spark):
     df = spark.createDataFrame(rows, "service_id long, region string, d string, instances long, "
                                      "avg_latency_ms double, error_rate double").selectExpr(
         "service_id", "region", "to_date(d) AS day", "instances", "avg_latency_ms", "error_rate")
-    empty = spark.createDataFrame([], STATE_SCHEMA)
-    whole = merge_state(empty, day_summaries(df))
+
+    def batch(rows, number):
+        return day_summaries(rows).withColumn("batch_id", F.lit(number))
+
+    whole = current_state(batch(df, 0))
     first, second = df.where("instances IS NULL OR instances <> 5"), df.where("instances = 5")
-    stepwise = merge_state(merge_state(empty, day_summaries(second)), day_summaries(first))
+    # The second batch is written twice, as after a restart.
+    stepwise = current_state(batch(second, 0).union(batch(first, 1)).union(batch(first, 1)))
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, stepwise.collect()))
     got = {r.service_id: r for r in whole.collect()}
     assert str(got[1].last_day) == "2025-01-02" and got[1].instances == 5 and got[1].reports == 2
@@ -74,7 +79,6 @@ def test_stream_resumes_when_new_files_arrive(spark, odd, tmp_path, name, table,
 
 def test_side_tables_hold_the_set_aside_rows(spark, odd):
     import duckdb
-    from pyspark.sql import functions as F
 
     streams.stream_hourly_region_requests(spark, odd).collect()
     streams.latest_placement_state(spark, odd).collect()
