@@ -15,7 +15,7 @@ import inspect
 
 from placewise.session import build_session
 
-MODULES = ["reports", "features", "experiment", "models", "planning", "jobs", "streams"]
+MODULES = ["reports", "features", "experiment", "models", "planning", "jobs", "loads", "streams"]
 
 
 def is_job(fn) -> bool:

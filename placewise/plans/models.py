@@ -14,9 +14,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.operators import models, sampling
+from placewise.operators import cleaning, features, models, recommendation, sampling
 from placewise.operators.features import LATENCY_FEATURES, LATENCY_LABEL, STRATEGY_FEATURES
 from placewise.plans import features as feature_jobs
+from placewise.plans.inputs import Inputs
 from placewise.sources.storage import latest_run, new_run_folder, record_run
 
 
@@ -55,6 +56,14 @@ def _stable(df: DataFrame) -> DataFrame:
     return rows.persist()
 
 
+def save_latency_model(spark: SparkSession, data_dir: str, model: PipelineModel) -> None:
+    """Write the model and its feature importances to a fresh run folder, where later scoring finds them."""
+    folder = new_run_folder(spark, "latency_model")
+    model.write().save(f"{folder}/model")
+    models.feature_importance(model, LATENCY_FEATURES, "latency", spark).write.parquet(f"{folder}/importances")
+    record_run(spark, "latency_model", data_dir, folder)
+
+
 def fit_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
     """Fit and save the boosted-tree latency regressor.
 
@@ -65,10 +74,7 @@ def fit_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fit
     rows = _stable(feature_jobs.train_test_split(spark, data_dir))
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     model = models.fit_latency_model(train, seed)
-    folder = new_run_folder(spark, "latency_model")
-    model.write().save(f"{folder}/model")
-    models.feature_importance(model, LATENCY_FEATURES, "latency", spark).write.parquet(f"{folder}/importances")
-    record_run(spark, "latency_model", data_dir, folder)
+    save_latency_model(spark, data_dir, model)
     # Later reads of the split come from the checkpoint, not from memory.
     rows.unpersist()
     return Fitted(model, train, test)
@@ -106,6 +112,49 @@ def predict_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_latency(saved_model(spark, data_dir, "latency"), feature_jobs.latency_features(spark, data_dir))
 
 
+def recommend_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions in which the saved latency model expects each service to be fastest.
+
+    The predictions of all services and candidate regions are written to the run's ``predictions`` table.
+    """
+    inp = Inputs(spark, data_dir)
+    rows = recommendation.candidate_features(inp.services, inp.candidates, inp.profile, inp.outbound)
+    scored = saved_model(spark, data_dir, "latency").transform(rows).select(
+        "service_id", "region", "latency_critical", F.col("prediction").alias("predicted_latency_ms"))
+    path = f"{new_run_folder(spark, 'recommend_placement')}/predictions"
+    scored.write.parquet(path)
+    return recommendation.fastest_regions(spark.read.schema(scored.schema).parquet(path))
+
+
+def monitor_latency_model(spark: SparkSession, data_dir: str, cutoff: str = "2025-04-07") -> DataFrame:
+    """Weekly error, from ``cutoff`` on, of a latency model that knows only earlier days.
+
+    If it does no better than the mean in some week, a model fitted on all
+    weeks is saved for later scoring.
+    """
+    inp, start = Inputs(spark, data_dir), F.lit(cutoff).cast("date")
+    placement, _ = cleaning.parse_placement(inp.raw("service_placement"))
+    known = features.latency_training_set(
+        placement.withColumnRenamed("day", "timestamp"), inp.services,
+        features.traffic_profile(inp.traffic.where(F.col("timestamp") < start)),
+        features.outbound_latency(inp.latency.where(F.col("timestamp") < start)))
+    rows = _stable(features.latency_features(known, keep=("timestamp",)))
+    train = rows.where(F.col("timestamp") < start)
+    mean = train.agg(F.avg(LATENCY_LABEL)).first()[0]
+    if mean is None:
+        raise ValueError(f"no placement before {cutoff} to train on")
+    later = models.fit_latency_model(train).transform(rows.where(F.col("timestamp") >= start))
+    path = f"{new_run_folder(spark, 'monitor_latency_model')}/weeks"
+    recommendation.weekly_errors(later, "timestamp", mean).write.parquet(path)
+    rows.unpersist()
+    weeks = spark.read.parquet(path)
+    if not weeks.where("needs_retraining").isEmpty():
+        everything = _stable(feature_jobs.latency_features(spark, data_dir))
+        save_latency_model(spark, data_dir, models.fit_latency_model(everything))
+        everything.unpersist()
+    return weeks
+
+
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the in-memory model beside those of its saved-and-reloaded copy."""
     model = saved_model(spark, data_dir, "latency")

@@ -63,12 +63,18 @@ def record_run(spark: SparkSession, job: str, data_dir: str, folder: str) -> Non
     runs.coalesce(1).write.mode("append").parquet(f"{output_root(spark)}/{job}/finished")
 
 
-def latest_run(spark: SparkSession, job: str, data_dir: str) -> str | None:
-    """The folder of the last finished run of ``job`` over ``data_dir``, of this or an earlier session."""
+def finished_runs(spark: SparkSession, job: str, data_dir: str) -> list[str]:
+    """Folders of the finished runs of ``job`` over ``data_dir``, of this and earlier sessions, oldest first."""
     try:
         runs = spark.read.parquet(f"{output_root(spark)}/{job}/finished")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return runs.where(F.col("data_dir") == data_dir.rstrip("/")).agg(F.max_by("folder", "finished_at")).first()[0]
+        return []
+    return [r.folder for r in runs.where(F.col("data_dir") == data_dir.rstrip("/")).orderBy("finished_at").collect()]
+
+
+def latest_run(spark: SparkSession, job: str, data_dir: str) -> str | None:
+    """The folder of the last finished run of ``job`` over ``data_dir``, of this or an earlier session."""
+    runs = finished_runs(spark, job, data_dir)
+    return runs[-1] if runs else None
