@@ -15,6 +15,7 @@ alone, each distinct one once.
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cache, cached_property
 
 import numpy as np
@@ -181,37 +182,48 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _encoded(frames: Iterator[pd.DataFrame], model: str) -> Iterator[pd.DataFrame]:
+    encoder = piece_model(model).encoder
+    for df in frames:
+        for block in text_blocks(df):
+            yield pd.DataFrame({"id": block["id"], "ids": [x.astype(np.int32) for x in encoder.encode(block["text"].tolist())]})
+
+
+def _decoded(frames: Iterator[pd.DataFrame], model: str) -> Iterator[pd.DataFrame]:
+    pieces = piece_model(model)
+    for df in frames:
+        for at in range(0, len(df), 1000):
+            part = df.iloc[at : at + 1000]
+            yield part.assign(text=[pieces.decode(x.tolist()) if x is not None else "" for x in part["ids"]])
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
 def encode_texts(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, ids``: the token ids of every text; none for null and empty texts. ``model`` is a model file's path."""
-    def run(frames):
-        encoder = piece_model(model).encoder
-        for df in frames:
-            for block in text_blocks(df):
-                yield pd.DataFrame({"id": block["id"], "ids": [x.astype(np.int32) for x in encoder.encode(block["text"].tolist())]})
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return rows.mapInPandas(run, "id long, ids array<int>")
+    return _texts(docs, id_col, text_col).mapInPandas(lambda frames: _encoded(frames, model), "id long, ids array<int>")
 
 
 def decode_texts(tokens: DataFrame, model: str) -> DataFrame:
     """``tokens`` with its ``ids`` column turned into ``text``; null ids give an empty text."""
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema if f.name != "ids")
+    return tokens.mapInPandas(lambda frames: (df.drop(columns="ids") for df in _decoded(frames, model)), f"{fields}, text string")
+
 
-    def run(frames):
-        pieces = piece_model(model)
-        for df in frames:
-            for at in range(0, len(df), 1000):
-                part = df.iloc[at : at + 1000]
-                yield part.drop(columns="ids").assign(text=[pieces.decode(x.tolist()) if x is not None else "" for x in part["ids"]])
+def round_trip(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, ids, text``: the token ids of every text and the text decoded from them.
 
-    return tokens.mapInPandas(run, f"{fields}, text string")
+    Both steps share one Python process, and so one copy of the model.
+    """
+    return _texts(docs, id_col, text_col).mapInPandas(
+        lambda frames: _decoded(_encoded(frames, model), model), "id long, ids array<int>, text string")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, with the length and digest of the text decoded from them."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    tokens = encode_texts(table(spark, data_dir, "documents"), model)
-    decoded = decode_texts(tokens.select("id", "ids", F.col("ids").alias("kept_ids")), model)
-    return decoded.select(
-        F.col("id").alias("doc_id"), F.size("kept_ids").alias("n_tokens"), F.col("kept_ids").alias("ids"),
+    return round_trip(table(spark, data_dir, "documents"), model).select(
+        F.col("id").alias("doc_id"), F.size("ids").alias("n_tokens"), "ids",
         F.length("text").alias("decoded_chars"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

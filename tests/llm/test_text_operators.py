@@ -117,6 +117,8 @@ def test_pieces_match_the_library_and_round_trip(spark):
     assert {r.id: list(r.ids) for r in tokens.collect()} == {i: library.encode(t or "") for i, t in enumerate(texts)}
     decoded = {r.id: r.text for r in pieces.decode_texts(tokens, path).collect()}
     assert decoded == {i: (t or "").replace("▁", " ") for i, t in enumerate(texts)}
+    both = {r.id: (list(r.ids), r.text) for r in pieces.round_trip(docs_of(spark, texts), path).collect()}
+    assert both == {i: (library.encode(t or ""), decoded[i]) for i, t in enumerate(texts)}
 
 
 def test_fingerprints_pair_each_text_with_the_next(spark):
