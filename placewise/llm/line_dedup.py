@@ -1,63 +1,59 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
+"""Removal of passages that repeat across documents, line by line.
 
-A hash over each line and the line before it decides whether a chunk ends
-there, so the same passage is cut alike wherever it stands and an edit moves
-only the cuts beside it.  Chunks of two or more lines found more than once are
-compared byte by byte with their first occurrence, and the others are removed.
-All of it is DataFrame expressions.
+Each line with text is joined with the next one.  A passage of two or more
+lines that stands elsewhere shares all its pairs with that place, whatever
+surrounds it, so removing the lines of every pair found before removes the
+passage from its first to its last line.  Pairs are told apart by their SHA-256
+digest.  All of it is DataFrame expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.llm.common import saved, table
 
-#: One line in so many ends a chunk.
-LINES_PER_CHUNK = 3
 
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with repeated passages of two or more lines taken out of ``text_col``, and ``removed_lines``.
 
-def _chunk_texts(lines: Column, lines_per_chunk: int) -> Column:
-    """``lines`` cut into chunks, each a struct of its text and its number of lines."""
-    hashes = F.transform(lines, lambda x: F.xxhash64(x))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice(hashes, F.lit(1), F.size(lines) - 1))
-    cuts = F.zip_with(hashes, before, lambda h, b: F.pmod(F.xxhash64(h, b), F.lit(lines_per_chunk)) == 0)
-    ends = F.array_compact(F.transform(cuts, lambda cut, i: F.when(cut | (i == F.size(lines) - 1), i + 1)))
-    starts = F.concat(F.array(F.lit(0)), F.slice(ends, F.lit(1), F.size(ends) - 1))
-    return F.zip_with(starts, ends, lambda a, b: F.struct(
-        F.array_join(F.slice(lines, a + 1, b - a), "\n").alias("text"), (b - a).alias("lines")))
-
-
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
-    """``docs`` with repeated multi-line chunks taken out of ``text_col``, and ``removed_lines``.
-
-    The occurrence in the smallest id stays, and in it the first.  Rows are
-    never dropped: a text may become empty.  Null texts stay null.  Rows alike
-    in id and text count as one document.  Other columns are passed on.
+    The occurrence in the smallest id stays, and in it the first.  Blank lines
+    don't count as lines of a passage, but go with it when they stand inside.
+    Every distinct line stays somewhere.  Rows are never dropped: a text may
+    become empty.  Null texts stay null.  Rows alike in id and text count as one
+    document.  Other columns are passed on.
     """
-    # Exploding a single struct makes the lines a column, so that no expression below splits the text again.
+    # Exploding a single struct makes an array a column, so that no expression below computes it again.
     def lined(df: DataFrame) -> DataFrame:
         lines = F.split(F.coalesce(F.col("_d.text"), F.lit("")), "\n", -1)
         return df.withColumn("_l", F.explode(F.array(F.struct(lines.alias("lines")))))
 
     row = F.struct(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("key"))
     base = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), row.alias("_d"))
-    chunks = (
-        lined(base.select("_d")).select("_d.id", "_d.key", F.posexplode(_chunk_texts(F.col("_l.lines"), lines_per_chunk)).alias("pos", "chunk"))
-        .where("chunk.lines > 1").select("id", "key", "pos", F.xxhash64("chunk.text").alias("hash"), F.col("chunk.lines").alias("lines"), F.col("chunk.text").alias("text")))
-    place = F.struct("id", "key", "pos")
-    repeated = saved(chunks.groupBy("hash").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1").select("hash", "first_id"), "repeated-chunks")
-    # Repeated chunks grow with the corpus, so both joins with the texts merge, never broadcast.
-    found = saved(chunks.join(repeated.hint("merge"), "hash"), "repeated-texts")
-    first = found.where("id = first_id").groupBy("hash").agg(F.min(F.struct(place.alias("place"), "text")).alias("first"))
-    removed = found.join(first, "hash").where((F.col("text") == F.col("first.text")) & (place != F.col("first.place")))
-    removed = removed.groupBy("key").agg(F.collect_set("pos").alias("gone"), F.sum("lines").alias("removed_lines"))
+    filled = F.array_compact(F.transform("_l.lines", lambda x, i: F.when(F.trim(x) != "", F.struct(i.alias("at"), x.alias("line")))))
+    filled = lined(base.select("_d")).select("_d.id", "_d.key", F.explode(F.array(F.struct(filled.alias("lines")))).alias("_f"))
+    following = F.slice("_f.lines", F.lit(2), F.greatest(F.size("_f.lines") - 1, F.lit(0)))
+    joined = F.transform(following, lambda b, i: F.struct(
+        F.get("_f.lines", i)["at"].alias("pos"), b["at"].alias("end"),
+        F.unhex(F.sha2(F.concat_ws("\n", F.get("_f.lines", i)["line"], b["line"]).cast("binary"), 256)).alias("digest")))
+    pairs = filled.select("id", "key", F.explode(joined).alias("p")).select("id", "key", "p.pos", "p.end", "p.digest")
+
+    repeated = pairs.groupBy("digest").agg(F.count("*").alias("n"), F.min("id").alias("first_id")).where("n > 1").select("digest", "first_id")
+    # Repeated pairs grow with the corpus, so the joins with all pairs and with the texts merge, never broadcast.
+    found = saved(pairs.join(repeated.hint("merge"), "digest"), "repeated-pairs")
+    first = found.where("id = first_id").groupBy("digest").agg(F.min(F.struct("id", "key", "pos", "end")).alias("first"))
+    # In a run of equal lines the second pair overlaps the first one, which stays whole.
+    overlaps = (F.col("id") == F.col("first.id")) & (F.col("key") == F.col("first.key")) & (F.col("pos") <= F.col("first.end"))
+    removed = found.join(first, "digest").where(~overlaps)
+    removed = removed.groupBy("key").agg(F.collect_set(F.struct("pos", "end")).alias("gone"))
 
     rows = base.join(removed.withColumnRenamed("key", "_key").hint("merge"), F.col("_d.key") == F.col("_key"), "left")
-    kept = F.filter(_chunk_texts(F.col("_l.lines"), lines_per_chunk), lambda c, i: ~F.array_contains("gone", i))
-    text = F.when(F.col("gone").isNull(), F.col("_d.text")).otherwise(F.array_join(F.transform(kept, lambda c: c["text"]), "\n"))
-    return lined(rows).select(
+    gone = F.flatten(F.transform("gone", lambda p: F.sequence(p["pos"], p["end"])))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("_l.lines") - 1), gone)
+    rows = lined(rows).withColumn("_k", F.explode(F.array(F.struct(kept.alias("lines")))))
+    text = F.when(F.col("gone").isNull(), F.col("_d.text")).otherwise(F.array_join(F.transform("_k.lines", lambda i: F.get("_l.lines", i)), "\n"))
+    return rows.select(
         *[(text if c == text_col else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns],
-        F.coalesce("removed_lines", F.lit(0)).alias("removed_lines"))
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("_l.lines") - F.size("_k.lines")).cast("long").alias("removed_lines"))
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -228,3 +228,19 @@ def test_repeated_passages_leave_later_documents(spark):
         assert got[i].removed_lines >= 15 and len(left) + got[i].removed_lines == 34
         assert [x for x in left if x not in passage] == [x for x in texts[i].split("\n") if x not in passage]
     assert [got[i].text for i in range(4, 8)] == texts[4:]
+
+
+def test_short_passages_leave_whatever_surrounds_them(spark):
+    rng = random.Random(9)
+    passages = [[random_text(rng, 30) for _ in range(n)] for n in (2, 3, 4) * 8]
+    own = [[random_text(rng, 6) for _ in range(rng.randint(0, 3))] for _ in range(4 * len(passages))]
+    first = [own[4 * i] + p + own[4 * i + 1] for i, p in enumerate(passages)]
+    later = [own[4 * i + 2] + p[:1] + [""] + p[1:] + own[4 * i + 3] for i, p in enumerate(passages)]
+    runs = [["same"] * 5, ["same"] * 3, ["x", passages[0][0], "y"]]
+    texts = ["\n".join(x) for x in first + later + runs]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.remove_repeated_lines(docs_of(spark, texts)).collect()}
+    n = len(passages)
+    for i, passage in enumerate(passages):
+        assert got[i] == (texts[i], 0)
+        assert got[n + i] == ("\n".join(own[4 * i + 2] + own[4 * i + 3]), len(passage) + 1)
+    assert [got[2 * n + i] for i in range(3)] == [("same\nsame", 3), ("", 3), (texts[-1], 0)]
