@@ -14,11 +14,16 @@ documents with equal sets first collapse to one, then the members of a shared
 band are compared with one well-connected member, a different one in each band,
 so candidates grow with the rows and not with the square of a group.  Only
 candidates whose full sets are similar enough are linked.
+
+Two similar documents may both be unlike the member they were compared with.
+They then share a known part of what sets each apart from it, so where members
+are still in several components, those that share one of their rarest such
+differences are compared too.  No similar pair of a band is missed.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewise.llm.common import byte_rows, mix, saved, table, word_hashes
@@ -105,6 +110,64 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return rows.mapInArrow(_confirmed(width, percent), "u long, v long")
 
 
+def _differences(width: int, percent: int):
+    """How each set differs from its hub's, and how many of the differences must be looked up.
+
+    With ``missing`` and ``extra`` shingles, ``cost = percent * extra + 100 *
+    missing`` and ``free = (100 - percent) * size of the hub's set``, a set is
+    unlike the hub if cost > free, and two sets are similar enough if they share
+    at least (cost + cost - free) / (100 + percent) differences.  So one that
+    meets an unlike set shares more than cost / (100 + percent), and an unlike
+    one shares at least (cost - free) / 100 with any other.  All but so many of
+    its differences, the rarest, then hold a shared one.
+    """
+    def run(batches):
+        for batch in batches:
+            rows, known = [], (None, None)
+            for u, v, component, a, b in zip(*(batch.column(i).to_pylist() for i in range(3)), byte_rows(batch.column(3)), byte_rows(batch.column(4))):
+                if known[0] != v:
+                    known = (v, shingle_set(b, width))
+                own, hub = shingle_set(a, width), known[1]
+                missing, extra = np.setdiff1d(hub, own, assume_unique=True), np.setdiff1d(own, hub, assume_unique=True)
+                size, cost, free = len(missing) + len(extra), percent * len(extra) + 100 * len(missing), (100 - percent) * len(hub)
+                short = size - cost // (100 + percent)
+                rows.append((u, v, component, size, cost, free, short, size + 1 - -(-(cost - free) // 100) if cost > free else short,
+                             np.concatenate([missing, extra]).view(np.int64)))
+            columns = list(zip(*rows)) or [()] * 9
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, pa.int64()) for c in columns[:8]), pa.array(columns[8], pa.list_(pa.int64()))],
+                ["u", "v", "component", "size", "cost", "free", "short", "long", "items"])
+
+    return run
+
+
+def _pairs_apart(members: DataFrame, labels: DataFrame, docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(u, v)`` of different components that may be similar enough, given the ``members(u, v)`` of each hub ``v``, and their texts."""
+    component = F.coalesce("component", "u").alias("component")
+    members = members.join(labels.withColumnRenamed("node", "u"), "u", "left").select("u", "v", component)
+    several = members.groupBy("v").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("v")
+    members = saved(members.join(several, "v").select("u", "v", "component"), "members-apart")
+    wanted = members.select(F.col("u").alias("id")).unionByName(members.select(F.col("v").alias("id"))).distinct()
+    # Repeated ids count as one document, which is looked up by one of its texts.
+    texts = saved(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts-apart")
+    rows = members.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u").join(
+        texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v")
+    schema = "u long, v long, component long, size long, cost long, free long, short long, long long, items array<long>"
+    found = saved(rows.select("u", "v", "component", "text_u", "text_v").mapInArrow(_differences(width, percent), schema), "differences")
+
+    # Differences within one component link nothing: they count as the rarest and are not looked up.
+    items = found.select("v", "u", "component", "size", "cost", "free", "short", "long", F.explode("items").alias("item"))
+    mixed = items.groupBy("v", "item").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
+    from_last = F.row_number().over(Window.partitionBy("v", "u").orderBy(F.desc("n"), F.desc("item")))
+    looked_up = items.join(mixed.select("v", "item", "n"), ["v", "item"]).withColumn("at", F.col("size") + 1 - from_last).where("at <= long")
+    looked_up = saved(looked_up.drop("n"), "rarest-differences")
+    a, b = looked_up.where("at <= short").alias("a"), looked_up.where("cost > free").alias("b")
+    enough = F.least("a.size", "b.size") * (100 + percent) >= F.col("a.cost") + F.col("b.cost") - F.col("a.free")
+    once = (F.col("a.cost") <= F.col("a.free")) | (F.col("b.at") <= F.col("b.short")) & (F.col("a.u") < F.col("b.u"))
+    pairs = a.join(b, (F.col("a.v") == F.col("b.v")) & (F.col("a.item") == F.col("b.item")) & (F.col("a.component") != F.col("b.component")) & enough & once)
+    return saved(pairs.select(F.col("a.u").alias("u"), F.col("b.u").alias("v")).distinct(), "pairs-apart"), texts
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     percent: int = 80, bands: int = BANDS, band_rows: int = BAND_ROWS) -> DataFrame:
     """One row per document: ``id, n_shingles, component_id, kept``.
@@ -132,8 +195,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "key", (-F.col("hub.minus_id")).alias("v"), F.col("hub.score").alias("v_score"), F.col("hub.size").alias("v_size"))
     # Sets of too different sizes cannot be similar enough, whatever they hold.
     alike = F.least("size", "v_size") * 100 >= F.greatest("size", "v_size") * percent
+    grouped = shared.join(hubs, "key").where("id != v")
     pairs = saved(
-        shared.join(hubs, "key").where("id != v").where(alike).groupBy(F.col("id").alias("u"), "v").agg(F.max("v_score").alias("v_score")), "pairs")
+        grouped.where(alike).groupBy(F.col("id").alias("u"), "v").agg(F.max("v_score").alias("v_score")), "pairs")
 
     wanted = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
     # The candidates grow with the corpus, so their ids are merged with the texts, never broadcast.
@@ -150,6 +214,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("coalesce(cu, u) != coalesce(cv, v)").select("u", "v"))
     more = _links(apart, texts, width, percent)
     labels = connected_components(links.unionByName(more))
+    # Last the members of a band that are still apart, whatever they have in common with its hub.
+    rest, rest_texts = _pairs_apart(grouped.select(F.col("id").alias("u"), "v").distinct(), labels, docs, width, percent)
+    joined = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    labels = connected_components(joined.unionByName(_links(rest, rest_texts, width, percent)))
 
     component = F.coalesce("component", "first", "id")
     return (

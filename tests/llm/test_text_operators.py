@@ -244,3 +244,27 @@ def test_short_passages_leave_whatever_surrounds_them(spark):
         assert got[i] == (texts[i], 0)
         assert got[n + i] == ("\n".join(own[4 * i + 2] + own[4 * i + 3]), len(passage) + 1)
     assert [got[2 * n + i] for i in range(3)] == [("same\nsame", 3), ("", 3), (texts[-1], 0)]
+
+
+def test_partners_unlike_their_template_are_linked(spark):
+    rng = random.Random(11)
+    template, texts = random_text(rng, 400).split(), []
+    for _ in range(150):  # partners: 0.83 alike, and 0.75 to 0.79 like the template and each other pair's
+        base = list(template)
+        for i in rng.sample(range(400), 44):
+            base[i] = random_text(rng, 1)
+        for _ in range(2):
+            copy = list(base)
+            for i in rng.sample(range(400), 17):
+                copy[i] = random_text(rng, 1)
+            texts.append(" ".join(copy))
+    texts.append(" ".join(template))
+    sets, part = [shingles(t, 1) for t in texts], list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                old, new = max(part[i], part[j]), min(part[i], part[j])
+                part = [new if p == old else p for p in part]
+    assert len(set(part)) > 100
+    got = {r.id: r.component_id for r in near_duplicates.near_duplicates(docs_of(spark, texts), width=1).collect()}
+    assert got == dict(enumerate(part))
