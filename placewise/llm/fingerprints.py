@@ -3,7 +3,8 @@
 A rolling hash over seven bytes ends a chunk wherever it hits a value that comes
 up once in ``block size`` bytes, so an edit changes only the chunks it touches.
 The fingerprint lists a short hash of each chunk, for a block size that suits
-the length and for twice that.  Two fingerprints are compared by the edit
+the length (about 32 to 64 chunks, more where a text repeats itself) and for
+twice that.  Two fingerprints are compared by the edit
 distance of the lists made with the same block size.
 """
 
@@ -44,9 +45,7 @@ def _chunks(data: np.ndarray, size: int, part: int = 1 << 22) -> tuple[np.ndarra
 
 
 def _signature(sums: np.ndarray) -> str:
-    """Two characters for each chunk; what exceeds the largest number of chunks is one chunk."""
-    if len(sums) > CHUNKS:
-        sums = np.append(sums[: CHUNKS - 1], sums[CHUNKS - 1 :].sum(dtype=np.uint64))
+    """Two characters for each chunk, however many a repetitive text has."""
     return "".join(_DIGITS[x >> 6] + _DIGITS[x & 63] for x in (mix(sums) >> np.uint64(52)).tolist())
 
 

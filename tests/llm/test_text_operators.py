@@ -268,3 +268,18 @@ def test_partners_unlike_their_template_are_linked(spark):
     assert len(set(part)) > 100
     got = {r.id: r.component_id for r in near_duplicates.near_duplicates(docs_of(spark, texts), width=1).collect()}
     assert got == dict(enumerate(part))
+
+
+def test_fingerprints_tell_the_ends_of_repetitive_texts_apart():
+    rng = random.Random(12)
+    checked = 0
+    for _ in range(40):
+        line, start = random_text(rng, 12), random_text(rng, 100)
+        text = start + line * 60
+        other = text[: len(text) // 2] + random_text(rng, len(text) // 12)
+        size, *lists = fingerprints.fingerprint(text.encode()).split(":")
+        assert len(lists[0]) == 2 * len(fingerprints._chunks(np.frombuffer(text.encode(), np.uint8), int(size))[0])
+        if len(lists[0]) > 4 * fingerprints.CHUNKS:
+            checked += 1
+            assert fingerprints.likeness(":".join([size, *lists]), fingerprints.fingerprint(other.encode())) < 0.8
+    assert checked
