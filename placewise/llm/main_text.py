@@ -1,9 +1,10 @@
 """Main text of web pages, by markup and by comparison with the page of the nearest URL.
 
 Pages are sorted by host and path, so the neighbours of a page are those of its
-site whose URLs are most like its own.  The text lines of the two are aligned by
-their longest common subsequence, and shared lines are deleted as part of the
-site's frame.  Elements that never hold main text (menus, forms, adverts and the
+site whose URLs are most like its own.  Copies of the page say nothing about the
+frame and are passed over.  The text lines of the two are aligned by their
+longest common subsequence, and shared lines are deleted as part of the site's
+frame.  Elements that never hold main text (menus, forms, adverts and the
 like) are left out first.  Lines inside an ``article`` or ``main`` element stay
 even if shared, as copies of an article on one site share their lines rightly.
 """
@@ -27,6 +28,10 @@ FRAME_WORDS = set(
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
+#: Pages whose lines differ in less than this share of their characters are copies.
+COPY_SHARE = 0.1
+#: Words of a line that is text and not a label, where only the markup can tell.
+TEXT_WORDS = 10
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
@@ -106,13 +111,27 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def are_copies(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
+    """Whether two pages have nearly the same lines; a page without lines counts as a copy of any."""
+    if not a or not b or a == b:
+        return True
+    in_a, in_b = {t for t, _ in a}, {t for t, _ in b}
+    apart = sum(len(t) for t, _ in a if t not in in_b) + sum(len(t) for t, _ in b if t not in in_a)
+    return apart < COPY_SHARE * sum(len(t) for t, _ in a + b)
+
+
 def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
+    """Lines in articles, and those beside them that the neighbour doesn't share.
+
+    Without a neighbour all lines stay, but beside an article only those long enough to be text.
+    """
     shared = set()
     if neighbour and not all(article for _, article in lines):
         shared = common_lines([t for t, _ in lines], [t for t, _ in neighbour])
-    if any(article for _, article in lines):
-        return "\n".join(text for text, article in lines if article)
-    return "\n".join(text for i, (text, _) in enumerate(lines) if i not in shared)
+    labels_stay = bool(neighbour) or not any(article for _, article in lines)
+    return "\n".join(
+        text for i, (text, article) in enumerate(lines)
+        if article or i not in shared and (labels_stay or len(text.split()) >= TEXT_WORDS))
 
 
 def _shared_start(a: str, b: str) -> int:
@@ -120,7 +139,7 @@ def _shared_start(a: str, b: str) -> int:
 
 
 def _extract(batches):
-    """Texts of pages sorted by host and path, each compared with the nearer of its two neighbours."""
+    """Texts of pages sorted by host and path, each compared with the nearer of the two neighbours that are no copies of it."""
     def text(page, before, after):
         near = [x for x in (before, after) if x and x[1] == page[1]]
         near = max(near, key=lambda x: _shared_start(x[2], page[2]), default=None)
@@ -129,26 +148,30 @@ def _extract(batches):
     def batch(rows):
         return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.string())], ["id", "url", "text"])
 
-    before = page = None
+    # Copies that follow each other wait for the next different page; `first` is the first of them with lines.
+    before, first, copies = None, None, []
     for each in batches:
         rows = []
         for row in zip(*(each.column(i) for i in range(5))):
             page_id, host, path, url, html = (v.as_py() for v in row)
-            after = (page_id, host, path, url, page_lines(html))
-            if page:
-                rows.append((page[0], page[3], text(page, before, after)))
-            before, page = page, after
+            page = (page_id, host, path, url, page_lines(html))
+            if first and (host != first[1] or not are_copies(first[4], page[4])):
+                rows += [(x[0], x[3], text(x, before, page)) for x in copies]
+                before, first, copies = first, None, []
+            if first and page[4] == first[4]:
+                page = (*page[:4], first[4])
+            copies.append(page)
+            first = first if first and first[4] else page
         yield batch(rows)
-    if page:
-        yield batch([(page[0], page[3], text(page, before, None))])
+    yield batch([(x[0], x[3], text(x, before, None)) for x in copies])
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``id, url, text, n_chars`` of every page; lines are parted by a line feed.
 
     Null and empty pages have an empty text.  Pages without a host are compared
-    with each other; a page alone on its host loses no line.  The first and last
-    page of a partition have one neighbour.  Other columns are ignored.
+    with each other; a page alone on its host, but for copies, loses no line of
+    text.  The first and last page of a partition have one neighbour.  Other columns are ignored.
     """
     host, path = url_parts(F.col("url"))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))

@@ -283,3 +283,18 @@ def test_fingerprints_tell_the_ends_of_repetitive_texts_apart():
             checked += 1
             assert fingerprints.likeness(":".join([size, *lists]), fingerprints.fingerprint(other.encode())) < 0.8
     assert checked
+
+
+def test_copied_pages_keep_their_text(spark):
+    frame, teaser = "<div>Site name</div>", "<article>Read this too</article>"
+    body = "<p>" + " ".join(f"word{i}" for i in range(20)) + "</p>"
+    other = "<p>" + " ".join(f"other{i}" for i in range(20)) + "</p>"
+    pages = [("http://a.com/1", frame + body), ("http://a.com/2", frame + body), ("http://a.com/3", ""), ("http://a.com/4", frame + body), ("http://a.com/5", frame + other),
+             ("http://b.com/1", frame + body), ("http://b.com/2", frame + body), (None, body), (None, body),
+             ("http://c.com/1", frame + teaser + body), ("http://c.com/2", frame + teaser + other), ("http://d.com/1", frame + teaser + body)]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string").coalesce(1)
+    got = {r.id: r.text for r in main_text.extract_main_text(rows).collect()}
+    text, other = body[3:-4], other[3:-4]
+    assert [got[i] for i in range(5)] == [text, text, "", text, other]
+    assert [got[i] for i in range(5, 9)] == ["Site name\n" + text] * 2 + [text] * 2
+    assert [got[i] for i in range(9, 12)] == ["Read this too\n" + text, "Read this too\n" + other, "Read this too\n" + text]
