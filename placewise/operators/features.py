@@ -8,9 +8,9 @@ them map-side and a hot service never lands whole in one task.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from placewise.functions.clean import finite
+from placewise.operators.selection import exact_median
 
 # The regressor's nine numeric inputs, in model order, and its label.
 LATENCY_FEATURES = [
@@ -107,41 +107,6 @@ def multi_region_label(services: DataFrame, placement: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, col: str, accuracy: int = 10000):
-    """Interpolated exact median of ``col`` as a scalar column (NULL when empty).
-
-    A global exact percentile keeps every distinct value in one task.  This
-    version narrows the search first: an approximate quantile sketch (combined
-    map-side) brackets the two middle ranks, rows below the bracket are only
-    counted, and only the distinct values inside the bracket (about
-    6n/accuracy of them) are ranked exactly.  The sketch's rank error is at
-    most n/accuracy, so the bracket always holds the middle ranks; if it ever
-    did not, the query fails rather than return an inexact value.
-    """
-    v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    eps = 3.0 / accuracy
-    sketch = v.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("b"),
-    )
-    n = sketch.select("n").scalar()
-    lo = sketch.select(F.element_at("b", 1)).scalar()
-    hi = sketch.select(F.element_at("b", 2)).scalar()
-    below = v.where(F.col("v") < lo).select(F.count(F.lit(1))).scalar()
-    k1 = F.floor((n - 1) / 2)  # 0-based ranks of the two middle values
-    k2 = F.floor(n / 2)
-    inside = v.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    # The window runs over the distinct values of the bracket only.
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("end", below + F.sum("c").over(w)).withColumn("start", F.col("end") - F.col("c"))
-    at1 = ranked.where((F.col("start") <= k1) & (k1 < F.col("end"))).select(F.first("v")).scalar()
-    at2 = ranked.where((F.col("start") <= k2) & (k2 < F.col("end"))).select(F.first("v")).scalar()
-    miss = F.raise_error(F.lit("median bracket missed the middle ranks; raise the sketch accuracy"))
-    return F.when(n == 0, F.lit(None).cast("double")).when(
-        at1.isNotNull() & at2.isNotNull(), (at1 + at2) / F.lit(2.0)
-    ).otherwise(miss.cast("double"))
-
-
 def median_split_label(services: DataFrame) -> DataFrame:
     """Label 1 when nominal traffic is strictly above the fleet median, else 0."""
     median = exact_median(services, "traffic_volume_rps")

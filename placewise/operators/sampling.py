@@ -1,4 +1,4 @@
-"""Seeded train/test splits that give the same answer on any partitioning."""
+"""Seeded splits and samples that give the same answer on any partitioning."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +66,28 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "service_id
         .withColumn("is_test", (F.col("_before") + within) <= F.col("_q"))
         .drop("_u", "_b", "_before", "_q")
     )
+
+
+def sample_per_key(df: DataFrame, keys: list, k: int, seed: int = 42) -> DataFrame:
+    """``k`` rows per key drawn at random without replacement, all rows of a key that has no more.
+
+    Every row starts a clock seeded by its values, and the first ``k`` clocks of
+    a key to ring are drawn.  Equal rows are counted first and share one entry:
+    the rings of c equal clocks follow one another after an exponential time
+    divided by c, c - 1, and so on, so each copy keeps the same chance while no
+    copy is ever expanded beyond ``k``.  The draw depends on the rows alone, not
+    on how they are stored.  Rows spread by their values, and each task keeps
+    ``k`` rows per key before rows move to their key, so a hot key is no burden.
+    """
+    def wait(j):
+        return -F.ln(F.lit(1.0) - uniform(seed, "sample_per_key", *df.columns, j))
+
+    def next_ring(rings, j):
+        return F.concat(rings, F.array(F.element_at(rings, -1) + wait(j) / (F.col("_copies") - j + 1)))
+
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rings = F.aggregate(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(k)).cast("int")), F.array(F.lit(0.0)), next_ring)
+    clocks = F.when(F.col("_copies") == 1, F.array(wait(F.lit(1)))).otherwise(F.slice(rings, 2, k))
+    first = Window.partitionBy(*keys).orderBy("_ring", *df.columns)
+    return (copies.select(*df.columns, F.explode(clocks).alias("_ring"))
+            .withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k).select(*df.columns))

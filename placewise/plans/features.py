@@ -381,3 +381,10 @@ SELECT 'macro avg', avg(pr), avg(rc), avg(f1), CAST(sum(ac) AS BIGINT) FROM f
 UNION ALL
 SELECT 'weighted avg', sum(pr * ac) / sum(ac), sum(rc * ac) / sum(ac), sum(f1 * ac) / sum(ac), CAST(sum(ac) AS BIGINT)
 FROM f"""
+
+
+def sample_traffic_per_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred random traffic rows of every service, as they are in the table."""
+    from placewise.operators.sampling import sample_per_key
+
+    return sample_per_key(Inputs(spark, data_dir).raw("traffic_patterns"), ["service_id"], k=100, seed=42)

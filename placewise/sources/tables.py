@@ -1,6 +1,7 @@
 """Typed scans of the raw input tables.
 
-Each table is one Parquet dataset named ``<name>.parquet`` under a data folder.
+Each table is a Parquet dataset named ``<name>.parquet`` under a data folder,
+with later files dropped beside it (``table_pattern``).
 Scans use the declared schemas, so only the projected columns are read and
 filters reach the Parquet reader as pushed predicates.
 """
@@ -10,20 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from placewise.schemas import RAW_TABLES
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
-    return spark.read.schema(RAW_TABLES[name]).parquet(table_path(data_dir, name))
-
-
 def table_pattern(data_dir: str, name: str) -> str:
     """``<name>.parquet``, a file or a folder, and later ones dropped beside it, such as ``<name>-0002.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}{{,-*}}.parquet"
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read all files of one raw table with its declared schema."""
+    return spark.read.schema(RAW_TABLES[name]).parquet(table_pattern(data_dir, name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 32) -> DataFrame:
     """Read one raw table as a stream of its files (``table_pattern``).
 

@@ -6,7 +6,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from placewise.operators import features, sampling
+from placewise.operators import features, sampling, selection
 from placewise.plans import features as jobs
 
 
@@ -70,3 +70,38 @@ def test_split_ignores_how_the_tables_are_stored(spark, odd, tmp_path):
         sorted(map(str, jobs.train_test_split(spark, folder).select("service_id", "region", "avg_latency_ms", "is_test").collect()))
         for folder in (odd, str(tmp_path))]
     assert sides[0] == sides[1]
+
+
+@pytest.mark.parametrize("kind", ["different", "few", "one heavy", "skewed"])
+def test_selection_equals_a_sort(spark, kind):
+    rng = random.Random(kind)
+    value = {"different": rng.random, "few": lambda: rng.randint(0, 3), "one heavy": lambda: rng.choice([7, 7, rng.random() * 14]),
+             "skewed": lambda: 10.0 ** rng.uniform(-200, 200)}[kind]
+    values = [float(value()) for _ in range(3001)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)] * 5, "x double").persist()
+    for rank in (0, 1499, 1500, 3000):  # a coarse sketch and a low limit take several rounds
+        assert selection.value_at_rank(df, "x", rank, accuracy=20, limit=10) == sorted(values)[rank]
+    assert selection.value_at_rank(df, "x", 3001) is None
+    got = df.where("x is not null").limit(3000).select(selection.exact_median(df, "x", accuracy=50, limit=10)).first()[0]
+    assert got == statistics.median(values)
+
+
+def test_sample_holds_k_rows_of_every_key(spark):
+    # Invented rows: a hot key, a key with equal rows only, and a small one.
+    rows = [(1, i % 700, None) for i in range(3000)] + [(2, 5, "x")] * 400 + [(3, 1, "a"), (3, 1, "a"), (None, 2, None)]
+    df = spark.createDataFrame(rows, "key long, value long, note string")
+    drawn = sampling.sample_per_key(df, ["key"], 50)
+    assert {r.key: r["count"] for r in drawn.groupBy("key").count().collect()} == {1: 50, 2: 50, 3: 2, None: 1}
+    assert drawn.exceptAll(df).count() == 0  # no row more often than the table holds it
+    again = sampling.sample_per_key(df.repartition(7).orderBy(F.rand(3)), ["key"], 50)
+    assert sorted(map(str, drawn.collect())) == sorted(map(str, again.collect()))
+    other = sampling.sample_per_key(df, ["key"], 50, seed=1)
+    assert sorted(map(str, other.collect())) != sorted(map(str, drawn.collect()))
+
+
+def test_every_copy_has_the_same_chance(spark):
+    # Per key, one row stands 30 times and 70 differ; 10 of the 100 are drawn.
+    keys = spark.range(3000).withColumnRenamed("id", "key")
+    df = keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(100))).alias("n")).select("key", F.greatest("n", F.lit(30)).alias("value"))
+    heavy, total = sampling.sample_per_key(df, ["key"], 10).agg(F.count_if(F.col("value") == 30), F.count("*")).first()
+    assert total == 30_000 and abs(heavy / total - 0.3) < 0.01
