@@ -6,6 +6,8 @@ seed, a purpose label and the row's key, mapped to [0, 1).  The same inputs
 always give the same draws, on any number of executors.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,13 @@ def uniform(seed: int, purpose: str, *keys) -> Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(_TWO_53)
 
 
+def poisson(seed: int, purpose: str, *keys) -> Column:
+    """A Poisson draw with mean 1: how many cumulative probabilities a uniform draw reaches."""
+    u = uniform(seed, purpose, *keys)
+    reached = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(n + 1)) for n in range(18)]
+    return sum(((u >= p).cast("int") for p in reached[1:]), (u >= reached[0]).cast("int"))
+
+
 def choose(values, seed: int, purpose: str, *keys) -> Column:
     """One element of ``values`` (a Python list or an array column), uniformly."""
     arr = F.array(*[F.lit(v) for v in values]) if isinstance(values, (list, tuple)) else values

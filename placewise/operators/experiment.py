@@ -10,6 +10,7 @@ strategy.  The large traffic table only enters through its profile.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placewise.functions.draws import poisson
 from placewise.functions.stats import pooled_t_test
 
 SCORE_COLUMNS = [
@@ -42,14 +43,11 @@ def placement_cost(pairs: DataFrame, profile: DataFrame, rates: DataFrame) -> Da
     )
 
 
-def strategy_scorecard(pairs: DataFrame, services: DataFrame, profile: DataFrame, outbound: DataFrame,
-                       rates: DataFrame) -> DataFrame:
-    """Six metrics per strategy.
+def service_scores(pairs: DataFrame, services: DataFrame, profile: DataFrame, outbound: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each service adds to the sums of each plan's scorecard, and whether it is critical.
 
     With w = mean hourly requests of the pair (0 if none), L = the region's
-    outbound latency and p = its price: pairs; sum w; sum(w L) / (sum w + 1)
-    over rows with L; sum(w p) over priced rows; mean regions per service; and
-    the latency formula over critical services only (0 when there are none).
+    outbound latency and p = its price: pairs, sum w, sum(w L), sum(w p).
     """
     rows = (
         pairs.join(profile.select("service_id", "region", "avg_requests"), ["service_id", "region"], "left")
@@ -63,36 +61,79 @@ def strategy_scorecard(pairs: DataFrame, services: DataFrame, profile: DataFrame
         F.sum(F.col("w") * F.col("avg_outbound_latency")).alias("swl"),
         F.sum(F.col("w") * F.col("cost_per_request")).alias("swp"),
     )
-    flags = services.select("service_id", F.col("latency_critical").alias("_crit"))
-    crit = F.coalesce(F.col("_crit"), F.lit(False))
-    return (
-        per_service.join(flags, "service_id", "left")
-        .groupBy("strategy")
-        .agg(
-            F.sum("pairs").cast("long").alias("total_placement_pairs"),
-            F.sum("sw").alias("sw"),
-            F.sum("swl").alias("swl"),
-            F.sum("swp").alias("swp"),
-            F.avg("pairs").cast("double").alias("redundancy_score"),
-            F.sum(F.when(crit, F.col("pairs"))).alias("crit_pairs"),
-            F.sum(F.when(crit, F.col("sw"))).alias("crit_sw"),
-            F.sum(F.when(crit, F.col("swl"))).alias("crit_swl"),
-        )
-        .select(
-            "strategy",
-            "total_placement_pairs",
-            F.col("sw").alias("total_requests"),
-            (F.coalesce("swl", F.lit(0.0)) / (F.col("sw") + F.lit(1.0))).alias("avg_latency_ms"),
-            F.coalesce("swp", F.lit(0.0)).alias("total_cost"),
-            "redundancy_score",
-            F.when(F.coalesce("crit_pairs", F.lit(0)) > 0,
-                   F.coalesce("crit_swl", F.lit(0.0)) / (F.col("crit_sw") + F.lit(1.0)))
-            .otherwise(F.lit(0.0)).alias("critical_services_latency_ms"),
-        )
-        .orderBy("strategy")
+    flags = services.select("service_id", F.coalesce("latency_critical", F.lit(False)).alias("_crit"))
+    return per_service.join(flags, "service_id", "left").withColumn("critical", F.coalesce("_crit", F.lit(False))).drop("_crit")
+
+
+def scorecards(scores: DataFrame, keys: list, times=None) -> DataFrame:
+    """Six metrics per group of ``keys`` from ``service_scores``, each service counting ``times`` (once by default).
+
+    Pairs; requests; latency as sum(w L) / (sum w + 1); cost; mean regions per
+    service; and the latency formula over critical services only (0 when there are none).
+    """
+    n = F.lit(1) if times is None else times
+    crit = F.col("critical")
+    return scores.groupBy(*keys).agg(
+        F.sum(n * F.col("pairs")).cast("long").alias("total_placement_pairs"),
+        F.sum(n).alias("services"),
+        F.sum(n * F.col("sw")).alias("total_requests"),
+        F.sum(n * F.col("swl")).alias("swl"),
+        F.sum(n * F.col("swp")).alias("swp"),
+        F.sum(F.when(crit, n * F.col("pairs"))).alias("crit_pairs"),
+        F.sum(F.when(crit, n * F.col("sw"))).alias("crit_sw"),
+        F.sum(F.when(crit, n * F.col("swl"))).alias("crit_swl"),
+    ).select(
+        *keys,
+        "total_placement_pairs",
+        "total_requests",
+        (F.coalesce("swl", F.lit(0.0)) / (F.col("total_requests") + F.lit(1.0))).alias("avg_latency_ms"),
+        F.coalesce("swp", F.lit(0.0)).alias("total_cost"),
+        (F.col("total_placement_pairs") / F.col("services")).alias("redundancy_score"),
+        F.when(F.coalesce("crit_pairs", F.lit(0)) > 0,
+               F.coalesce("crit_swl", F.lit(0.0)) / (F.col("crit_sw") + F.lit(1.0)))
+        .otherwise(F.lit(0.0)).alias("critical_services_latency_ms"),
     )
 
 
+def strategy_scorecard(pairs: DataFrame, services: DataFrame, profile: DataFrame, outbound: DataFrame,
+                       rates: DataFrame) -> DataFrame:
+    """The six metrics of ``scorecards`` per strategy."""
+    return scorecards(service_scores(pairs, services, profile, outbound, rates), ["strategy"]).orderBy("strategy")
+
+
+def rerouted_scorecard(pairs: DataFrame, profile: DataFrame, matrix: DataFrame, rates: DataFrame) -> DataFrame:
+    """Score plans on the same traffic: each service's demand goes to its own region or the nearest placed one.
+
+    Nearest means the lowest latency from the demand's region, ties by name.
+    Demand without a placed region that latency is known to stays unserved.
+    """
+    names = pairs.agg(F.sort_array(F.collect_set("strategy"))).scalar()  # one entry per plan
+    demand = profile.select("service_id", "region", F.coalesce("avg_requests", F.lit(0.0)).alias("requests"), F.explode(names).alias("strategy"))
+    placed = pairs.withColumnRenamed("region", "serving")
+    links = matrix.select(F.col("region1").alias("region"), F.col("region2").alias("serving"), F.col("avg_latency").alias("latency"))
+    local = F.col("region") == F.col("serving")
+    option = F.when(local | F.col("latency").isNotNull(), F.struct((~local).alias("moved"), "latency", "serving"))
+    served = (
+        demand.join(placed, ["strategy", "service_id"], "left").join(links, ["region", "serving"], "left")
+        .groupBy("strategy", "service_id", "region").agg(F.first("requests").alias("requests"), F.min(option).alias("best"))
+        .select("strategy", "requests", "best.*")
+        .join(rates.select(F.col("region").alias("serving"), "cost_per_request"), "serving", "left"))
+    requests = F.col("requests")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, requests)), F.lit(0.0))
+
+    done = F.col("serving").isNotNull()
+    return served.groupBy("strategy").agg(
+        F.sum(requests).alias("total_requests"),
+        total(~F.col("moved")).alias("local_requests"),
+        total(F.col("moved")).alias("moved_requests"),
+        total(~done).alias("unserved_requests"),
+        (F.coalesce(F.sum(requests * F.col("latency")), F.lit(0.0)) / (total(done) + F.lit(1.0))).alias("avg_latency_ms"),
+        F.coalesce(F.sum(requests * F.col("cost_per_request")), F.lit(0.0)).alias("total_cost"),
+    ).orderBy("strategy")
+
+
 def _metric(strategy: str, col: str):
     """Aggregate picking ``col`` of one strategy's scorecard row (NULL if absent)."""
     return F.max(F.when(F.col("strategy") == strategy, F.col(col)))
@@ -136,6 +177,37 @@ def strategy_uplift(scorecard: DataFrame, control: str = "control", treatment: s
     )
 
 
+REDUCTIONS = ["latency_reduction_pct", "cost_reduction_pct", "critical_latency_reduction_pct"]
+
+
+def uplift_interval(scores: DataFrame, control: str = "control", treatment: str = "treatment", level: float = 0.95, draws: int = 2000,
+                    seed: int = 42) -> DataFrame:
+    """Each reduction of ``strategy_uplift`` with the range it takes when the fleet is drawn anew.
+
+    In every draw a service counts a Poisson number of times, the same in both
+    plans.  The draws are made side by side in one pass over ``service_scores``
+    and summed before they move, so a fleet of any size comes down to one row
+    per draw and plan.
+    """
+    # Services are few next to their draws, so they are spread before they multiply.
+    tasks = scores.sparkSession.sparkContext.defaultParallelism
+    both = scores.where(F.col("strategy").isin(control, treatment)).repartition(tasks, "service_id")
+    drawn = both.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).withColumn(
+        "times", poisson(seed, "uplift_interval", "service_id", "draw")).where("times > 0")
+    redrawn = scorecards(drawn, ["draw", "strategy"], F.col("times")).groupBy("draw").agg(*_uplift_columns(control, treatment))
+    tails = [(1 - level) / 2, (1 + level) / 2]
+    limits = redrawn.agg(*[F.percentile(c, F.array(*map(F.lit, tails))).alias(c) for c in REDUCTIONS])
+    known = scorecards(both, ["strategy"]).agg(*_uplift_columns(control, treatment))
+
+    def by_metric(df, name):
+        return df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).alias(name)) for c in REDUCTIONS])).alias("m")).select("m.*")
+
+    return by_metric(known, "estimate").join(by_metric(limits, "limits"), "metric").select(
+        "metric", "estimate",
+        F.when(F.col("estimate").isNotNull(), F.element_at("limits", 1)).alias("lower"),
+        F.when(F.col("estimate").isNotNull(), F.element_at("limits", 2)).alias("upper"))
+
+
 def ttest_from_summary(scorecard: DataFrame, control: str = "control", treatment: str = "treatment",
                        n: int = 1000, sd_share: float = 0.15, alpha: float = 0.05) -> DataFrame:
     """Pooled t test from per-arm summaries: n samples, mean latency, sd = share x mean."""

@@ -97,3 +97,51 @@ def region_capacity_forecast(pairs: DataFrame, services: DataFrame, rates: DataF
         .groupBy("strategy", "region", "traffic_volume_rps", "traffic_factor").agg(F.count(F.lit(1)).alias("n")))
     return time_grid(alike, start, hours, 3600, "timestamp").groupBy("strategy", "region", "timestamp").agg(
         F.sum("n").alias("num_services"), F.sum(F.col("n") * projected_requests("timestamp")).alias("requests"))
+
+
+def cost_saving_moves(pairs: DataFrame, profile: DataFrame, matrix: DataFrame, rates: DataFrame, bound: float = 100.0) -> DataFrame:
+    """Per service, the move of one placement to a cheaper region within ``bound`` ms that saves most.
+
+    Cheaper neighbours are found once per region, then offered to the services
+    placed there, so traffic only enters through its profile.
+    """
+    price = rates.where(F.col("cost_per_request").isNotNull())
+    cheaper = (
+        matrix.where(F.col("avg_latency") <= bound)
+        .join(price.select(F.col("region").alias("region1"), F.col("cost_per_request").alias("old")), "region1")
+        .join(price.select(F.col("region").alias("region2"), F.col("cost_per_request").alias("new")), "region2")
+        .where(F.col("old") > F.col("new"))
+        .select(F.col("region1").alias("region"), F.col("region2").alias("new_region"), F.col("avg_latency").alias("latency_ms"), "old", "new"))
+    placed = pairs.select("service_id", "region").distinct()
+    moves = (
+        placed.join(profile.select("service_id", "region", F.col("avg_requests").alias("requests")), ["service_id", "region"])
+        .join(cheaper, "region")
+        .join(placed.withColumnRenamed("region", "new_region"), ["service_id", "new_region"], "left_anti")
+        .withColumn("saving", F.col("requests") * (F.col("old") - F.col("new"))).where("saving > 0"))
+    best = F.min(F.struct((-F.col("saving")).alias("rank"), "latency_ms", "region", "new_region", "requests", "saving"))
+    return moves.groupBy("service_id").agg(best.alias("m")).select(
+        "service_id", "m.region", "m.new_region", "m.latency_ms", "m.requests", "m.saving")
+
+
+def locally_served_traffic(measurements: DataFrame, placement: DataFrame) -> DataFrame:
+    """Per region and day, requests of services that ran there that day, only elsewhere, or had not reported yet.
+
+    On any day a service runs in the regions of its latest reported day.  Traffic
+    is summed per service, region and day before it meets the reports, so even
+    the busiest service brings few rows.
+    """
+    daily = measurements.groupBy("service_id", "region", F.to_date("timestamp").alias("day")).agg(
+        F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"))
+    reports = placement.groupBy("service_id", "day").agg(F.collect_set("region").alias("running"))
+    rows = daily.withColumn("running", F.lit(None).cast("array<string>")).unionByName(reports, allowMissingColumns=True)
+    until = Window.partitionBy("service_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = rows.withColumn("running", F.last("running", ignorenulls=True).over(until)).where(F.col("requests").isNotNull())
+    local = F.array_contains("running", F.col("region"))
+
+    def part(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("requests"))), F.lit(0)).cast("long")
+
+    return placed.groupBy("region", "day").agg(
+        F.sum("requests").cast("long").alias("total_requests"), part(local).alias("local_requests"),
+        part(~local).alias("remote_requests"), part(F.col("running").isNull()).alias("unknown_requests"),
+    ).withColumn("local_share", F.when(F.col("total_requests") != 0, F.col("local_requests") / F.col("total_requests")))

@@ -7,8 +7,8 @@ policies.  The ``*_SQL`` constants state the deterministic results in DuckDB.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placewise.operators import experiment, policies
-from placewise.plans.features import OUTBOUND_CTE, PROFILE_CTE
+from placewise.operators import capacity, experiment, policies
+from placewise.plans.features import COMPLETE_PAIR_MATRIX_SQL, OUTBOUND_CTE, PROFILE_CTE
 from placewise.plans.inputs import Inputs
 from placewise.plans.reports import RATES_CTE
 
@@ -131,6 +131,35 @@ SELECT (SELECT total_placement_pairs FROM c) AS control_pairs, (SELECT total_pla
 STRATEGY_UPLIFT_SQL = uplift_sql(STRATEGY_SCORECARD_SQL)
 
 
+def uplift_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the treatment plan's reductions depend on which services the fleet happens to have."""
+    inp = Inputs(spark, data_dir)
+    return experiment.uplift_interval(experiment.service_scores(_submitted_pairs(inp), inp.services, inp.profile, inp.outbound, inp.rates))
+
+
+def rerouted_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted plans compared on the same traffic, requests from unplaced regions going to the nearest placed one."""
+    inp = Inputs(spark, data_dir)
+    return experiment.rerouted_scorecard(_submitted_pairs(inp), inp.profile, inp.pair_matrix, inp.rates)
+
+
+REROUTED_SCORECARD_SQL = f"""
+WITH {PROFILE_CTE}, m AS ({COMPLETE_PAIR_MATRIX_SQL}), {RATES_CTE}, {PLANS_CTE},
+d AS (SELECT strategy, service_id, region, coalesce(avg_requests, 0) AS requests FROM prof, (SELECT DISTINCT strategy FROM pl)),
+o AS (SELECT d.*, pl.region AS serving, m.avg_latency AS latency, pl.region = d.region AS here,
+             row_number() OVER (PARTITION BY d.strategy, d.service_id, d.region
+                                ORDER BY pl.region = d.region DESC NULLS LAST, m.avg_latency NULLS LAST, pl.region) AS place
+      FROM d LEFT JOIN pl ON pl.strategy = d.strategy AND pl.service_id = d.service_id
+             LEFT JOIN m ON m.region1 = d.region AND m.region2 = pl.region),
+b AS (SELECT o.*, (here OR latency IS NOT NULL) IS TRUE AS done, cost_per_request FROM o LEFT JOIN r ON r.region = serving WHERE place = 1)
+SELECT strategy, sum(requests) AS total_requests, coalesce(sum(requests) FILTER (WHERE done AND here), 0) AS local_requests,
+       coalesce(sum(requests) FILTER (WHERE done AND NOT here), 0) AS moved_requests,
+       coalesce(sum(requests) FILTER (WHERE NOT done), 0) AS unserved_requests,
+       coalesce(sum(requests * latency), 0) / (coalesce(sum(requests) FILTER (WHERE done), 0) + 1) AS avg_latency_ms,
+       coalesce(sum(requests * cost_per_request) FILTER (WHERE done), 0) AS total_cost
+FROM b GROUP BY strategy ORDER BY strategy"""
+
+
 def ttest_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """t test of the two plans' mean latency, assuming 1,000 samples and 15% deviation per arm."""
     return experiment.ttest_from_summary(strategy_scorecard(spark, data_dir))
@@ -194,3 +223,9 @@ SELECT strategy,
        (SELECT count(*) FROM pairs x WHERE x.strategy = s.strategy
           AND region NOT IN (SELECT region FROM ob WHERE avg_outbound_latency IS NOT NULL)) AS unmeasured_pairs
 FROM (SELECT DISTINCT strategy FROM raw) s ORDER BY strategy"""
+
+
+def capacity_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every service where its traffic arises, while no region takes more memory than it has."""
+    inp = Inputs(spark, data_dir)
+    return capacity.capacity_placement(inp.services, inp.profile, inp.candidates)

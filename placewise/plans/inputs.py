@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.operators import cleaning, features, policies
+from placewise.operators import cleaning, features, grids, policies
 from placewise.schemas import RAW_TABLES
 from placewise.sources.tables import read_table
 
@@ -63,3 +63,11 @@ class Inputs:
     @cached_property
     def candidates(self) -> DataFrame:
         return policies.candidate_regions(self.latency)
+
+    @cached_property
+    def pair_profile(self) -> DataFrame:
+        return features.pair_latency_profile(self.latency)
+
+    @cached_property
+    def pair_matrix(self) -> DataFrame:
+        return grids.complete_pair_matrix(self.pair_profile)

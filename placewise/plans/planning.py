@@ -5,7 +5,7 @@ The ``*_SQL`` constants state the results in DuckDB.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placewise.operators import cleaning, experiment, features, grids, planning
+from placewise.operators import cleaning, experiment, features, grids, planning, routes
 from placewise.plans.experiment import PLANS_CTE
 from placewise.plans.features import COMPLETE_PAIR_MATRIX_SQL, OUTBOUND_LATENCY_SQL, PARSE_PLACEMENT_SQL, PROJECT_DEMAND_SQL, TRAFFIC_PROFILE_SQL
 from placewise.plans.inputs import Inputs
@@ -102,3 +102,49 @@ REGION_CAPACITY_FORECAST_SQL = f"""
 WITH {PLANS_CTE}
 SELECT strategy, pl.region, d."timestamp", count(*) AS num_services, CAST(sum(d.requests) AS BIGINT) AS requests
 FROM pl JOIN ({PROJECT_DEMAND_SQL}) d ON d.service_id = pl.service_id AND d.region = pl.region GROUP BY 1, 2, 3"""
+
+
+def fastest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest route between any two regions, through others where that is faster or the only way."""
+    return routes.fastest_routes(Inputs(spark, data_dir).pair_profile)
+
+
+def cost_saving_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service of the treatment plan, the move to a cheaper region within 100 ms that saves most."""
+    inp = Inputs(spark, data_dir)
+    pairs = experiment.plan_pairs(inp.plans).where("strategy = 'treatment'")
+    return planning.cost_saving_moves(pairs, inp.profile, inp.pair_matrix, inp.rates, bound=100.0)
+
+
+COST_SAVING_MOVES_SQL = f"""
+WITH prof AS ({TRAFFIC_PROFILE_SQL}), m AS ({COMPLETE_PAIR_MATRIX_SQL}),
+r AS (SELECT lower(trim(region)) AS region, cost_per_request AS price FROM region_rates WHERE cost_per_request IS NOT NULL),
+pl AS (SELECT DISTINCT service_id, lower(trim(region)) AS region FROM plan_assignments WHERE strategy = 'treatment'),
+c AS (SELECT pl.service_id, pl.region, n.region AS new_region, m.avg_latency AS latency_ms, avg_requests AS requests,
+             avg_requests * (o.price - n.price) AS saving
+      FROM pl JOIN prof USING (service_id, region) JOIN m ON m.region1 = pl.region AND m.avg_latency <= 100
+      JOIN r o ON o.region = pl.region JOIN r n ON n.region = m.region2
+      WHERE NOT EXISTS (SELECT 1 FROM pl x WHERE x.service_id = pl.service_id AND x.region = n.region))
+SELECT * FROM c WHERE saving > 0
+QUALIFY row_number() OVER (PARTITION BY service_id ORDER BY saving DESC, latency_ms, region, new_region) = 1"""
+
+
+def locally_served_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and day, how much traffic came from where its service was running at the time."""
+    inp = Inputs(spark, data_dir)
+    typed, _ = cleaning.parse_placement(inp.raw("service_placement"))
+    return planning.locally_served_traffic(cleaning.dedupe_traffic(inp.raw("traffic_patterns")), typed)
+
+
+LOCALLY_SERVED_TRAFFIC_SQL = f"""
+WITH pl AS ({PARSE_PLACEMENT_SQL}),
+t AS (SELECT DISTINCT service_id, lower(trim(region)) AS region, hour, requests, "timestamp" FROM traffic_patterns),
+d AS (SELECT service_id, region, CAST("timestamp" AS DATE) AS day, coalesce(sum(requests), 0) AS requests FROM t GROUP BY ALL),
+x AS (SELECT d.*, (SELECT max(day) FROM pl WHERE pl.service_id = d.service_id AND pl.day <= d.day) AS reported FROM d),
+y AS (SELECT x.*, EXISTS (SELECT 1 FROM pl WHERE pl.service_id = x.service_id AND pl.day = x.reported AND pl.region = x.region) AS here FROM x)
+SELECT region, day, CAST(sum(requests) AS BIGINT) AS total_requests,
+       CAST(coalesce(sum(requests) FILTER (WHERE here), 0) AS BIGINT) AS local_requests,
+       CAST(coalesce(sum(requests) FILTER (WHERE NOT here AND reported IS NOT NULL), 0) AS BIGINT) AS remote_requests,
+       CAST(coalesce(sum(requests) FILTER (WHERE reported IS NULL), 0) AS BIGINT) AS unknown_requests,
+       coalesce(sum(requests) FILTER (WHERE here), 0) / nullif(sum(requests), 0) AS local_share
+FROM y GROUP BY region, day"""
