@@ -1,5 +1,8 @@
 """Seeded splits and samples that give the same answer on any partitioning."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -68,6 +71,10 @@ def stratified_split(df: DataFrame, label: str = "label", key: str = "service_id
     )
 
 
+#: A key with more than one in this many rows of a table is hot: its rows are ranked in parts first.
+HOT_SHARE, HOT_PARTS = 10_000, 64
+
+
 def sample_per_key(df: DataFrame, keys: list, k: int, seed: int = 42) -> DataFrame:
     """``k`` rows per key drawn at random without replacement, all rows of a key that has no more.
 
@@ -76,8 +83,8 @@ def sample_per_key(df: DataFrame, keys: list, k: int, seed: int = 42) -> DataFra
     the rings of c equal clocks follow one another after an exponential time
     divided by c, c - 1, and so on, so each copy keeps the same chance while no
     copy is ever expanded beyond ``k``.  The draw depends on the rows alone, not
-    on how they are stored.  Rows spread by their values, and each task keeps
-    ``k`` rows per key before rows move to their key, so a hot key is no burden.
+    on how they are stored.  Before rows move to their key, each task keeps only
+    the first ``k`` per key, and hot keys pass through parts that do so again.
     """
     def wait(j):
         return -F.ln(F.lit(1.0) - uniform(seed, "sample_per_key", *df.columns, j))
@@ -88,6 +95,14 @@ def sample_per_key(df: DataFrame, keys: list, k: int, seed: int = 42) -> DataFra
     copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     rings = F.aggregate(F.sequence(F.lit(1), F.least(F.col("_copies"), F.lit(k)).cast("int")), F.array(F.lit(0.0)), next_ring)
     clocks = F.when(F.col("_copies") == 1, F.array(wait(F.lit(1)))).otherwise(F.slice(rings, 2, k))
-    first = Window.partitionBy(*keys).orderBy("_ring", *df.columns)
-    return (copies.select(*df.columns, F.explode(clocks).alias("_ring"))
-            .withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k).select(*df.columns))
+    rows = copies.select(*df.columns, F.explode(clocks).alias("_ring"))
+
+    # No more than HOT_SHARE keys can be hot, so their list may be broadcast.
+    hot = df.groupBy(*[F.col(c).alias(f"_hot_{c}") for c in keys]).count().where(F.col("count") > df.count() / HOT_SHARE)
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_hot_{c}")) for c in keys])
+    part = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64(*df.columns), F.lit(HOT_PARTS))).otherwise(0)
+    rows = rows.join(F.broadcast(hot), same, "left").withColumn("_part", part)
+    for group in ([*keys, "_part"], keys):
+        first = Window.partitionBy(*group).orderBy("_ring", *df.columns)
+        rows = rows.withColumn("_place", F.row_number().over(first)).where(F.col("_place") <= k)
+    return rows.select(*df.columns)

@@ -15,7 +15,7 @@ from placewise.plans.features import PARSE_PLACEMENT_SQL
 from placewise.plans.inputs import Inputs
 from placewise.schemas import RAW_TABLES, REGION_COLUMNS
 from placewise.sources import sinks
-from placewise.sources.storage import latest_run, new_run_folder, record_run
+from placewise.sources.storage import finished_runs, latest_run, new_run_folder, record_run
 
 # --- load -------------------------------------------------------------------
 
@@ -62,14 +62,29 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("rows_rejected", F.col("rows_in") - F.col("rows_loaded"))
 
 
-def loaded_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One typed table of the last finished load of ``data_dir``, in this or an earlier session."""
-    folder = latest_run(spark, "load_tables", data_dir)
+def loaded_table(spark: SparkSession, data_dir: str, name: str, version: str | None = None) -> DataFrame:
+    """One typed table of the last finished load of ``data_dir``, in this or an earlier session.
+
+    A reader of several tables passes the ``version`` it began with (a folder
+    of ``table_versions``), so that a load finished meanwhile does not mix in.
+    """
+    folder = version or latest_run(spark, "load_tables", data_dir)
     if folder is None:
         raise LookupError(f"the tables of {data_dir} have not been loaded")
     return spark.read.parquet(f"{folder}/tables/{name}")
 
 
+def table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finished loads of ``data_dir``, newest first, and which of them readers may still need.
+
+    The newest is current, the two before it are kept for readers that began
+    earlier, and older ones have expired: their folders can be removed.
+    """
+    folders = finished_runs(spark, "load_tables", data_dir)[::-1]
+    state = ["current", "kept", "kept"]
+    return spark.createDataFrame([(n, state[n] if n < len(state) else "expired", f) for n, f in enumerate(folders)], "age int, state string, folder string")
+
+
 LOAD_TABLES_SQL = f"""
 WITH parsed AS ({PARSE_PLACEMENT_SQL})
 SELECT 'services' AS table_name, count(*) AS rows_in, count(*) AS rows_loaded, 0::BIGINT AS rows_rejected FROM services

@@ -18,9 +18,9 @@ from placewise.plans.reports import TRAFFIC_CTE
 from placewise.schemas import RAW_TABLES
 from placewise.sources.storage import finished_runs, new_run_folder, record_run
 
-JOB = "traffic_load"
+JOB = "traffic_loads"
 MEASUREMENT = ["service_id", "region", "hour", "requests", "timestamp"]
-REPORT_SCHEMA = "load_day date, rows_received bigint, rows_added bigint, rows_repeated bigint, table_rows bigint"
+REPORT_SCHEMA = "load_day date, rows_received bigint, rows_added bigint"
 
 
 def _parts(spark: SparkSession, data_dir: str, part: str, schema) -> DataFrame:
@@ -35,25 +35,38 @@ def accumulated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _parts(spark, data_dir, "rows", RAW_TABLES["traffic_patterns"]).select(*MEASUREMENT, "received_at")
 
 
+def _daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per loaded day; a day loaded in several runs counts what each of them added."""
+    days = _parts(spark, data_dir, "report", REPORT_SCHEMA).groupBy("load_day").agg(
+        F.max("rows_received").alias("rows_received"), F.sum("rows_added").alias("rows_added"))
+    return days.select(
+        "load_day", "rows_received", "rows_added", (F.col("rows_received") - F.col("rows_added")).alias("rows_repeated"),
+        F.sum("rows_added").over(Window.orderBy("load_day")).alias("table_rows"))
+
+
 def incremental_traffic_load(spark: SparkSession, data_dir: str, until: datetime.date | None = None) -> DataFrame:
     """Load the days not loaded yet (up to ``until``, if given) and report every daily load.
 
     A day's batch is the rows received on it.  All waiting days are loaded
     together, with the result of one load after the other: a measurement
-    counts as added on the first day that brings it.  Rows without an arrival
+    counts as added on the first day that brings it.  The newest loaded day is
+    loaded again if it has received more rows since.  Rows without an arrival
     time belong to no day and are left out.
     """
-    report = _parts(spark, data_dir, "report", REPORT_SCHEMA)
-    loaded = [r.load_day for r in report.select("load_day").collect()]  # one row per calendar day
-    waiting = (
-        Inputs(spark, data_dir).raw("traffic_patterns").withColumn("load_day", F.to_date("received_at"))
-        .where(F.col("load_day").isNotNull() & ~F.col("load_day").isin(loaded)))
+    loaded = {r.load_day: r.rows_received for r in _daily_report(spark, data_dir).collect()}  # one row per calendar day
+    waiting = Inputs(spark, data_dir).raw("traffic_patterns").where("received_at is not null")
+    if loaded:
+        waiting = waiting.where(F.col("received_at") >= F.lit(max(loaded)).cast("timestamp_ntz"))
+    waiting = waiting.withColumn("load_day", F.to_date("received_at"))
     if until is not None:
         waiting = waiting.where(F.col("load_day") <= F.lit(until))
-    rows, oldest = waiting.agg(F.count("*"), F.min("timestamp").cast("string")).first()
-    if not rows:
-        return report
+    received = {r.load_day: r["count"] for r in waiting.groupBy("load_day").count().collect()}
+    changed = [day for day, rows in received.items() if loaded.get(day) != rows]
+    if not changed:
+        return _daily_report(spark, data_dir)
 
+    waiting = waiting.where(F.col("load_day").isin(changed))
+    oldest = waiting.agg(F.min("timestamp").cast("string")).first()[0]
     # Repeats bear the same timestamp, so older parts of the table need not be read.
     held = accumulated_traffic(spark, data_dir).where(
         F.col("timestamp").isNull() | (F.col("timestamp") >= F.lit(oldest).cast("timestamp_ntz"))).alias("held")
@@ -64,14 +77,10 @@ def incremental_traffic_load(spark: SparkSession, data_dir: str, until: datetime
     added = (
         spark.read.schema(RAW_TABLES["traffic_patterns"]).parquet(f"{folder}/rows")
         .groupBy(F.to_date("received_at").alias("load_day")).agg(F.count("*").alias("rows_added")))
-    before = report.agg(F.coalesce(F.sum("rows_added"), F.lit(0))).first()[0]
-    daily = waiting.groupBy("load_day").agg(F.count("*").alias("rows_received")).join(added, "load_day", "left").fillna(0)
-    daily.select(
-        "load_day", "rows_received", "rows_added", (F.col("rows_received") - F.col("rows_added")).alias("rows_repeated"),
-        (F.lit(before) + F.sum("rows_added").over(Window.orderBy("load_day"))).cast("long").alias("table_rows"),
-    ).write.parquet(f"{folder}/report")
+    daily = spark.createDataFrame([(day, received[day]) for day in changed], "load_day date, rows_received long")
+    daily.join(added, "load_day", "left").fillna(0).write.parquet(f"{folder}/report")
     record_run(spark, JOB, data_dir, folder)
-    return _parts(spark, data_dir, "report", REPORT_SCHEMA)
+    return _daily_report(spark, data_dir)
 
 
 INCREMENTAL_TRAFFIC_LOAD_SQL = f"""

@@ -15,7 +15,7 @@ from placewise.sources.storage import stream_folder
 from placewise.streaming import latency, placement, traffic
 
 # Bump when a job's state layout changes, so old checkpoints are not reused.
-STATE_LAYOUT = "v4"
+STATE_LAYOUT = "v5"
 
 
 def _folder(spark: SparkSession, job: str, data_dir: str) -> str:

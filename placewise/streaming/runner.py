@@ -1,5 +1,6 @@
 """Running streams to the end of their available input."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -34,3 +35,19 @@ def running_totals(running: DataFrame, keys: list[str], folder: str) -> DataFram
     run_available(running.writeStream.outputMode("update").foreachBatch(append), f"{folder}/checkpoint")
     log = spark.read.schema(schema).parquet(updates)
     return log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("t")).select(*keys, "t.*")
+
+
+def append_once(rows: DataFrame, keys: list[str], path: str) -> None:
+    """Append to the table at ``path`` the rows whose ``keys`` it does not hold yet.
+
+    A run that stops before its write is committed adds nothing, and the next
+    run adds the rows then, so none is missing or repeated.
+    """
+    try:
+        held = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        rows = rows.join(held.select(*keys), keys, "left_anti")
+    rows.write.mode("append").parquet(path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from placewise.operators.cleaning import normalize_traffic
 from placewise.sources.tables import stream_table
-from placewise.streaming.runner import run_available, running_totals
+from placewise.streaming.runner import append_once, run_available, running_totals
 
 
 def _on_time(allowed_hours: float):
@@ -37,11 +37,19 @@ def hourly_region_requests(spark: SparkSession, data_dir: str, folder: str, allo
     A row is on time when it was received within ``allowed_hours`` of its hour,
     in whichever file and order it is read.  Totals per region and hour are
     kept for good; late rows go unchanged to the ``late_rows`` side table.
+    Once rows arrive that are ``allowed_hours`` younger than an hour, the hour
+    is closed and its totals are appended to the ``closed_hours`` table, once.
     """
     source = stream_table(spark, data_dir, "traffic_patterns")
     on_time = _on_time(allowed_hours)
     hours = normalize_traffic(source).where(on_time).groupBy("region", "timestamp").agg(
-        F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests"), F.count(F.lit(1)).alias("num_rows"))
+        F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests"), F.count(F.lit(1)).alias("num_rows"),
+        F.max("received_at").alias("last_arrival"))
     late = source.where(~on_time).writeStream.outputMode("append").format("parquet").option("path", f"{folder}/late_rows")
     run_available(late, f"{folder}/checkpoint_late")
-    return running_totals(hours, ["region", "timestamp"], folder)
+    totals = running_totals(hours, ["region", "timestamp"], folder)
+    newest = F.lit(totals.agg(F.max("last_arrival")).first()[0]).cast("timestamp_ntz")
+    closed = F.col("timestamp") < newest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(allowed_hours) * 3600))
+    totals = totals.drop("last_arrival")
+    append_once(totals.where(closed), ["region", "timestamp"], f"{folder}/closed_hours")
+    return totals

@@ -1,7 +1,9 @@
 """File-writing jobs: load counts, CSV and JSON round trips, the full experiment."""
 
 import math
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,19 @@ def test_later_readers_find_the_last_load(spark, odd):
     assert {name: jobs.loaded_table(spark, odd, name).count() for name in report} == report
     with pytest.raises(LookupError):
         jobs.loaded_table(spark, odd + "-other", "services")
+
+
+def test_readers_keep_the_version_they_began_with(spark, odd, tmp_path):
+    shutil.copytree(odd, tmp_path / "data")
+    data_dir = str(tmp_path / "data")
+    assert jobs.table_versions(spark, data_dir).collect() == []
+    jobs.load_tables(spark, data_dir)
+    begun = jobs.table_versions(spark, data_dir).first().folder
+    before = jobs.loaded_table(spark, data_dir, "services", begun).count()
+    pq.write_table(pq.read_table(f"{odd}/services.parquet").slice(0, 5), tmp_path / "data" / "services.parquet")
+    for _ in range(3):
+        jobs.load_tables(spark, data_dir)
+    assert jobs.loaded_table(spark, data_dir, "services").count() == 5
+    assert jobs.loaded_table(spark, data_dir, "services", begun).count() == before
+    assert [(r.state, r.folder == begun) for r in jobs.table_versions(spark, data_dir).orderBy("age").collect()] == [
+        ("current", False), ("kept", False), ("kept", False), ("expired", True)]

@@ -2,6 +2,7 @@
 
 import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from placewise.plans import loads
@@ -33,3 +34,13 @@ def test_repeats_of_earlier_loads_are_not_added(spark, tmp_path):
     got = sorted(tuple(r)[1:] for r in loads.incremental_traffic_load(spark, str(tmp_path)).collect())
     assert got == [(2, 1, 1, 3), (2, 2, 0, 2)]
     assert loads.accumulated_traffic(spark, str(tmp_path)).count() == 3
+
+
+def test_rows_that_arrive_after_a_load_of_their_day_are_not_lost(spark, odd, tmp_path):
+    rows = pq.read_table(f"{odd}/traffic_patterns.parquet").sort_by("received_at")
+    cut = rows.num_rows // 3  # in the middle of a day
+    pq.write_table(rows.slice(0, cut), tmp_path / "traffic_patterns.parquet")
+    loads.incremental_traffic_load(spark, str(tmp_path)).collect()
+    pq.write_table(rows.slice(cut), tmp_path / "traffic_patterns-0002.parquet")
+    assert_same_rows(loads.incremental_traffic_load(spark, str(tmp_path)), duck(odd), loads.INCREMENTAL_TRAFFIC_LOAD_SQL)
+    assert_same_rows(loads.accumulated_traffic(spark, str(tmp_path)), duck(odd), DEDUPE_TRAFFIC_SQL)

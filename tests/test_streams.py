@@ -1,5 +1,6 @@
 """Streaming jobs: final results equal their batch statements, and reruns resume."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,8 +58,6 @@ def test_placement_merge_is_order_independent(spark):
 def test_stream_resumes_when_new_files_arrive(spark, odd, tmp_path, name, table, sql):
     import shutil
 
-    import pyarrow.parquet as pq
-
     rows = pq.read_table(f"{odd}/{table}.parquet")
     if "received_at" in rows.column_names:
         rows = rows.sort_by("received_at")
@@ -97,3 +96,24 @@ def test_side_tables_hold_the_set_aside_rows(spark, odd):
     first = quarantine.agg(F.min("batch_id")).first()[0]
     assert quarantine.where(F.col("batch_id") == first).count() == raw - kept
     assert quarantine.where("reason IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("job,name,table,output,sql", [
+    (streams.stream_hourly_region_requests, "hourly_region_requests", "traffic_patterns", "closed_hours", streams.STREAM_HOURLY_REGION_REQUESTS_SQL),
+    (streams.stream_latency_alerts, "latency_alerts", "regional_latency", "alerts", streams.STREAM_LATENCY_ALERTS_SQL),
+], ids=["hours", "alerts"])
+def test_closed_hours_and_alerts_are_written_once(spark, odd, tmp_path, job, name, table, output, sql):
+    rows = pq.read_table(f"{odd}/{table}.parquet").sort_by("received_at" if table == "traffic_patterns" else "timestamp")
+    half, counts = rows.num_rows // 2, []
+    for file, part in ((table, rows.slice(0, half)), (f"{table}-0002", rows.slice(half)), (None, None)):
+        if file:
+            pq.write_table(part, tmp_path / f"{file}.parquet")
+        job(spark, str(tmp_path)).collect()
+        written = spark.read.parquet(f"{streams._folder(spark, name, str(tmp_path))}/{output}")
+        counts.append(written.count())
+    assert 0 < counts[0] < counts[1] == counts[2]
+    # What was written once is final: each row is one of the whole table's results.
+    final = duck(odd).execute(sql).fetchall()
+    keys = len(written.columns) - 2
+    assert {(*r[:keys], r.__getattr__(written.columns[-1])) for r in written.collect()} <= {(*r[:keys], r[-1]) for r in final}
+    assert written.select(written.columns[:keys]).distinct().count() == counts[2]
