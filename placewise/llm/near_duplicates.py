@@ -16,9 +16,10 @@ so candidates grow with the rows and not with the square of a group.  Only
 candidates whose full sets are similar enough are linked.
 
 Two similar documents may both be unlike the member they were compared with.
-They then share a known part of what sets each apart from it, so where members
-are still in several components, those that share one of their rarest such
-differences are compared too.  No similar pair of a band is missed.
+They then share much of what sets each apart from it, while others share little.
+So where members are still in several components, the sets of these differences
+are sketched and banded in turn, and the members of each such band are compared
+with one of them, round after round with another, until no link is new.
 """
 
 import numpy as np
@@ -30,6 +31,8 @@ from placewise.llm.common import byte_rows, mix, saved, table, word_hashes
 from placewise.llm.components import connected_components
 
 BANDS, BAND_ROWS = 30, 5
+#: Bands over differences: partners share about half of them, so shorter and more bands are needed.
+DIFFERENCE_BANDS, DIFFERENCE_ROWS = 60, 3
 
 
 def shingle_set(text: np.ndarray, width: int) -> np.ndarray:
@@ -60,6 +63,15 @@ def fast_sketch(items: np.ndarray, bins: int) -> np.ndarray:
     return sketch
 
 
+def _bands(items: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band of the sketch of a set of hashed items."""
+    parts = fast_sketch(items, bands * rows).reshape(bands, rows)
+    band = np.arange(1, bands + 1, dtype=np.uint64)
+    for i in range(rows):
+        band = mix(band + parts[:, i])
+    return band
+
+
 def _sketches(width: int, bands: int, rows: int):
     def run(batches):
         for batch in batches:
@@ -72,10 +84,7 @@ def _sketches(width: int, bands: int, rows: int):
                     keys.append(None)
                     continue
                 digests.append(np.array([items.sum(), mix(items ^ np.uint64(len(items))).sum()]).tobytes())
-                parts = fast_sketch(items, bands * rows).reshape(bands, rows)
-                band = np.arange(1, bands + 1, dtype=np.uint64)
-                for i in range(rows):
-                    band = mix(band + parts[:, i])
+                band = _bands(items, bands, rows)
                 # A band joined with the next one: a smaller, closer group.
                 keys.append(np.concatenate([band, mix(band + np.roll(band, 1) * np.uint64(3))]).view(np.int64))
             yield pa.RecordBatch.from_arrays(
@@ -110,62 +119,53 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return rows.mapInArrow(_confirmed(width, percent), "u long, v long")
 
 
-def _differences(width: int, percent: int):
-    """How each set differs from its hub's, and how many of the differences must be looked up.
-
-    With ``missing`` and ``extra`` shingles, ``cost = percent * extra + 100 *
-    missing`` and ``free = (100 - percent) * size of the hub's set``, a set is
-    unlike the hub if cost > free, and two sets are similar enough if they share
-    at least (cost + cost - free) / (100 + percent) differences.  So one that
-    meets an unlike set shares more than cost / (100 + percent), and an unlike
-    one shares at least (cost - free) / 100 with any other.  All but so many of
-    its differences, the rarest, then hold a shared one.
-    """
+def _difference_bands(width: int):
+    """Band keys of the shingles that a document has and its hub has not, or the other way round."""
     def run(batches):
         for batch in batches:
-            rows, known = [], (None, None)
-            for u, v, component, a, b in zip(*(batch.column(i).to_pylist() for i in range(3)), byte_rows(batch.column(3)), byte_rows(batch.column(4))):
+            keys, known = [], (None, None)
+            for v, a, b in zip(batch.column(1).to_pylist(), byte_rows(batch.column(2)), byte_rows(batch.column(3))):
                 if known[0] != v:
                     known = (v, shingle_set(b, width))
-                own, hub = shingle_set(a, width), known[1]
-                missing, extra = np.setdiff1d(hub, own, assume_unique=True), np.setdiff1d(own, hub, assume_unique=True)
-                size, cost, free = len(missing) + len(extra), percent * len(extra) + 100 * len(missing), (100 - percent) * len(hub)
-                short = size - cost // (100 + percent)
-                rows.append((u, v, component, size, cost, free, short, size + 1 - -(-(cost - free) // 100) if cost > free else short,
-                             np.concatenate([missing, extra]).view(np.int64)))
-            columns = list(zip(*rows)) or [()] * 9
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in columns[:8]), pa.array(columns[8], pa.list_(pa.int64()))],
-                ["u", "v", "component", "size", "cost", "free", "short", "long", "items"])
+                apart = np.setxor1d(shingle_set(a, width), known[1], assume_unique=True)
+                own = np.uint64(v % 2**64)
+                keys.append(mix(_bands(apart, DIFFERENCE_BANDS, DIFFERENCE_ROWS) + mix(own + np.uint64(1))).view(np.int64) if len(apart) else [])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["u", "keys"])
 
     return run
 
 
-def _pairs_apart(members: DataFrame, labels: DataFrame, docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``(u, v)`` of different components that may be similar enough, given the ``members(u, v)`` of each hub ``v``, and their texts."""
-    component = F.coalesce("component", "u").alias("component")
-    members = members.join(labels.withColumnRenamed("node", "u"), "u", "left").select("u", "v", component)
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows(u, ...)`` with the component of ``u``."""
+    return rows.join(labels.withColumnRenamed("node", "u"), "u", "left").withColumn("component", F.coalesce("component", "u"))
+
+
+def _link_rest(members: DataFrame, labels: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``labels`` after linking members ``(u, size, v)`` of a hub ``v`` that are similar to each other but not to it."""
+    members = _with_component(members, labels)
     several = members.groupBy("v").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("v")
-    members = saved(members.join(several, "v").select("u", "v", "component"), "members-apart")
+    members = saved(members.join(several, "v").select("u", "size", "v"), "members-apart")
     wanted = members.select(F.col("u").alias("id")).unionByName(members.select(F.col("v").alias("id"))).distinct()
     # Repeated ids count as one document, which is looked up by one of its texts.
     texts = saved(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts-apart")
     rows = members.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u").join(
-        texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v")
-    schema = "u long, v long, component long, size long, cost long, free long, short long, long long, items array<long>"
-    found = saved(rows.select("u", "v", "component", "text_u", "text_v").mapInArrow(_differences(width, percent), schema), "differences")
-
-    # Differences within one component link nothing: they count as the rarest and are not looked up.
-    items = found.select("v", "u", "component", "size", "cost", "free", "short", "long", F.explode("items").alias("item"))
-    mixed = items.groupBy("v", "item").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b")
-    from_last = F.row_number().over(Window.partitionBy("v", "u").orderBy(F.desc("n"), F.desc("item")))
-    looked_up = items.join(mixed.select("v", "item", "n"), ["v", "item"]).withColumn("at", F.col("size") + 1 - from_last).where("at <= long")
-    looked_up = saved(looked_up.drop("n"), "rarest-differences")
-    a, b = looked_up.where("at <= short").alias("a"), looked_up.where("cost > free").alias("b")
-    enough = F.least("a.size", "b.size") * (100 + percent) >= F.col("a.cost") + F.col("b.cost") - F.col("a.free")
-    once = (F.col("a.cost") <= F.col("a.free")) | (F.col("b.at") <= F.col("b.short")) & (F.col("a.u") < F.col("b.u"))
-    pairs = a.join(b, (F.col("a.v") == F.col("b.v")) & (F.col("a.item") == F.col("b.item")) & (F.col("a.component") != F.col("b.component")) & enough & once)
-    return saved(pairs.select(F.col("a.u").alias("u"), F.col("b.u").alias("v")).distinct(), "pairs-apart"), texts
+        texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v").select("u", "v", "text_u", "text_v")
+    keys = rows.mapInArrow(_difference_bands(width), "u long, keys array<long>").select("u", F.explode("keys").alias("key")).distinct()
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    keys = saved(keys.join(shared, "key").join(members.select("u", "size").distinct(), "u"), "difference-bands")
+    turn = 0
+    while True:
+        now = _with_component(keys, labels)
+        leader = F.min(F.struct(F.xxhash64("u", "key", F.lit(turn)).alias("turn"), F.col("u").alias("v"), F.col("size").alias("v_size"), F.col("component").alias("other")))
+        leaders = now.groupBy("key").agg(leader.alias("l")).select("key", "l.*")
+        alike = F.least("size", "v_size") * 100 >= F.greatest("size", "v_size") * percent
+        pairs = now.join(leaders, "key").where(F.col("component") != F.col("other")).where(alike)
+        links = saved(_links(pairs.select("u", "v").distinct(), texts, width, percent), "links-apart")
+        if links.isEmpty():
+            return labels
+        known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
+        labels = connected_components(known.unionByName(links))
+        turn += 1
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -214,10 +214,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("coalesce(cu, u) != coalesce(cv, v)").select("u", "v"))
     more = _links(apart, texts, width, percent)
     labels = connected_components(links.unionByName(more))
-    # Last the members of a band that are still apart, whatever they have in common with its hub.
-    rest, rest_texts = _pairs_apart(grouped.select(F.col("id").alias("u"), "v").distinct(), labels, docs, width, percent)
-    joined = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))
-    labels = connected_components(joined.unionByName(_links(rest, rest_texts, width, percent)))
+    labels = _link_rest(grouped.select(F.col("id").alias("u"), "size", "v").distinct(), labels, docs, width, percent)
 
     component = F.coalesce("component", "first", "id")
     return (
