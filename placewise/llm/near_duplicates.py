@@ -128,8 +128,8 @@ def _difference_bands(width: int):
                 if known[0] != v:
                     known = (v, shingle_set(b, width))
                 apart = np.setxor1d(shingle_set(a, width), known[1], assume_unique=True)
-                own = np.uint64(v % 2**64)
-                keys.append(mix(_bands(apart, DIFFERENCE_BANDS, DIFFERENCE_ROWS) + mix(own + np.uint64(1))).view(np.int64) if len(apart) else [])
+                hub = mix(np.array([v]).view(np.uint64) + np.uint64(1))
+                keys.append(mix(_bands(apart, DIFFERENCE_BANDS, DIFFERENCE_ROWS) + hub).view(np.int64) if len(apart) else [])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["u", "keys"])
 
     return run
