@@ -19,28 +19,40 @@ from pyspark.sql import functions as F
 from placewise.llm.common import table
 from placewise.llm.url_filter import url_parts
 
-LEFT_OUT = set("head title script style noscript template svg math iframe object nav aside footer form button select textarea input dialog menu".split())
-#: Words of class, id and role attributes that mark a frame element.
+LEFT_OUT = set("head title script style noscript template svg iframe object nav aside footer form button select textarea input dialog menu".split())
+#: Words that mark a block as part of the frame where they make up a whole class, id or role name.
 FRAME_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
     "consent disqus footer menu modal nav navbar navigation newsletter notice notices popup promo promotion related search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside them in such a name, as in ``site-footer`` or ``ad-box``.
+PLAIN_WORDS = set("area bar block bottom box container content global header inner left links list main page panel primary right secondary section site slot top wrap wrapper".split())
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "header hr html legend li main nav ol option p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Pages whose lines differ in less than this share of their characters are copies.
 COPY_SHARE = 0.1
-#: Words of a line that is text and not a label, where only the markup can tell.
+#: Elements whose lines are text and not labels; elsewhere lines of this many words are.
+PROSE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 TEXT_WORDS = 10
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 
+def names_frame(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role names a part of the frame: ``cookie-notice`` does, ``related-work`` doesn't."""
+    for name in " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower().split():
+        parts = {x for x in re.split(r"[-_\d]+", name) if x}
+        if parts & FRAME_WORDS and parts <= FRAME_WORDS | PLAIN_WORDS:
+            return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Text lines of a page, one per block, each with whether it stands in an article."""
+    """Text lines of a page, one per block, each with its place: ``article``, ``text`` for other prose, or empty."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines, self.words, self.open = [], [], [("", False, False)]
+        self.lines, self.words, self.open = [], [], [("", False, "")]
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
@@ -51,10 +63,12 @@ class _Lines(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
-        _, hidden, article = self.open[-1]
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        hidden = hidden or tag in LEFT_OUT or tag == "header" and not article or tag not in ("html", "body", "article", "main") and not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", named.lower()))
-        self.open.append((tag, hidden, article or tag in ("article", "main")))
+        _, hidden, place = self.open[-1]
+        frame = tag in BLOCKS and tag not in ("article", "main") and names_frame(attrs)
+        hidden = hidden or frame or tag in LEFT_OUT or tag == "header" and place != "article"
+        if tag in ("article", "main"):
+            place = "article"
+        self.open.append((tag, hidden, place or ("text" if tag in PROSE else "")))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -81,7 +95,7 @@ class _Lines(HTMLParser):
         self.words = []
 
 
-def page_lines(html: str) -> list[tuple[str, bool]]:
+def page_lines(html: str) -> list[tuple[str, str]]:
     parser = _Lines()
     parser.feed(html)
     parser.close()
@@ -111,7 +125,7 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def are_copies(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
+def are_copies(a: list[tuple[str, str]], b: list[tuple[str, str]]) -> bool:
     """Whether two pages have nearly the same lines; a page without lines counts as a copy of any."""
     if not a or not b or a == b:
         return True
@@ -120,18 +134,21 @@ def are_copies(a: list[tuple[str, bool]], b: list[tuple[str, bool]]) -> bool:
     return apart < COPY_SHARE * sum(len(t) for t, _ in a + b)
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
+def main_text(lines: list[tuple[str, str]], neighbour: list[tuple[str, str]] | None) -> str:
     """Lines in articles, and those beside them that the neighbour doesn't share.
 
-    Without a neighbour all lines stay, but beside an article only those long enough to be text.
+    A page that would lose every line keeps them all.  Without a neighbour all
+    lines stay, but beside an article no short ones outside text elements.
     """
-    shared = set()
-    if neighbour and not all(article for _, article in lines):
-        shared = common_lines([t for t, _ in lines], [t for t, _ in neighbour])
-    labels_stay = bool(neighbour) or not any(article for _, article in lines)
-    return "\n".join(
-        text for i, (text, article) in enumerate(lines)
-        if article or i not in shared and (labels_stay or len(text.split()) >= TEXT_WORDS))
+    beside = [i for i, (_, place) in enumerate(lines) if place != "article"]
+    gone = set()
+    if beside and neighbour:
+        gone = common_lines([t for t, _ in lines], [t for t, _ in neighbour]).intersection(beside)
+    elif len(beside) < len(lines):
+        gone = {i for i in beside if not lines[i][1] and len(lines[i][0].split()) < TEXT_WORDS}
+    if len(gone) == len(lines):
+        gone = set()
+    return "\n".join(text for i, (text, _) in enumerate(lines) if i not in gone)
 
 
 def _shared_start(a: str, b: str) -> int:

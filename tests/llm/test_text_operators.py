@@ -298,3 +298,14 @@ def test_copied_pages_keep_their_text(spark):
     assert [got[i] for i in range(5)] == [text, text, "", text, other]
     assert [got[i] for i in range(5, 9)] == ["Site name\n" + text] * 2 + [text] * 2
     assert [got[i] for i in range(9, 12)] == ["Read this too\n" + text, "Read this too\n" + other, "Read this too\n" + text]
+
+
+def test_main_text_keeps_what_only_resembles_a_frame(spark):
+    article = ('<article><h1>H</h1><section id="related-work"><p>Earlier <span class="share-price">12</span> and <math><mi>x</mi></math></p></section>'
+               '<div class="comments-list">c</div><div class="ad">a</div></article>')
+    pages = [("http://a.com/1", article), ("http://b.com/1", "<article>Teaser</article><p>Short text.</p>"),
+             ("http://c.com/1", "<p>One.</p><p>Two.</p>"), ("http://c.com/2", "<p>One.</p><p>Two.</p><p>" + "Three. " * 30 + "</p>")]
+    rows = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string, html string").coalesce(1)
+    got = {r.id: r.text for r in main_text.extract_main_text(rows).collect()}
+    assert got == {0: "H\nEarlier 12 and x", 1: "Teaser\nShort text.", 2: "One.\nTwo.", 3: ("Three. " * 30).strip()}
+    assert main_text.extract_main_text(rows.limit(0)).collect() == []
