@@ -2,10 +2,11 @@
 
 A rolling hash over seven bytes ends a chunk wherever it hits a value that comes
 up once in ``block size`` bytes, so an edit changes only the chunks it touches.
-The fingerprint lists a short hash of each chunk, for a block size that suits
-the length (about 32 to 64 chunks, more where a text repeats itself) and for
-twice that.  Two fingerprints are compared by the edit
-distance of the lists made with the same block size.
+The fingerprint lists a short hash of each chunk, for a block size that cuts most
+parts of the text (about 32 to 64 chunks, more where a text repeats itself) and
+for each doubling of it up to twice the size that suits the length.  So a text and
+an edited form of it share a block size.  Two fingerprints are compared by the
+edit distance of the lists made with the same block size.
 """
 
 import hashlib
@@ -19,14 +20,16 @@ from pyspark.sql import functions as F
 from placewise.llm.common import mix, saved, table
 
 WINDOW, CHUNKS, SMALLEST = 7, 64, 3
+#: A block size is small enough if half of this many equal parts of the text hold two cuts or more.
+PARTS = 8
 _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 _SPREAD = np.array([pow(0x01000193, k, 1 << 32) for k in range(1, WINDOW + 1)], dtype=np.uint32)
 _BYTES = (mix(np.arange(1, 257, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
-def _chunks(data: np.ndarray, size: int, part: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
-    """Sums of the rolling hash over each chunk, and whether the chunk would also end at twice the block size."""
-    sums, double, carry = [], [], 0
+def _chunks(data: np.ndarray, size: int, part: int = 1 << 22) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sums of the rolling hash over each chunk, and where all chunks but the last end, with the hash there."""
+    sums, ends, hashes, carry = [], [], [], 0
     for at in range(0, len(data), part):
         values = np.zeros(WINDOW - 1 + min(part, len(data) - at), dtype=np.uint32)
         seen = _BYTES[data[max(0, at - WINDOW + 1) : at + part]]
@@ -39,9 +42,10 @@ def _chunks(data: np.ndarray, size: int, part: int = 1 << 22) -> tuple[np.ndarra
         total = np.cumsum(rolled.astype(np.uint64) * (rolled | np.uint32(1)))
         total += np.uint64(carry)
         sums.append(np.diff(total[cuts], prepend=np.uint64(0)))
-        double.append(rolled[cuts] % np.uint32(2 * size) == 2 * size - 1)
+        ends.append(cuts + at)
+        hashes.append(rolled[cuts])
         carry = (int(total[-1]) - int(total[cuts[-1]] if len(cuts) else 0)) % 2**64
-    return np.concatenate([*sums, np.array([carry], np.uint64)]), np.concatenate([*double, [True]])
+    return np.concatenate([*sums, np.array([carry], np.uint64)]), np.concatenate(ends), np.concatenate(hashes)
 
 
 def _signature(sums: np.ndarray) -> str:
@@ -50,25 +54,33 @@ def _signature(sums: np.ndarray) -> str:
 
 
 def fingerprint(text: bytes) -> str:
-    """``block size:signature:signature at twice the block size`` of a text in UTF-8."""
-    data, size = np.frombuffer(text, dtype=np.uint8), SMALLEST
+    """``block size:signature:signature at twice the block size``, and so on, of a text in UTF-8."""
+    data, suited = np.frombuffer(text, dtype=np.uint8), SMALLEST
     if not len(data):
         return f"{SMALLEST}::"
-    while size * CHUNKS < len(data):
-        size *= 2
+    while suited * CHUNKS < len(data):
+        suited *= 2
+    size = suited
     while True:
-        sums, double = _chunks(data, size)
-        if len(sums) >= CHUNKS // 2 or size == SMALLEST:
+        sums, ends, hashes = _chunks(data, size)
+        cuts = np.sort(np.bincount(ends * PARTS // len(data), minlength=PARTS))
+        if cuts[PARTS // 2 - 1] >= 2 or size == SMALLEST:
             break
         size //= 2
-    wide = np.add.reduceat(sums, np.append(0, np.flatnonzero(double[:-1]) + 1))
-    return f"{size}:{_signature(sums)}:{_signature(wide)}"
+    lists, wider = [_signature(sums)], size
+    while wider <= suited:
+        wider *= 2
+        starts = np.flatnonzero(hashes % np.uint32(wider) == wider - 1) + 1
+        lists.append(_signature(np.add.reduceat(sums, np.append(0, starts))))
+    return ":".join([str(size), *lists])
 
 
 def edit_distance(a: list, b: list) -> int:
     """Insertions, deletions and replacements between two lists, with one bit per item of ``a``."""
-    if not a or not b:
-        return len(a) + len(b)
+    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = sorted((a[same:], b[same:]), key=len, reverse=True)
+    if not b:
+        return len(a)
     where: dict = {}
     for i, item in enumerate(a):
         where[item] = where.get(item, 0) | 1 << i

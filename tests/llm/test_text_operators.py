@@ -309,3 +309,26 @@ def test_main_text_keeps_what_only_resembles_a_frame(spark):
     got = {r.id: r.text for r in main_text.extract_main_text(rows).collect()}
     assert got == {0: "H\nEarlier 12 and x", 1: "Teaser\nShort text.", 2: "One.\nTwo.", 3: ("Three. " * 30).strip()}
     assert main_text.extract_main_text(rows.limit(0)).collect() == []
+
+
+def test_repetitive_texts_resemble_their_edited_forms():
+    rng = random.Random(13)
+    scores = []
+    for words in (3, 12, 40) * 8:
+        text = (random_text(rng, words) + " ") * (3000 // words)
+        n = len(text) // 3
+        edited = text[: len(text) - n] + random_text(rng, 3000)[:n]
+        scores.append(fingerprints.likeness(*(fingerprints.fingerprint(t.encode()) for t in (text, edited))))
+    assert min(scores) > 0.25 and 0.55 < np.median(scores) < 0.75
+
+
+def test_edit_distance_matches_the_plain_table():
+    rng = random.Random(14)
+    for _ in range(200):
+        a, b = (rng.choices("abc", k=rng.randint(0, 12)) for _ in range(2))
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        assert fingerprints.edit_distance(a, b) == row[-1]
