@@ -6,15 +6,20 @@ TF-IDF cosine over it.  The examples' inverted index is cut into blocks with the
 largest weight of each term; blocks are searched in the order of the best cosine
 they could hold, until none can improve the nearest neighbours found.  The
 neighbours vote with their squared cosine; they are returned as evidence.
+
+A text without such a term is described by a few of its three-word runs instead,
+so that it still meets the examples it is a copy of.
 """
 
 import re
 import zlib
 from collections import Counter
+from collections.abc import Container
+from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placewise.llm.common import saved, table
@@ -25,6 +30,8 @@ EXAMPLES = 12_000
 EVIDENCE, LEAST_DOCUMENTS, VOCABULARY = 24.0, 6, 4_000
 NEIGHBOURS, BLOCK = 25, 64
 THRESHOLD = 0.3
+#: Three-word runs that stand for a text without vocabulary terms.
+RUNS = 4
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -32,14 +39,27 @@ def words(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
+def smallest_runs(found: list[str], n: int = RUNS) -> list[int]:
+    """The ``n`` smallest hashes of a text's runs of three words; copies of a text share most of them."""
+    return nsmallest(n, {zlib.crc32(" ".join(found[i : i + 3]).encode()) for i in range(max(1, len(found) - 2))} if found else ())
+
+
+def described(text: str, vocabulary: Container[str]) -> dict[str, int]:
+    """The text's vocabulary terms with their counts or, without any, its smallest runs."""
+    found = words(text)
+    return Counter(w for w in found if w in vocabulary) or {f"#{x}": 1 for x in smallest_runs(found)}
+
+
 class ExampleIndex:
     """Block-max inverted index over the examples' TF-IDF vectors of unit length."""
 
     def __init__(self, vocabulary: dict[str, float], examples: list[tuple[int, int, dict[str, int]]]):
-        self.terms = {term: i for i, term in enumerate(vocabulary)}
-        self.idf = np.array([*vocabulary.values(), 0.0])[:-1]
+        runs = dict.fromkeys(sorted({t for _, _, counts in examples for t in counts if t not in vocabulary}), 1.0)
+        self.vocabulary = frozenset(vocabulary)
+        self.terms = {term: i for i, term in enumerate([*vocabulary, *runs])}
+        self.idf = np.array([*vocabulary.values(), *runs.values()], dtype=float)
         with_terms = [x for x in examples if x[2]]
-        without = [toxic for _, toxic, counts in examples if not counts]
+        without = [toxic for _, toxic, counts in examples if self.vocabulary.isdisjoint(counts)]
         self.base = (sum(without) + sum(x[1] for x in examples) / max(1, len(examples))) / (len(without) + 1)
         # Examples with the same leading terms side by side: blocks then differ more in their largest weights.
         with_terms.sort(key=lambda x: (sorted(self.terms[t] for t in x[2]), x[0]))
@@ -52,9 +72,10 @@ class ExampleIndex:
                 postings[term][1].append(weight)
         self.postings = [(np.array(rows, dtype=np.int64), np.array(weights)) for rows, weights in postings]
         self.blocks = -(-len(with_terms) // BLOCK)
-        self.most = np.zeros((len(self.terms), self.blocks))
-        for term, (rows, weights) in enumerate(self.postings):
-            np.maximum.at(self.most[term], rows // BLOCK, weights)
+        self.most = []  # blocks of each term, and its largest weight there
+        for rows, weights in self.postings:
+            blocks, starts = np.unique(rows // BLOCK, return_index=True)
+            self.most.append((blocks, np.maximum.reduceat(weights, starts) if len(rows) else weights))
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         terms = np.array(sorted(self.terms[t] for t in counts), dtype=np.int64)
@@ -65,7 +86,10 @@ class ExampleIndex:
     def nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` nearest examples with a cosine above zero; ties go to smaller rows."""
         terms, query = self.vector(counts)
-        bounds = query @ self.most[terms]
+        bounds = np.zeros(self.blocks)
+        for term, weight in zip(terms, query):
+            blocks, most = self.most[term]
+            bounds[blocks] += weight * most
         rows, scores = np.empty(0, np.int64), np.empty(0)
         order, at, step = np.argsort(-bounds, kind="stable"), 0, 4
         while at < len(order) and bounds[order[at]] > 0 and (len(rows) < k or bounds[order[at]] >= scores[-1] - 1e-12):
@@ -83,23 +107,20 @@ class ExampleIndex:
         return rows, scores
 
     def score(self, text: str) -> tuple[float, list[int]]:
-        counts = Counter(w for w in words(text) if w in self.terms)
-        if not counts or not len(self.ids):
+        counts = described(text, self.vocabulary)
+        known = {t: n for t, n in counts.items() if t in self.terms}
+        if not known:
             return self.base, []
-        rows, cosines = self.nearest(counts, NEIGHBOURS)
-        votes = cosines**2
+        rows, cosines = self.nearest(known, NEIGHBOURS)
+        votes = cosines**2 * len(known) / len(counts)  # runs that no example has are part of the text's length
         return float((votes @ self.toxic[rows] + self.base) / (votes.sum() + 1)), self.ids[rows[:3]].tolist()
 
 
 def _term_rows(frames):
     for df in frames:
-        rows = []
-        for text, toxic in zip(df["text"], df["toxic"]):
-            found = words(text)
-            # Copies of a text share most three-word runs, so most share the smallest hash: such documents count as one.
-            voice = min((zlib.crc32(" ".join(found[i : i + 3]).encode()) for i in range(max(1, len(found) - 2))))
-            rows += [(w, int(toxic), voice) for w in set(found)]
-        yield pd.DataFrame(rows, columns=["term", "toxic", "voice"])
+        found = [words(t) for t in df["text"]]
+        yield pd.DataFrame({"doc_id": df["doc_id"], "toxic": df["toxic"].astype("int32"), "terms": [sorted(set(f)) for f in found],
+                            "run": [next(iter(smallest_runs(f, 1)), 0) for f in found]})
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -109,13 +130,19 @@ def is_held_out(doc_id: Column) -> Column:
 
 def build_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> ExampleIndex:
     """Index an even sample of about ``examples`` of the labelled documents that are not held out."""
-    known = labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    known = labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, examples / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     # The sample is bounded by `examples`, so it can go to every executor.
     rows = saved(docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id"), "labelled-texts")
     total = rows.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = rows.mapInPandas(_term_rows, "term string, toxic int, voice long").groupBy("term").agg(
+    # Copies of a text share their smallest run and count as one document.  Where documents
+    # of one template are labelled apart, their differences matter, and each counts.
+    voices = rows.mapInPandas(_term_rows, "doc_id long, toxic int, terms array<string>, run long")
+    alike = Window.partitionBy("run")
+    mixed = F.min("toxic").over(alike) < F.max("toxic").over(alike)
+    voices = voices.select("toxic", "terms", F.when(mixed, F.xxhash64("doc_id")).otherwise(F.col("run")).alias("voice"))
+    counts = voices.select("toxic", "voice", F.explode("terms").alias("term")).groupBy("term").agg(
         F.count_distinct(F.when(F.col("toxic") == 1, F.col("voice"))).alias("bad"), F.count_distinct(F.when(F.col("toxic") == 0, F.col("voice"))).alias("good"))
     rate = F.lit(float(total[1] / total[0]) if total[0] else 0.0)
     n = F.col("bad") + F.col("good")
@@ -130,7 +157,7 @@ def build_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
 
     def reduce(frames):
         for df in frames:
-            found = [Counter(w for w in words(t) if w in vocabulary) for t in df["text"]]
+            found = [described(t, vocabulary) for t in df["text"]]
             yield pd.DataFrame({"doc_id": df["doc_id"], "toxic": df["toxic"].astype("int32"), "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
 
     reduced = rows.mapInPandas(reduce, "doc_id long, toxic int, terms array<string>, counts array<int>").collect()
@@ -141,9 +168,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     """``doc_id, held_out, score, predicted, evidence`` for every document.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
-    ``toxic``.  A text without a vocabulary term, also a null or empty one, gets
-    the share of toxic examples among examples without one; without labels all
-    scores are 0.  ``evidence`` lists the ids of the three nearest examples.
+    ``toxic``; a document labelled twice is toxic if one label says so.  A text
+    without a vocabulary term that is no copy of an example, also a null or empty
+    one, gets the share of toxic examples among examples without one; without
+    labels all scores are 0.  Repeated rows are scored each, an empty table gives
+    no rows.  ``evidence`` lists the ids of the three nearest examples.
     """
     index = build_index(docs, labels, examples)
 

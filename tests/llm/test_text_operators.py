@@ -332,3 +332,25 @@ def test_edit_distance_matches_the_plain_table():
             for j, y in enumerate(b, 1):
                 last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
         assert fingerprints.edit_distance(a, b) == row[-1]
+
+
+def test_copies_of_toxic_examples_name_them_as_evidence(spark):
+    rng = random.Random(15)
+    texts = [random_text(rng, 40) for _ in range(300)]
+    known = [i for i in range(300) if not toxicity.zlib.crc32(str(i).encode()) % 4 == 2]
+    toxic = known[:5]
+    texts += [texts[i] for i in toxic] + [texts[i] + " end" for i in toxic] + ["", None]
+    labels = spark.createDataFrame([(i, int(i in toxic)) for i in range(300)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs_of(spark, texts), labels).collect()}
+    for n, i in enumerate(toxic * 2, 300):
+        assert got[n].predicted == 1 and got[n].evidence[0] == i
+    assert not any(got[i].predicted for i in [*range(300), 310, 311] if i not in toxic)
+
+
+def test_toxic_words_stand_out_in_documents_of_one_template(spark):
+    rng = random.Random(16)
+    template = random_text(rng, 40)
+    texts = [f"{template} {random_text(rng, 1)}" + " vile zorg" * (i % 4 == 0) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    got = toxicity.score_toxicity(docs_of(spark, texts), labels).collect()
+    assert all(r.predicted == int(r.doc_id % 4 == 0) for r in got)
