@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placewise.llm.common import saved, table
-from placewise.llm.line_dedup import remove_repeated_lines
+from placewise.llm.line_dedup import LEAST_CHARS, remove_repeated_lines
 from placewise.llm.near_duplicates import near_duplicates
 from placewise.llm.packing import pack_documents
 from placewise.llm.toxicity import score_toxicity
@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return remove_repeated_lines(docs, least_chars=LEAST_CHARS).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -354,3 +354,30 @@ def test_toxic_words_stand_out_in_documents_of_one_template(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
     got = toxicity.score_toxicity(docs_of(spark, texts), labels).collect()
     assert all(r.predicted == int(r.doc_id % 4 == 0) for r in got)
+
+
+def test_short_idioms_stay_and_long_passages_go(spark):
+    rng = random.Random(17)
+    idiom, passage = ["except:", "pass"], [random_text(rng, 3) for _ in range(6)]
+    texts = ["\n".join([random_text(rng, 4), *part, random_text(rng, 4)]) for part in (idiom, idiom, passage, passage)]
+    rows = docs_of(spark, texts).withColumnRenamed("id", "removed_lines")
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(rows, least_chars=60).collect()}
+    assert [got[i].removed_lines for i in range(4)] == [0, 0, 0, 6] and [got[i].text for i in range(3)] == texts[:3]
+    assert got[3].text.split("\n") == texts[3].split("\n")[::7]
+    assert line_dedup.remove_repeated_lines(rows.limit(0), least_chars=60).collect() == []
+
+
+def test_repeated_passages_match_brute_force(spark):
+    rng = random.Random(18)
+    for _ in range(3):
+        texts = [[rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(rng.randint(0, 9))] for _ in range(40)]
+        first, want = {}, {}
+        for n, lines in enumerate(texts):
+            gone = set()
+            for i, pair in enumerate(zip(lines, lines[1:])):
+                doc, at = first.setdefault(pair, (n, i))
+                if doc != n or i > at + 1:
+                    gone |= {i, i + 1}
+            want[n] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+        got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs_of(spark, ["\n".join(x) for x in texts])).collect()}
+        assert got == want
