@@ -1,10 +1,12 @@
 """Helpers shared by the text operators: saved tables, byte views of Arrow columns, word hashes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from placewise.sources.storage import new_run_folder
@@ -122,26 +124,54 @@ class WordIds:
         self.places, self.ids, self.used = {}, np.empty(1 << 20, np.uint32), 0
         self.starts, self.sizes = np.empty(1 << 16, np.int64), np.empty(1 << 16, np.int64)
 
-    def _learn(self, words: set[str]) -> None:
+    def _learn(self, words: Iterable[str]) -> None:
         new = [w for w in words if w not in self.places]
-        while len(self.places) + len(new) > len(self.sizes):
+        found, n = self.encode_words(new) if new else [], len(self.places)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ends = self.used + np.cumsum(sizes)
+        while n + len(new) > len(self.sizes):
             self.starts, self.sizes = (np.concatenate([a, np.empty_like(a)]) for a in (self.starts, self.sizes))
-        for n, (word, ids) in enumerate(zip(new, self.encode_words(new) if new else []), len(self.places)):
-            while self.used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-            self.ids[self.used : self.used + len(ids)] = ids
-            self.places[word], self.starts[n], self.sizes[n] = n, self.used, len(ids)
-            self.used += len(ids)
+        while len(ends) and ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.places.update(zip(new, range(n, n + len(new))))
+        self.starts[n : n + len(new)], self.sizes[n : n + len(new)] = ends - sizes, sizes
+        if len(ends):
+            self.ids[self.used : ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            self.used = int(ends[-1])
+
+    def _joined(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words at these places, one after the other."""
+        size = self.sizes[at]
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(self.starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.places) > self.limit:
             self._clear()
         words = [self.words(t) for t in texts]
         self._learn(set().union(*words))
-        out = []
-        for each in words:
-            at = np.fromiter(map(self.places.__getitem__, each), np.int64, len(each))
-            size = self.sizes[at]
-            ends = np.cumsum(size)
-            out.append(self.ids[np.repeat(self.starts[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
-        return out
+        return [self._joined(np.fromiter(map(self.places.__getitem__, each), np.int64, len(each))) for each in words]
+
+
+class SpacedWordIds(WordIds):
+    """Token ids for tokenizers whose tokens never span white space.
+
+    Arrow parts the texts at ASCII white space and numbers their distinct words,
+    so Python sees each of these once.  Other white space stays inside a word,
+    where the tokenizer itself parts it.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], list], limit: int = 800_000):
+        super().__init__(str.split, encode_words, limit)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.places) > self.limit:
+            self._clear()
+        parted = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = parted.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn(distinct)
+        places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
+        at = places[words.indices.to_numpy()]
+        ends = np.cumsum(parted.value_lengths().to_numpy())
+        return [self._joined(at[a:b]) for a, b in zip([0, *ends[:-1]], ends)]

@@ -12,7 +12,6 @@ best.  Runs of sequences with equal contents are planned as one.
 """
 
 import os
-import re
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -22,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placewise.llm.common import WordIds, saved, table, text_blocks
+from placewise.llm.common import SpacedWordIds, saved, table, text_blocks
 
 SEQUENCE_LENGTH = 2048
 #: Groups of large lengths, and the share of a sequence above which a piece is large.
@@ -30,18 +29,14 @@ GROUPS, LARGE = 400, 0.4
 
 
 @cache
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str) -> SpacedWordIds:
     """Token ids of whole texts from a tokenizer whose tokens never span white space; one for all tasks of a process."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
 
-    def words(text: str) -> list[str]:
-        # str.split() also parts at four control characters that are no white space to the tokenizer.
-        return re.split(r"[^\S\x1c-\x1f]+", text) if re.search("[\x1c-\x1f]", text) else text.split()
-
-    return WordIds(words, lambda new: [found.ids for found in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
+    return SpacedWordIds(lambda new: [found.ids for found in tokenizer.encode_batch_fast(new, add_special_tokens=False)])
 
 
 def _pieces(path: str, length: int, end_id: int, with_ids: bool):
