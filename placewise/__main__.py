@@ -15,7 +15,7 @@ import inspect
 
 from placewise.session import build_session
 
-MODULES = ["reports", "features", "experiment", "models", "planning", "jobs", "loads", "streams", "summaries"]
+MODULES = ["reports", "features", "experiment", "models", "planning", "jobs", "loads", "streams", "summaries", "forecasting"]
 
 
 def is_job(fn) -> bool:
