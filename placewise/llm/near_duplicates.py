@@ -19,7 +19,9 @@ Two similar documents may both be unlike the member they were compared with.
 They then share much of what sets each apart from it, while others share little.
 So where members are still in several components, the sets of these differences
 are sketched and banded in turn, and the members of each such band are compared
-with one of them, round after round with another, until no link is new.
+with one of them, round after round with another, until no link is new.  Bands
+within one component are left out, and so are pairs whose sketches, one bit per
+coordinate, already show them to be too different.
 """
 
 import numpy as np
@@ -33,6 +35,8 @@ from placewise.llm.components import connected_components
 BANDS, BAND_ROWS = 30, 5
 #: Bands over differences: partners share about half of them, so shorter and more bands are needed.
 DIFFERENCE_BANDS, DIFFERENCE_ROWS = 60, 3
+#: Longs that hold the one-bit sketch of a set.
+SKETCH_WORDS = 4
 
 
 def shingle_set(text: np.ndarray, width: int) -> np.ndarray:
@@ -119,18 +123,33 @@ def _links(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Data
     return rows.mapInArrow(_confirmed(width, percent), "u long, v long")
 
 
+def bit_sketch(items: np.ndarray) -> np.ndarray:
+    """One bit of each coordinate of a set's sketch, in ``SKETCH_WORDS`` longs."""
+    return np.packbits((mix(fast_sketch(items, 64 * SKETCH_WORDS)) & np.uint64(1)).astype(bool)).view(np.int64)
+
+
+def most_unlike_bits(percent: int) -> int:
+    """Bits in which sketches of sets that are ``percent`` alike differ at most, but for about one pair in a million."""
+    n, share = 64 * SKETCH_WORDS, (100 - percent) / 200
+    return int(n * share + 5 * (n * share * (1 - share)) ** 0.5) + 1
+
+
 def _difference_bands(width: int):
-    """Band keys of the shingles that a document has and its hub has not, or the other way round."""
+    """Band keys of the shingles that a document has and its hub has not, or the other way round, and its own sketch."""
     def run(batches):
         for batch in batches:
-            keys, known = [], (None, None)
-            for v, a, b in zip(batch.column(1).to_pylist(), byte_rows(batch.column(2)), byte_rows(batch.column(3))):
+            keys, bits, known = [], [], (None, None)
+            for v, a, b in zip(batch.column(3).to_pylist(), byte_rows(batch.column(4)), byte_rows(batch.column(5))):
                 if known[0] != v:
                     known = (v, shingle_set(b, width))
-                apart = np.setxor1d(shingle_set(a, width), known[1], assume_unique=True)
+                own = shingle_set(a, width)
+                apart = np.setxor1d(own, known[1], assume_unique=True)
                 hub = mix(np.array([v]).view(np.uint64) + np.uint64(1))
                 keys.append(mix(_bands(apart, DIFFERENCE_BANDS, DIFFERENCE_ROWS) + hub).view(np.int64) if len(apart) else [])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["u", "keys"])
+                bits.append(bit_sketch(own))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
+                ["u", "size", "component", "bits", "keys"])
 
     return run
 
@@ -144,22 +163,25 @@ def _link_rest(members: DataFrame, labels: DataFrame, docs: DataFrame, width: in
     """``labels`` after linking members ``(u, size, v)`` of a hub ``v`` that are similar to each other but not to it."""
     members = _with_component(members, labels)
     several = members.groupBy("v").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("v")
-    members = saved(members.join(several, "v").select("u", "size", "v"), "members-apart")
+    members = saved(members.join(several, "v").select("u", "size", "component", "v"), "members-apart")
     wanted = members.select(F.col("u").alias("id")).unionByName(members.select(F.col("v").alias("id"))).distinct()
     # Repeated ids count as one document, which is looked up by one of its texts.
     texts = saved(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts-apart")
     rows = members.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u").join(
-        texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v").select("u", "v", "text_u", "text_v")
-    keys = rows.mapInArrow(_difference_bands(width), "u long, keys array<long>").select("u", F.explode("keys").alias("key")).distinct()
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    keys = saved(keys.join(shared, "key").join(members.select("u", "size").distinct(), "u"), "difference-bands")
+        texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v").select("u", "size", "component", "v", "text_u", "text_v")
+    bands = saved(rows.mapInArrow(_difference_bands(width), "u long, size long, component long, bits array<long>, keys array<long>"), "difference-bands")
+    keys = bands.withColumn("key", F.explode("keys")).drop("keys")
+    # A band within one component has no link to add.
+    mixed = keys.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
+    keys = saved(keys.join(mixed, "key", "left_semi").drop("component"), "mixed-bands")
+    unlike = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("v_bits", F.lit(i)))) for i in range(SKETCH_WORDS))
     turn = 0
     while True:
         now = _with_component(keys, labels)
-        leader = F.min(F.struct(F.xxhash64("u", "key", F.lit(turn)).alias("turn"), F.col("u").alias("v"), F.col("size").alias("v_size"), F.col("component").alias("other")))
+        leader = F.min(F.struct(F.xxhash64("u", "key", F.lit(turn)).alias("turn"), F.col("u").alias("v"), F.col("size").alias("v_size"), F.col("component").alias("other"), F.col("bits").alias("v_bits")))
         leaders = now.groupBy("key").agg(leader.alias("l")).select("key", "l.*")
         alike = F.least("size", "v_size") * 100 >= F.greatest("size", "v_size") * percent
-        pairs = now.join(leaders, "key").where(F.col("component") != F.col("other")).where(alike)
+        pairs = now.join(leaders, "key").where(F.col("component") != F.col("other")).where(alike).where(unlike <= most_unlike_bits(percent))
         links = saved(_links(pairs.select("u", "v").distinct(), texts, width, percent), "links-apart")
         if links.isEmpty():
             return labels

@@ -66,6 +66,17 @@ def test_sketch_fills_every_bin_and_follows_similarity():
     assert abs(np.mean(same) - 0.8) < 0.05
 
 
+def test_bit_sketches_pass_similar_sets():
+    rng = np.random.default_rng(4)
+    for n in (5, 40, 1000):  # 80 % alike
+        for _ in range(200):
+            items = rng.integers(0, 2**63, 10 * n).astype(np.uint64)
+            a, b = (near_duplicates.bit_sketch(x).view(np.uint8) for x in (items[: 9 * n], items[n:]))
+            assert np.unpackbits(a ^ b).sum() <= near_duplicates.most_unlike_bits(80)
+    a, b = (near_duplicates.bit_sketch(x).view(np.uint8) for x in (items[:1000], items[1000:2000]))
+    assert np.unpackbits(a ^ b).sum() > near_duplicates.most_unlike_bits(80)
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
