@@ -173,11 +173,14 @@ def _link_rest(members: DataFrame, labels: DataFrame, docs: DataFrame, width: in
     keys = bands.withColumn("key", F.explode("keys")).drop("keys")
     # A band within one component has no link to add.
     mixed = keys.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
-    keys = saved(keys.join(mixed, "key", "left_semi").drop("component"), "mixed-bands")
+    # One row for each member, with at most a key for each of its hubs and bands.
+    banded = saved(
+        keys.join(mixed, "key", "left_semi").groupBy("u").agg(F.max("size").alias("size"), F.max("bits").alias("bits"), F.collect_set("key").alias("keys")),
+        "mixed-bands")
     unlike = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("v_bits", F.lit(i)))) for i in range(SKETCH_WORDS))
     turn = 0
     while True:
-        now = _with_component(keys, labels)
+        now = _with_component(banded, labels).withColumn("key", F.explode("keys")).drop("keys")
         leader = F.min(F.struct(F.xxhash64("u", "key", F.lit(turn)).alias("turn"), F.col("u").alias("v"), F.col("size").alias("v_size"), F.col("component").alias("other"), F.col("bits").alias("v_bits")))
         leaders = now.groupBy("key").agg(leader.alias("l")).select("key", "l.*")
         alike = F.least("size", "v_size") * 100 >= F.greatest("size", "v_size") * percent
