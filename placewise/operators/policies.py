@@ -34,20 +34,23 @@ def numbered_regions(candidates: DataFrame) -> DataFrame:
         "_idx", (F.row_number().over(Window.orderBy("region")) - 1).cast("int"))
 
 
-def draw_regions(keyed: DataFrame, numbered: DataFrame, size, seed: int, purpose: str, keys: list) -> DataFrame:
+def draw_regions(keyed: DataFrame, numbered: DataFrame, size, seed: int, purpose: str, keys: list,
+                 keep_undrawn: bool = False) -> DataFrame:
     """For each row of ``keyed``, ``size`` distinct regions drawn uniformly (all if fewer).
 
     ``keys`` (column names) seed the draw, so the same rows draw the same
     regions under any partitioning.  Returns ``keyed``'s columns plus region.
+    Rows that draw none go, or stay with a NULL region if ``keep_undrawn``.
     """
     total = numbered.count()
     if total <= BROADCAST_REGIONS:
         numbered = F.broadcast(numbered)
+    explode = F.explode_outer if keep_undrawn else F.explode
     picks = keyed.withColumn("_n", F.lit(total)).withColumn("_k", size).select(
         *keyed.columns,
-        F.explode(sample_indices(F.col("_n"), F.col("_k"), seed, purpose, *keys)).alias("_idx"),
+        explode(sample_indices(F.col("_n"), F.col("_k"), seed, purpose, *keys)).alias("_idx"),
     )
-    return picks.join(numbered, "_idx").drop("_idx")
+    return picks.join(numbered, "_idx", "left" if keep_undrawn else "inner").drop("_idx")
 
 
 def random_placement(services: DataFrame, candidates: DataFrame, sizes=(2, 3, 4), seed: int = 42,
@@ -89,21 +92,23 @@ def traffic_placement(services: DataFrame, profile: DataFrame, candidates: DataF
 
     Busiest means highest mean hourly requests (NULL last, ties by region).
     The ranking window is partitioned by service over the traffic profile,
-    which has at most one row per region for a service.
+    which has at most one row per region for a service.  Services without a
+    busiest region draw theirs in the same pass, so the profile is read once.
     """
     others = services.where(~F.coalesce(F.col("latency_critical"), F.lit(False))).select("service_id")
-    ranked = (
-        profile.join(others, "service_id", "left_semi")
-        .withColumn("_r", F.row_number().over(
+    busiest = (
+        profile.withColumn("_r", F.row_number().over(
             Window.partitionBy("service_id").orderBy(F.desc_nulls_last("avg_requests"), "region")))
         .where(F.col("_r") <= k)
-        .select("service_id", "region", F.lit(strategy).alias("strategy"), F.lit("traffic").alias("source"))
+        .select("service_id", F.col("region").alias("busy"))
     )
-    silent = draw_regions(
-        others.join(profile.select("service_id"), "service_id", "left_anti"),
-        numbered_regions(candidates), F.lit(k), seed, "traffic_placement_regions", ["service_id"],
-    ).select("service_id", "region", F.lit(strategy).alias("strategy"), F.lit("random").alias("source"))
-    return ranked.unionByName(silent)
+    placed = draw_regions(
+        others.join(busiest, "service_id", "left"), numbered_regions(candidates),
+        F.when(F.col("busy").isNull(), k).otherwise(0), seed, "traffic_placement_regions", ["service_id"], keep_undrawn=True)
+    return placed.select(
+        "service_id", F.coalesce("busy", "region").alias("region"), F.lit(strategy).alias("strategy"),
+        F.when(F.col("busy").isNull(), "random").otherwise("traffic").alias("source"),
+    ).where(F.col("region").isNotNull())
 
 
 def optimized_placement(services: DataFrame, profile: DataFrame, outbound: DataFrame, candidates: DataFrame,

@@ -166,14 +166,15 @@ def placement_distribution(services: DataFrame, placement: DataFrame) -> DataFra
 
 
 def fleet_summary(services: DataFrame, traffic: DataFrame, latency: DataFrame) -> DataFrame:
-    """One row of fleet totals, each from its own one-row aggregate."""
-    regions = traffic.select(F.count_distinct("region")).scalar()
-    total = traffic.select(F.coalesce(F.sum("requests"), F.lit(0)).cast("long")).scalar()
+    """One row of fleet totals; traffic is read once and reduced to a row per region."""
+    by_region = traffic.groupBy("region").agg(F.sum("requests").alias("requests"))
+    totals = by_region.select(F.struct(
+        F.count("region").alias("regions"), F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("requests"))).scalar()
     mean_latency = latency.select(F.round(F.avg("latency_ms"), 2)).scalar()
     return services.agg(F.count(F.lit(1)).alias("total_services")).select(
         "total_services",
-        regions.alias("num_regions"),
-        total.alias("total_traffic"),
+        totals["regions"].alias("num_regions"),
+        totals["requests"].alias("total_traffic"),
         mean_latency.alias("avg_latency"),
     )
 
@@ -221,7 +222,8 @@ def top_traffic_services(traffic: DataFrame, services: DataFrame, k: int = 10) -
         F.coalesce(F.sum("requests"), F.lit(0)).cast("long").alias("total_requests")
     )
     top = totals.orderBy(F.desc("total_requests"), "service_id").limit(k)
-    all_requests = traffic.select(F.sum("requests").cast("double")).scalar()
+    # Summed from the same totals, so that both share one scan and shuffle of traffic.
+    all_requests = totals.select(F.sum("total_requests").cast("double")).scalar()
     rank = F.row_number().over(Window.orderBy(F.desc("total_requests"), "service_id"))
     return (
         top.join(services.select("service_id", "service_name", "latency_critical"), "service_id", "left")

@@ -210,14 +210,17 @@ def ab_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one flat row of both scorecards, reductions and test.
     """
     inp = Inputs(spark, data_dir)
-    control = policies.random_placement(inp.services, inp.candidates, sizes=(2, 3, 4), seed=42, strategy="control")
-    treatment = policies.optimized_placement(inp.services, inp.profile, inp.outbound, inp.candidates)
     folder = new_run_folder(spark, "ab_experiment")
+    # The plan and its score use the same profile, so traffic is read once.
+    sinks.write_parquet(inp.profile, f"{folder}/traffic_profile")
+    profile = spark.read.parquet(f"{folder}/traffic_profile")
+    control = policies.random_placement(inp.services, inp.candidates, sizes=(2, 3, 4), seed=42, strategy="control")
+    treatment = policies.optimized_placement(inp.services, profile, inp.outbound, inp.candidates)
     plans = control.unionByName(treatment)
     sinks.write_plans_csv(plans, f"{folder}/plans")
     # Score the plans as written, so the report describes exactly the saved files.
     saved = sinks.read_plans_csv(spark, f"{folder}/plans", PLAN_CSV_SCHEMA).select("strategy", "service_id", "region")
-    scorecard = experiment.strategy_scorecard(saved, inp.services, inp.profile, inp.outbound, inp.rates)
+    scorecard = experiment.strategy_scorecard(saved, inp.services, profile, inp.outbound, inp.rates)
     report = _report_parts(scorecard)
     sinks.write_json_report(report, f"{folder}/report")
     back = spark.read.schema(REPORT_SCHEMA).json(f"{folder}/report")

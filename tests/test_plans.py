@@ -29,6 +29,24 @@ def test_traffic_scan_is_pruned_and_filtered(spark, sf001):
         "struct<service_id:bigint,region:string,requests:bigint>" in plan
 
 
+def executed_scans(df, column: str) -> int:
+    """Scans that read ``column`` in the plan as it ran, without the plans that adaptive execution began with."""
+    scans, skipped = 0, None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        depth = len(line) - len(line.lstrip(" :"))
+        if skipped is None or depth <= skipped:
+            skipped = depth if "== Initial Plan ==" in line else None
+            scans += "FileScan" in line and f"{column}#" in line
+    return scans
+
+
+@pytest.mark.parametrize("job", [reports.fleet_summary, reports.top_traffic_services, experiment.optimized_placement], ids=lambda j: j.__name__)
+def test_traffic_is_read_once(spark, sf001, job):
+    df = job(spark, sf001)
+    df.collect()
+    assert executed_scans(df, "requests") == 1
+
+
 def test_sql_over_named_tables(spark, sf001):
     rows = sql_query(spark, sf001, "SELECT region, count(*) AS n FROM t_traffic_patterns GROUP BY region",
                      prefix="t_").collect()
