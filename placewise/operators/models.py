@@ -22,6 +22,8 @@ from placewise.operators.features import LATENCY_FEATURES, LATENCY_LABEL, STRATE
 GBT_ROUNDS = 100
 GBT_DEPTH = 5
 GBT_STEP = 0.05
+# Most training rows that one partition of the boosted trees' input stands for, about.
+ROWS_PER_PARTITION = 4_000_000
 
 # Forest: 100 trees of depth 5.
 FOREST_TREES = 100
@@ -160,8 +162,28 @@ def strategy_pipeline(seed: int = 42) -> Pipeline:
     ])
 
 
+def alike_rows(train: DataFrame) -> DataFrame:
+    """One row for all training rows with equal features: their mean label, and their number as ``weight``.
+
+    Trees with squared error find the same splits and leaves in these rows, as
+    equal features always end in the same leaf.  A service's features change
+    little from day to day, so they are far fewer.
+    """
+    alike = train.groupBy(*LATENCY_FEATURES).agg(
+        F.avg(LATENCY_LABEL).alias(LATENCY_LABEL), F.count(F.lit(1)).cast("double").alias("weight"))
+    # Boosting runs some hundred short jobs, so each core gets equally many partitions, as few as fit.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return alike.repartition(cores * (1 + train.count() // (cores * ROWS_PER_PARTITION)))
+
+
 def fit_latency_model(train: DataFrame, seed: int = 42) -> PipelineModel:
-    return latency_pipeline(seed).fit(train)
+    """Fit the scaling on all rows, then the trees on the weighted rows of ``alike_rows``."""
+    assembler, scaler, trees = latency_pipeline(seed).getStages()
+    scaling = scaler.fit(assembler.transform(train))
+    rows = alike_rows(train).persist()
+    fitted = trees.setWeightCol("weight").fit(scaling.transform(assembler.transform(rows)))
+    rows.unpersist()
+    return PipelineModel([assembler, scaling, fitted])
 
 
 def fit_strategy_model(train: DataFrame, seed: int = 42) -> PipelineModel:

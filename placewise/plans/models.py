@@ -2,10 +2,9 @@
 
 Training jobs always fit anew and save the model.  Scoring, importances and the
 reload check load the model saved last, in this or an earlier session, and fit
-one only if there is none.  Training rows are checkpointed to the
-shared checkpoint folder first, which cuts their lineage (the joins and
-aggregates that built them) so a lost executor recomputes from the
-checkpoint, not from the raw tables.
+one only if there is none.  Training rows are written to the shared output
+folder first, so neither fitting nor a lost executor repeats the joins and
+aggregates that built them.
 """
 
 from dataclasses import dataclass
@@ -38,22 +37,10 @@ def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
 
 
 def _stable(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared checkpoint folder, persisted for reuse.
-
-    The rows are computed once (persisted while the checkpoint is written).
-    Adaptive execution may coalesce a small training set into very few
-    partitions, while tree fitting runs several jobs per round, so the
-    checkpointed rows are spread over at least the default parallelism.  The
-    persisted copy serves the many passes of fitting; if an executor is lost,
-    its blocks are recomputed from the checkpoint, not from the raw tables.
-    """
-    staged = df.persist()
-    rows = staged.checkpoint(eager=True)
-    staged.unpersist()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
-    return rows.persist()
+    """``df`` written once to a new folder on shared storage and read from there."""
+    path = new_run_folder(df.sparkSession, "training_rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def save_latency_model(spark: SparkSession, data_dir: str, model: PipelineModel) -> None:
@@ -75,8 +62,6 @@ def fit_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fit
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     model = models.fit_latency_model(train, seed)
     save_latency_model(spark, data_dir, model)
-    # Later reads of the split come from the checkpoint, not from memory.
-    rows.unpersist()
     return Fitted(model, train, test)
 
 
@@ -87,6 +72,8 @@ def fit_strategy_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fi
     """
     rows = feature_jobs.strategy_training_set(spark, data_dir)
     split = _stable(sampling.stratified_split(rows, "label", "service_id", test=0.2, seed=seed))
+    # A small file is read as one partition; the forest's many jobs need all cores.
+    split = split.repartition(spark.sparkContext.defaultParallelism, "service_id").persist()
     folder = new_run_folder(spark, "strategy_model")
     split.groupBy("label", "label_source").agg(F.count(F.lit(1)).alias("num_rows")).write.parquet(f"{folder}/class_counts")
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))
@@ -146,12 +133,10 @@ def monitor_latency_model(spark: SparkSession, data_dir: str, cutoff: str = "202
     later = models.fit_latency_model(train).transform(rows.where(F.col("timestamp") >= start))
     path = f"{new_run_folder(spark, 'monitor_latency_model')}/weeks"
     recommendation.weekly_errors(later, "timestamp", mean).write.parquet(path)
-    rows.unpersist()
     weeks = spark.read.parquet(path)
     if not weeks.where("needs_retraining").isEmpty():
         everything = _stable(feature_jobs.latency_features(spark, data_dir))
         save_latency_model(spark, data_dir, models.fit_latency_model(everything))
-        everything.unpersist()
     return weeks
 
 

@@ -32,6 +32,24 @@ def test_regressor_learns_planted_signal(spark):
     assert math.isclose(sum(r.importance for r in imp), 1.0, rel_tol=1e-9)
 
 
+def test_trees_get_one_weighted_row_for_equal_features(spark, monkeypatch):
+    # Invented rows: 40 feature vectors, each with one to nine labels.
+    rnd = random.Random(2)
+    rows = []
+    for i in range(40):
+        f = [float(rnd.randint(0, 9)) for _ in LATENCY_FEATURES]
+        rows += [(i, "r", *f, 5 * f[-1] + f[0] + rnd.gauss(0, 2)) for _ in range(1 + i % 9)]
+    df = spark.createDataFrame(rows, ["service_id", "region", *LATENCY_FEATURES, "avg_latency_ms"])
+    monkeypatch.setattr(models, "GBT_ROUNDS", 4)
+    plain = models.latency_pipeline().fit(df)
+    given, fit = [], models.GBTRegressor.fit
+    monkeypatch.setattr(models.GBTRegressor, "fit", lambda self, rows, *more: given.append(rows.count()) or fit(self, rows, *more))
+    model = models.fit_latency_model(df)
+    assert given == [len({r[2:-1] for r in rows})]
+    want, got = ([r.prediction for r in m.transform(df.coalesce(1)).collect()] for m in (plain, model))
+    assert all(math.isclose(a, b, rel_tol=1e-6) for a, b in zip(want, got, strict=True))
+
+
 def test_latency_model_job_laws(spark, sf001):
     r = model_jobs.train_latency_model(spark, sf001).collect()[0]
     n = feature_jobs.latency_features(spark, sf001).count()
