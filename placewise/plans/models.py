@@ -4,7 +4,7 @@ Training jobs always fit anew and save the model.  Scoring, importances and the
 reload check load the model saved last, in this or an earlier session, and fit
 one only if there is none.  Training rows are written to the shared output
 folder first, so neither fitting nor a lost executor repeats the joins and
-aggregates that built them.
+aggregates that built them; scoring right after fitting reads them too.
 """
 
 from dataclasses import dataclass
@@ -25,6 +25,7 @@ class Fitted:
     model: PipelineModel
     train: DataFrame
     test: DataFrame
+    rows: DataFrame
 
 
 def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
@@ -36,6 +37,14 @@ def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
     return fit(spark, data_dir, 42).model
 
 
+def latency_model_and_rows(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The latency model saved last and the rows of ``latency_features``; after a first fit, the rows written for it."""
+    if latest_run(spark, "latency_model", data_dir):
+        return saved_model(spark, data_dir, "latency"), feature_jobs.latency_features(spark, data_dir)
+    fit = fit_latency_model(spark, data_dir, 42)
+    return fit.model, fit.rows.drop("is_test")
+
+
 def _stable(df: DataFrame) -> DataFrame:
     """``df`` written once to a new folder on shared storage and read from there."""
     path = new_run_folder(df.sparkSession, "training_rows")
@@ -62,7 +71,7 @@ def fit_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fit
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     model = models.fit_latency_model(train, seed)
     save_latency_model(spark, data_dir, model)
-    return Fitted(model, train, test)
+    return Fitted(model, train, test, rows)
 
 
 def fit_strategy_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
@@ -82,7 +91,7 @@ def fit_strategy_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fi
     models.feature_importance(model, STRATEGY_FEATURES, "strategy", spark).write.parquet(f"{folder}/importances")
     record_run(spark, "strategy_model", data_dir, folder)
     split.unpersist()
-    return Fitted(model, train, test)
+    return Fitted(model, train, test, split)
 
 
 def train_latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +105,7 @@ def train_latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every latency feature row scored by the trained regressor."""
-    return models.predict_latency(saved_model(spark, data_dir, "latency"), feature_jobs.latency_features(spark, data_dir))
+    return models.predict_latency(*latency_model_and_rows(spark, data_dir))
 
 
 def recommend_placement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,22 @@ def test_trees_get_one_weighted_row_for_equal_features(spark, monkeypatch):
     assert all(math.isclose(a, b, rel_tol=1e-6) for a, b in zip(want, got, strict=True))
 
 
+def test_scoring_after_a_first_fit_reads_the_rows_written_for_it(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "GBT_ROUNDS", 2)
+    built, build = [], feature_jobs.latency_training_set
+    monkeypatch.setattr(feature_jobs, "latency_training_set", lambda *a: built.append(a) or build(*a))
+    output = spark.conf.get("placewise.output.dir")
+    for n, job in enumerate((model_jobs.predict_latency,)):
+        spark.conf.set("placewise.output.dir", str(tmp_path / str(n)))
+        try:
+            scored = job(spark, odd).select("service_id", "region").collect()
+        finally:
+            spark.conf.set("placewise.output.dir", output)
+        assert len(built) == n + 1
+        assert sorted(scored) == sorted(feature_jobs.latency_features(spark, odd).select("service_id", "region").collect())
+        built.pop()
+
+
 def test_latency_model_job_laws(spark, sf001):
     r = model_jobs.train_latency_model(spark, sf001).collect()[0]
     n = feature_jobs.latency_features(spark, sf001).count()
