@@ -151,10 +151,10 @@ def monitor_latency_model(spark: SparkSession, data_dir: str, cutoff: str = "202
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the in-memory model beside those of its saved-and-reloaded copy."""
-    model = saved_model(spark, data_dir, "latency")
+    model, rows = latency_model_and_rows(spark, data_dir)
     folder = new_run_folder(spark, "latency_model_roundtrip")
     model.write().save(folder)
-    rows = feature_jobs.latency_features(spark, data_dir).select("service_id", "region", *LATENCY_FEATURES)
+    rows = rows.select("service_id", "region", *LATENCY_FEATURES)
     before = model.transform(rows).select(*rows.columns, F.col("prediction").alias("prediction_before"))
     return PipelineModel.load(folder).transform(before).select(
         "service_id", "region", "prediction_before", F.col("prediction").alias("prediction_after"),

@@ -55,7 +55,7 @@ def test_scoring_after_a_first_fit_reads_the_rows_written_for_it(spark, odd, tmp
     built, build = [], feature_jobs.latency_training_set
     monkeypatch.setattr(feature_jobs, "latency_training_set", lambda *a: built.append(a) or build(*a))
     output = spark.conf.get("placewise.output.dir")
-    for n, job in enumerate((model_jobs.predict_latency,)):
+    for n, job in enumerate((model_jobs.predict_latency, model_jobs.model_roundtrip)):
         spark.conf.set("placewise.output.dir", str(tmp_path / str(n)))
         try:
             scored = job(spark, odd).select("service_id", "region").collect()
