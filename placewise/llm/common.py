@@ -118,9 +118,10 @@ class WordIds:
 
     def __init__(self, words: Callable[[str], list[str]], encode_words: Callable[[list[str]], list], limit: int = 800_000):
         self.words, self.encode_words, self.limit = words, encode_words, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all words, which frees their memory."""
         self.places, self.ids, self.used = {}, np.empty(1 << 20, np.uint32), 0
         self.starts, self.sizes = np.empty(1 << 16, np.int64), np.empty(1 << 16, np.int64)
 
@@ -147,7 +148,7 @@ class WordIds:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.places) > self.limit:
-            self._clear()
+            self.clear()
         words = [self.words(t) for t in texts]
         self._learn(set().union(*words))
         return [self._joined(np.fromiter(map(self.places.__getitem__, each), np.int64, len(each))) for each in words]
@@ -166,7 +167,7 @@ class SpacedWordIds(WordIds):
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.places) > self.limit:
-            self._clear()
+            self.clear()
         parted = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
         words = parted.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()

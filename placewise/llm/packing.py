@@ -18,6 +18,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,15 +43,19 @@ def word_ids(path: str) -> SpacedWordIds:
 def _pieces(path: str, length: int, end_id: int, with_ids: bool):
     def run(frames):
         tokenizer = word_ids(path)
-        for df in frames:
-            for block in text_blocks(df):
-                rows = []
-                for doc_id, ids in zip(block["id"], tokenizer.encode(block["text"].tolist())):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for n, at in enumerate(range(0, len(ids), length)):
-                        part = ids[at : at + length]
-                        rows.append((doc_id, n, at, len(part), zlib.crc32(part.tobytes())) + ((part.astype(np.int32),) if with_ids else ()))
-                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
+        try:
+            for df in frames:
+                for block in text_blocks(df):
+                    rows = []
+                    for doc_id, ids in zip(block["id"], tokenizer.encode(block["text"].tolist())):
+                        ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                        for n, at in enumerate(range(0, len(ids), length)):
+                            part = ids[at : at + length]
+                            rows.append((doc_id, n, at, len(part), zlib.crc32(part.tobytes())) + ((part.astype(np.int32),) if with_ids else ()))
+                    yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
+        finally:  # the process may serve other work next, which needs the memory
+            tokenizer.clear()
+            pa.default_memory_pool().release_unused()
 
     return run
 

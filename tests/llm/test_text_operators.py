@@ -392,3 +392,10 @@ def test_repeated_passages_match_brute_force(spark):
             want[n] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
         got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs_of(spark, ["\n".join(x) for x in texts])).collect()}
         assert got == want
+
+
+def test_packing_forgets_the_words_of_a_task():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = packing.pd.DataFrame({"id": [1, 2], "text": ["some words", "more words"]})
+    assert sum(len(df) for df in packing._pieces(path, 2048, 0, False)([docs])) == 2
+    assert not packing.word_ids(path).places
