@@ -52,6 +52,17 @@ def _stable(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, spread over at least the default parallelism and persisted for the forest's many jobs."""
+    staged = df.persist()
+    rows = staged.checkpoint(eager=True)
+    staged.unpersist()
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < parallelism:
+        rows = rows.repartition(parallelism)
+    return rows.persist()
+
+
 def save_latency_model(spark: SparkSession, data_dir: str, model: PipelineModel) -> None:
     """Write the model and its feature importances to a fresh run folder, where later scoring finds them."""
     folder = new_run_folder(spark, "latency_model")
@@ -80,9 +91,7 @@ def fit_strategy_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fi
     Class counts are written before training; the split is stratified 80/20.
     """
     rows = feature_jobs.strategy_training_set(spark, data_dir)
-    split = _stable(sampling.stratified_split(rows, "label", "service_id", test=0.2, seed=seed))
-    # A small file is read as one partition; the forest's many jobs need all cores.
-    split = split.repartition(spark.sparkContext.defaultParallelism, "service_id").persist()
+    split = _checkpointed(sampling.stratified_split(rows, "label", "service_id", test=0.2, seed=seed))
     folder = new_run_folder(spark, "strategy_model")
     split.groupBy("label", "label_source").agg(F.count(F.lit(1)).alias("num_rows")).write.parquet(f"{folder}/class_counts")
     train, test = split.where(~F.col("is_test")), split.where(F.col("is_test"))

@@ -60,7 +60,7 @@ def test_later_readers_find_the_last_load(spark, odd):
 
 
 def test_readers_keep_the_version_they_began_with(spark, odd, tmp_path):
-    shutil.copytree(odd, tmp_path / "data")
+    shutil.copytree(odd, tmp_path / "data", copy_function=shutil.copyfile)
     data_dir = str(tmp_path / "data")
     assert jobs.table_versions(spark, data_dir).collect() == []
     jobs.load_tables(spark, data_dir)
