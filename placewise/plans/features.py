@@ -174,9 +174,9 @@ FROM services s, r, hrs h
 WHERE s.traffic_volume_rps IS NOT NULL AND r.traffic_factor IS NOT NULL"""
 
 
-def latency_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_training_set(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Placement rows joined to service attributes, traffic profile and outbound latency."""
-    inp = Inputs(spark, data_dir)
+    inp = inputs or Inputs(spark, data_dir)
     return features.latency_training_set(inp.placement, inp.services, inp.profile, inp.outbound)
 
 
@@ -276,11 +276,11 @@ WITH st AS ({STRATEGY_TRAINING_SET_SQL})
 SELECT label, label_source, count(*) AS num_rows FROM st GROUP BY label, label_source"""
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, inputs: Inputs | None = None) -> DataFrame:
     """Latency feature rows with a seeded, partition-independent 80/20 assignment."""
     # Drawn from raw placement values: means and deviations may differ in their last bit with the partitioning.
     raw = ["service_id", "region", "timestamp", "instances", "avg_latency_ms", "error_rate"]
-    rows = sampling.train_test_split(latency_training_set(spark, data_dir), test=0.2, seed=42, keys=raw)
+    rows = sampling.train_test_split(latency_training_set(spark, data_dir, inputs), test=0.2, seed=42, keys=raw)
     return features.latency_features(rows, keep=("is_test",))
 
 

@@ -28,13 +28,17 @@ class Fitted:
     rows: DataFrame
 
 
-def saved_model(spark: SparkSession, data_dir: str, kind: str) -> PipelineModel:
-    """The ``latency`` or ``strategy`` model saved last for these tables, fitted now if there is none."""
+def saved_model(spark: SparkSession, data_dir: str, kind: str, inputs: Inputs | None = None) -> PipelineModel:
+    """The ``latency`` or ``strategy`` model saved last for these tables, fitted now if there is none.
+
+    A latency model is then fitted on the traffic profile and latencies of ``inputs``, if given.
+    """
     folder = latest_run(spark, f"{kind}_model", data_dir)
     if folder:
         return PipelineModel.load(f"{folder}/model")
-    fit = {"latency": fit_latency_model, "strategy": fit_strategy_model}[kind]
-    return fit(spark, data_dir, 42).model
+    if kind == "latency":
+        return fit_latency_model(spark, data_dir, 42, inputs).model
+    return fit_strategy_model(spark, data_dir, 42).model
 
 
 def latency_model_and_rows(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
@@ -71,14 +75,14 @@ def save_latency_model(spark: SparkSession, data_dir: str, model: PipelineModel)
     record_run(spark, "latency_model", data_dir, folder)
 
 
-def fit_latency_model(spark: SparkSession, data_dir: str, seed: int = 42) -> Fitted:
+def fit_latency_model(spark: SparkSession, data_dir: str, seed: int = 42, inputs: Inputs | None = None) -> Fitted:
     """Fit and save the boosted-tree latency regressor.
 
     Rows of ``latency_features`` are split 80/20 by a seeded per-row draw;
     the scaler and the trees are fitted on the 80% part only.  The fitted
     pipeline and its feature importances are written to a fresh run folder.
     """
-    rows = _stable(feature_jobs.train_test_split(spark, data_dir))
+    rows = _stable(feature_jobs.train_test_split(spark, data_dir, inputs))
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
     model = models.fit_latency_model(train, seed)
     save_latency_model(spark, data_dir, model)
@@ -123,8 +127,11 @@ def recommend_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     The predictions of all services and candidate regions are written to the run's ``predictions`` table.
     """
     inp = Inputs(spark, data_dir)
+    # A first fit needs the traffic profile too, and traffic is by far the largest table: it is read once.
+    inp.profile = _stable(inp.profile)
+    model = saved_model(spark, data_dir, "latency", inp)
     rows = recommendation.candidate_features(inp.services, inp.candidates, inp.profile, inp.outbound)
-    scored = saved_model(spark, data_dir, "latency").transform(rows).select(
+    scored = model.transform(rows).select(
         "service_id", "region", "latency_critical", F.col("prediction").alias("predicted_latency_ms"))
     path = f"{new_run_folder(spark, 'recommend_placement')}/predictions"
     scored.write.parquet(path)

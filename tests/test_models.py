@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import cached_property
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from placewise.operators import models
 from placewise.operators.features import LATENCY_FEATURES
 from placewise.plans import features as feature_jobs
 from placewise.plans import models as model_jobs
+from placewise.plans.inputs import Inputs
 
 
 def test_regressor_learns_planted_signal(spark):
@@ -66,6 +68,22 @@ def test_scoring_after_a_first_fit_reads_the_rows_written_for_it(spark, odd, tmp
         built.pop()
 
 
+def test_first_recommendation_reads_traffic_once(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "GBT_ROUNDS", 2)
+    scans, profile = [], Inputs.profile.func
+    counted = cached_property(lambda self: scans.append(self) or profile(self))
+    counted.__set_name__(Inputs, "profile")
+    monkeypatch.setattr(Inputs, "profile", counted)
+    output = spark.conf.get("placewise.output.dir")
+    spark.conf.set("placewise.output.dir", str(tmp_path))
+    try:
+        assert not model_jobs.recommend_placement(spark, odd).isEmpty()
+    finally:
+        spark.conf.set("placewise.output.dir", output)
+    profiles = [p for p in tmp_path.glob("training_rows/run-*") if "num_hours" in spark.read.parquet(str(p)).columns]
+    assert len(scans) == 1 and len(profiles) == 1
+
+
 def test_latency_model_job_laws(spark, sf001):
     r = model_jobs.train_latency_model(spark, sf001).collect()[0]
     n = feature_jobs.latency_features(spark, sf001).count()
