@@ -1,7 +1,10 @@
 """Helpers shared by the text operators: saved tables, byte views of Arrow columns, word hashes."""
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,27 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_KEPT: dict[str, Any] = {}
+
+
+def kept(name: str, make: Callable[[], Any]) -> Any:
+    """``make()``, kept by this worker process for its next tasks until ``release_kept``."""
+    if name not in _KEPT:
+        _KEPT[name] = make()
+    return _KEPT[name]
+
+
+def release_kept() -> None:
+    """Free what earlier tasks of this worker process kept, for work that needs the memory and not the things."""
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the C library may keep freed memory; glibc can return it
+        if trim:
+            trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """The finalizer of the splitmix64 generator: a bijection that scatters 64-bit values."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

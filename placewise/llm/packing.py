@@ -14,24 +14,25 @@ best.  Runs of sequences with equal contents are planned as one.
 import os
 import zlib
 from collections import defaultdict
-from functools import cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placewise.llm.common import SpacedWordIds, saved, table, text_blocks
+from placewise.llm.common import SpacedWordIds, kept, saved, table, text_blocks
 
 SEQUENCE_LENGTH = 2048
 #: Groups of large lengths, and the share of a sequence above which a piece is large.
 GROUPS, LARGE = 400, 0.4
 
 
-@cache
 def word_ids(path: str) -> SpacedWordIds:
-    """Token ids of whole texts from a tokenizer whose tokens never span white space; one for all tasks of a process."""
+    """Token ids of whole texts from a tokenizer whose tokens never span white space; one for all packing tasks of a process."""
+    return kept(path, lambda: _read_tokenizer(path))
+
+
+def _read_tokenizer(path: str) -> SpacedWordIds:
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -43,19 +44,15 @@ def word_ids(path: str) -> SpacedWordIds:
 def _pieces(path: str, length: int, end_id: int, with_ids: bool):
     def run(frames):
         tokenizer = word_ids(path)
-        try:
-            for df in frames:
-                for block in text_blocks(df):
-                    rows = []
-                    for doc_id, ids in zip(block["id"], tokenizer.encode(block["text"].tolist())):
-                        ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                        for n, at in enumerate(range(0, len(ids), length)):
-                            part = ids[at : at + length]
-                            rows.append((doc_id, n, at, len(part), zlib.crc32(part.tobytes())) + ((part.astype(np.int32),) if with_ids else ()))
-                    yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
-        finally:  # the process may serve other work next, which needs the memory
-            tokenizer.clear()
-            pa.default_memory_pool().release_unused()
+        for df in frames:
+            for block in text_blocks(df):
+                rows = []
+                for doc_id, ids in zip(block["id"], tokenizer.encode(block["text"].tolist())):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    for n, at in enumerate(range(0, len(ids), length)):
+                        part = ids[at : at + length]
+                        rows.append((doc_id, n, at, len(part), zlib.crc32(part.tobytes())) + ((part.astype(np.int32),) if with_ids else ()))
+                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids)
 
     return run
 

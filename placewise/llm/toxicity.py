@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placewise.llm.common import saved, table
+from placewise.llm.common import release_kept, saved, table
 
 #: Labelled documents the index holds, about; beyond that an even sample of them.
 EXAMPLES = 12_000
@@ -117,6 +117,7 @@ class ExampleIndex:
 
 
 def _term_rows(frames):
+    release_kept()
     for df in frames:
         found = [words(t) for t in df["text"]]
         yield pd.DataFrame({"doc_id": df["doc_id"], "toxic": df["toxic"].astype("int32"), "terms": [sorted(set(f)) for f in found],
@@ -156,6 +157,7 @@ def build_index(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) ->
     vocabulary = {r.term: float(np.log((total[0] + 1) / r.n)) for r in chosen}
 
     def reduce(frames):
+        release_kept()
         for df in frames:
             found = [described(t, vocabulary) for t in df["text"]]
             yield pd.DataFrame({"doc_id": df["doc_id"], "toxic": df["toxic"].astype("int32"), "terms": [list(c) for c in found], "counts": [list(c.values()) for c in found]})
@@ -177,6 +179,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     index = build_index(docs, labels, examples)
 
     def run(frames):
+        release_kept()
         for df in frames:
             found = [index.score(t) for t in df["text"]]
             yield pd.DataFrame({"doc_id": df["doc_id"], "score": [s for s, _ in found], "evidence": [e for _, e in found]})

@@ -398,4 +398,6 @@ def test_packing_forgets_the_words_of_a_task():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = packing.pd.DataFrame({"id": [1, 2], "text": ["some words", "more words"]})
     assert sum(len(df) for df in packing._pieces(path, 2048, 0, False)([docs])) == 2
+    assert set(packing.word_ids(path).places) == {"some", "more", "words"}  # the next packing task needs them again
+    list(toxicity._term_rows([]))
     assert not packing.word_ids(path).places
