@@ -139,7 +139,7 @@ def _difference_bands(width: int):
     def run(batches):
         for batch in batches:
             keys, bits, known = [], [], (None, None)
-            for v, a, b in zip(batch.column(3).to_pylist(), byte_rows(batch.column(4)), byte_rows(batch.column(5))):
+            for v, a, b in zip(batch.column(2).to_pylist(), byte_rows(batch.column(3)), byte_rows(batch.column(4))):
                 if known[0] != v:
                     known = (v, shingle_set(b, width))
                 own = shingle_set(a, width)
@@ -148,8 +148,8 @@ def _difference_bands(width: int):
                 keys.append(mix(_bands(apart, DIFFERENCE_BANDS, DIFFERENCE_ROWS) + hub).view(np.int64) if len(apart) else [])
                 bits.append(bit_sketch(own))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                ["u", "size", "component", "bits", "keys"])
+                [*batch.columns[:2], pa.array(bits, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
+                ["u", "size", "bits", "keys"])
 
     return run
 
@@ -159,33 +159,37 @@ def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels.withColumnRenamed("node", "u"), "u", "left").withColumn("component", F.coalesce("component", "u"))
 
 
+def band_pairs(members: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs ``(u, v)`` of members ``(u, size, component, bits, keys)`` that share a key and may be similar enough.
+
+    Each member meets one leader of the band, another one each ``turn``.  The
+    join checks components, sizes and sketches as it matches the rows, so it
+    makes only pairs worth comparing, not a row for each member of a large band.
+    """
+    keys = members.withColumn("key", F.explode("keys")).drop("keys")
+    leader = F.min(F.struct(F.xxhash64("u", "key", F.lit(turn)).alias("turn"), F.col("u").alias("v"), F.col("size").alias("v_size"), F.col("component").alias("other"), F.col("bits").alias("v_bits")))
+    # A band within one component has no link to add.
+    leaders = keys.groupBy("key").agg(leader.alias("l"), F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key", "l.*")
+    alike = F.least("size", "v_size") * 100 >= F.greatest("size", "v_size") * percent
+    unlike = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("v_bits", F.lit(i)))) for i in range(SKETCH_WORDS))
+    return keys.join(leaders, "key").where(F.col("component") != F.col("other")).where(alike).where(unlike <= most_unlike_bits(percent)).select("u", "v")
+
+
 def _link_rest(members: DataFrame, labels: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``labels`` after linking members ``(u, size, v)`` of a hub ``v`` that are similar to each other but not to it."""
     members = _with_component(members, labels)
     several = members.groupBy("v").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("v")
-    members = saved(members.join(several, "v").select("u", "size", "component", "v"), "members-apart")
+    members = saved(members.join(several, "v").select("u", "size", "v"), "members-apart")
     wanted = members.select(F.col("u").alias("id")).unionByName(members.select(F.col("v").alias("id"))).distinct()
     # Repeated ids count as one document, which is looked up by one of its texts.
     texts = saved(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts-apart")
     rows = members.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u").join(
-        texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v").select("u", "size", "component", "v", "text_u", "text_v")
-    bands = saved(rows.mapInArrow(_difference_bands(width), "u long, size long, component long, bits array<long>, keys array<long>"), "difference-bands")
-    keys = bands.withColumn("key", F.explode("keys")).drop("keys")
-    # A band within one component has no link to add.
-    mixed = keys.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
-    # One row for each member, with at most a key for each of its hubs and bands.
-    banded = saved(
-        keys.join(mixed, "key", "left_semi").groupBy("u").agg(F.max("size").alias("size"), F.max("bits").alias("bits"), F.collect_set("key").alias("keys")),
-        "mixed-bands")
-    unlike = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("v_bits", F.lit(i)))) for i in range(SKETCH_WORDS))
+        texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v").select("u", "size", "v", "text_u", "text_v")
+    bands = saved(rows.mapInArrow(_difference_bands(width), "u long, size long, bits array<long>, keys array<long>"), "difference-bands")
     turn = 0
     while True:
-        now = _with_component(banded, labels).withColumn("key", F.explode("keys")).drop("keys")
-        leader = F.min(F.struct(F.xxhash64("u", "key", F.lit(turn)).alias("turn"), F.col("u").alias("v"), F.col("size").alias("v_size"), F.col("component").alias("other"), F.col("bits").alias("v_bits")))
-        leaders = now.groupBy("key").agg(leader.alias("l")).select("key", "l.*")
-        alike = F.least("size", "v_size") * 100 >= F.greatest("size", "v_size") * percent
-        pairs = now.join(leaders, "key").where(F.col("component") != F.col("other")).where(alike).where(unlike <= most_unlike_bits(percent))
-        links = saved(_links(pairs.select("u", "v").distinct(), texts, width, percent), "links-apart")
+        pairs = band_pairs(_with_component(bands, labels), percent, turn)
+        links = saved(_links(pairs.distinct(), texts, width, percent), "links-apart")
         if links.isEmpty():
             return labels
         known = labels.select(F.col("node").alias("u"), F.col("component").alias("v"))

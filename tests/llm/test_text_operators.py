@@ -54,6 +54,19 @@ def test_near_duplicates_match_brute_force(spark):
         assert got == {i: (len(s), part[i], part[i] == i) for i, s in enumerate(sets)}
 
 
+def test_large_bands_make_only_pairs_worth_comparing(spark):
+    near, far = [0] * near_duplicates.SKETCH_WORDS, [-1] * near_duplicates.SKETCH_WORDS
+    alone = [(900, 100, 2, near, [7]), (901, 100, 3, far, [7]), (902, 10, 4, near, [7])]
+    members = [(u, 100, 1, near, [7, 8]) for u in range(800)] + alone
+    bands = spark.createDataFrame(members, "u long, size long, component long, bits array<long>, keys array<long>")
+    pairs = near_duplicates.band_pairs(bands, 80, 0)
+    found = {(r.u, r.v) for r in pairs.collect()}
+    # The leader is one of the 800 alike members: only the one of equal size and sketch outside their component is compared.
+    assert len(found) == 1 and {u for u, _ in found} == {900}
+    joins = [line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line]
+    assert joins and all("component" in line and "bit_count" in line for line in joins)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
