@@ -22,7 +22,7 @@ from placewise.operators.features import LATENCY_FEATURES, LATENCY_LABEL, STRATE
 GBT_ROUNDS = 100
 GBT_DEPTH = 5
 GBT_STEP = 0.05
-# Most training rows that one partition of the boosted trees' input stands for, about.
+# Most training rows that one partition of the trees' input stands for, about.
 ROWS_PER_PARTITION = 4_000_000
 
 # Forest: 100 trees of depth 5.
@@ -162,6 +162,16 @@ def strategy_pipeline(seed: int = 42) -> Pipeline:
     ])
 
 
+def tree_partitions(train: DataFrame) -> int:
+    """Partitions for fitting trees on ``train``: equally many for each core, as few as fit.
+
+    Fitting runs many short jobs, and in each of them every partition sends its
+    statistics for all the nodes that are being split.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return cores * (1 + train.count() // (cores * ROWS_PER_PARTITION))
+
+
 def alike_rows(train: DataFrame) -> DataFrame:
     """One row for all training rows with equal features: their mean label, and their number as ``weight``.
 
@@ -171,9 +181,7 @@ def alike_rows(train: DataFrame) -> DataFrame:
     """
     alike = train.groupBy(*LATENCY_FEATURES).agg(
         F.avg(LATENCY_LABEL).alias(LATENCY_LABEL), F.count(F.lit(1)).cast("double").alias("weight"))
-    # Boosting runs some hundred short jobs, so each core gets equally many partitions, as few as fit.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return alike.repartition(cores * (1 + train.count() // (cores * ROWS_PER_PARTITION)))
+    return alike.repartition(tree_partitions(train))
 
 
 def fit_latency_model(train: DataFrame, seed: int = 42) -> PipelineModel:

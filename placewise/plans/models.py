@@ -57,13 +57,13 @@ def _stable(df: DataFrame) -> DataFrame:
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed, spread over at least the default parallelism and persisted for the forest's many jobs."""
+    """``df`` checkpointed, spread evenly over the cores and persisted for the forest's many jobs."""
     staged = df.persist()
     rows = staged.checkpoint(eager=True)
     staged.unpersist()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < parallelism:
-        rows = rows.repartition(parallelism)
+    partitions = models.tree_partitions(rows)
+    if rows.rdd.getNumPartitions() != partitions:
+        rows = rows.repartition(partitions)
     return rows.persist()
 
 

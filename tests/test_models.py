@@ -124,3 +124,11 @@ def test_strategy_model_laws(spark, sf001):
     bad = pred.where((F.col("prediction") == 1) != (F.col("probability_1") > 0.5)).where(F.col("probability_1") != 0.5)
     assert bad.count() == 0
     assert pred.count() == feature_jobs.strategy_training_set(spark, sf001).count()
+
+
+def test_forest_rows_lie_in_as_few_partitions_as_keep_the_cores_busy(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for partitions in (1, 25 * cores):
+        rows = model_jobs._checkpointed(spark.range(500, numPartitions=partitions))
+        assert rows.rdd.getNumPartitions() == cores
+        assert sorted(r.id for r in rows.collect()) == list(range(500))
