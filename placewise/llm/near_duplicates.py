@@ -175,17 +175,32 @@ def band_pairs(members: DataFrame, percent: int, turn: int) -> DataFrame:
     return keys.join(leaders, "key").where(F.col("component") != F.col("other")).where(alike).where(unlike <= most_unlike_bits(percent)).select("u", "v")
 
 
+def members_apart(members: DataFrame) -> DataFrame:
+    """The ``members(key, component, ...)`` of the bands whose members are in several components; others have no link to add."""
+    several = members.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("key")
+    return members.join(several, "key", "left_semi")
+
+
+def shared_keys(members: DataFrame) -> DataFrame:
+    """Members ``(u, size, bits, keys)`` with only the keys of bands in several components.
+
+    Most differences are shared with no one, so the turns that follow read few keys.
+    """
+    keys = members.select("u", "size", "bits", "component", F.explode("keys").alias("key"))
+    return members_apart(keys).groupBy("u", "size", "bits").agg(F.collect_set("key").alias("keys"))
+
+
 def _link_rest(members: DataFrame, labels: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``labels`` after linking members ``(u, size, v)`` of a hub ``v`` that are similar to each other but not to it."""
-    members = _with_component(members, labels)
-    several = members.groupBy("v").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("v")
-    members = saved(members.join(several, "v").select("u", "size", "v"), "members-apart")
+    """``labels`` after linking members ``(u, size, key, v)`` of a band with hub ``v`` that are similar to each other but not to it."""
+    members = members_apart(_with_component(members, labels))
+    members = saved(members.select("u", "size", "v").distinct(), "members-apart")
     wanted = members.select(F.col("u").alias("id")).unionByName(members.select(F.col("v").alias("id"))).distinct()
     # Repeated ids count as one document, which is looked up by one of its texts.
     texts = saved(docs.join(wanted.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts-apart")
     rows = members.join(texts.select(F.col("id").alias("u"), F.col("text").alias("text_u")), "u").join(
         texts.select(F.col("id").alias("v"), F.col("text").alias("text_v")), "v").select("u", "size", "v", "text_u", "text_v")
     bands = saved(rows.mapInArrow(_difference_bands(width), "u long, size long, bits array<long>, keys array<long>"), "difference-bands")
+    bands = saved(shared_keys(_with_component(bands, labels)), "shared-differences")
     turn = 0
     while True:
         pairs = band_pairs(_with_component(bands, labels), percent, turn)
@@ -213,7 +228,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rows = (
         sketches.select("id", "digest", "keys", F.col("n_shingles").alias("size")).join(classes, "digest").where("id = first")
-        .select("id", "size", F.explode("keys").alias("key")))
+        .select("id", "size", F.posexplode("keys").alias("at", "key")))
     shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     shared = saved(rows.join(shared, "key"), "shared-bands")
     score = shared.groupBy("id").agg(F.sum("n").alias("score"))
@@ -243,7 +258,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("coalesce(cu, u) != coalesce(cv, v)").select("u", "v"))
     more = _links(apart, texts, width, percent)
     labels = connected_components(links.unionByName(more))
-    labels = _link_rest(grouped.select(F.col("id").alias("u"), "size", "v").distinct(), labels, docs, width, percent)
+    # A band of two has been compared already, as one of them is its hub; who shares joined bands shares each of them alone.
+    rest = saved(grouped.where("n > 2").where(F.col("at") < bands).select(F.col("id").alias("u"), "size", "key", "v"), "band-members")
+    labels = _link_rest(rest, labels, docs, width, percent)
 
     component = F.coalesce("component", "first", "id")
     return (

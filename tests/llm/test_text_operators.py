@@ -294,6 +294,24 @@ def test_partners_unlike_their_template_are_linked(spark):
     assert got == dict(enumerate(part))
 
 
+def test_turns_read_only_the_bands_that_may_add_a_link(spark, monkeypatch):
+    rng, turns, band_pairs = random.Random(13), [], near_duplicates.band_pairs
+    template = random_text(rng, 200).split()
+    texts = [" ".join(random_text(rng, 1) if rng.random() < 0.13 else word for word in template) for _ in range(60)]
+
+    def spy(members, percent, turn):
+        turns.append(members.select("component", "keys").collect())
+        return band_pairs(members, percent, turn)
+
+    monkeypatch.setattr(near_duplicates, "band_pairs", spy)
+    near_duplicates.near_duplicates(docs_of(spark, texts), width=1).collect()
+    components = {}
+    for row in turns[0]:
+        for key in row["keys"]:
+            components.setdefault(key, set()).add(row["component"])
+    assert components and all(len(found) > 1 for found in components.values())
+
+
 def test_fingerprints_tell_the_ends_of_repetitive_texts_apart():
     rng = random.Random(12)
     checked = 0
